@@ -19,9 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from revista.schema import LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMN
 
 
+# Aim for about this many bytes of input per write task.
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+
+
+def write_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+    """Write tasks for ``df``: its estimated size over ``target_bytes``, at
+    least the cluster's default parallelism."""
+    spark = df.sparkSession
+    floor = spark.sparkContext.defaultParallelism
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, -(-size // target_bytes))
+
+
 def write_lake(df: DataFrame, path: str, mode: str = "append", table: str | None = None) -> None:
     """Write lake rows partitioned by review_date."""
-    out = df.select(*LAKE_COLUMNS).repartitionByRange(PARTITION_COLUMN, "review_id")
+    rows = df.select(*LAKE_COLUMNS)
+    out = rows.repartitionByRange(write_partitions(rows), PARTITION_COLUMN, "review_id")
     writer = out.write.partitionBy(PARTITION_COLUMN)
     if mode == "append":
         writer = writer.mode("append")
