@@ -60,7 +60,7 @@ def _parse_integer(text: Column) -> Column:
 
 
 def _parse_date(text: Column) -> Column:
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
 
 
 def classify_lines(deliveries: DataFrame) -> DataFrame:
