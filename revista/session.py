@@ -63,3 +63,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside the folder ``base``."""
     return os.path.join(base, f"{name}.parquet") if "://" not in base else f"{base.rstrip('/')}/{name}.parquet"
+
+
+def balanced(df, minimum: int | None = None):
+    """Spread ``df`` over the cluster when it arrives in fewer partitions than
+    there are cores (a single large file, for instance), so CPU-heavy text work
+    runs in parallel. Sources that are already split are left as they are."""
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

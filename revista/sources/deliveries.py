@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from revista.functions.ratings import int_star_rating
 from revista.schema import INTEGER_COLUMNS, SOURCE_FIELDS
+from revista.session import balanced
 from revista.sources.tables import read_table
 
 # One field with its leading tab: a closed quoted field (possessive, so an
@@ -70,6 +71,7 @@ def classify_lines(deliveries: DataFrame) -> DataFrame:
     (``header``, ``empty`` or ``data``) and ``fields`` (raw field texts of data
     lines).
     """
+    deliveries = balanced(deliveries)
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     kind = F.when(F.col("line_no") == 1, "header").when(text == "", "empty").otherwise("data")
     fields = F.when(kind == "data", F.regexp_extract_all(F.concat(F.lit("\t"), text), F.lit(FIELD_PATTERN), 1))
