@@ -72,12 +72,22 @@ def token_rows(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, l
     """
     if ROW_ID not in docs.columns:
         docs = with_row_id(docs)
-    withid = docs.select(*keep, ROW_ID, tokenize_text(text).alias("_tokens"))
-    exploded = withid.select(*keep, ROW_ID, F.posexplode_outer("_tokens").alias("pos", "token"))
+    ids = _ids(keep)
+    withid = docs.select(*ids, tokenize_text(text).alias("_tokens"))
+    exploded = withid.select(*ids, F.posexplode_outer("_tokens").alias("pos", "token"))
     lookup = _maybe_broadcast(lemma_table(lemmas).withColumnRenamed("form", "token"), limit)
     joined = exploded.join(lookup, "token", "left")
     lemma = F.coalesce(F.col("lemma"), F.col("token"))
-    return joined.select(*keep, ROW_ID, "pos", "token", lemma.alias("lemma"), clean_word(lemma).alias("word"))
+    return joined.select(*ids, "pos", "token", lemma.alias("lemma"), clean_word(lemma).alias("word"))
+
+
+def _ids(keep: list[str]) -> list[str]:
+    """The row id followed by the carried columns, without repeating the id."""
+    return [ROW_ID] + [k for k in keep if k != ROW_ID]
+
+
+def _drop_id(df: DataFrame, keep: list[str]) -> DataFrame:
+    return df if ROW_ID in keep else df.drop(ROW_ID)
 
 
 def _ordered(values: Column) -> Column:
@@ -88,13 +98,13 @@ def _ordered(values: Column) -> Column:
 def lemmatized(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Per document: the lemma of every token, in order."""
     item = F.when(F.col("pos").isNotNull(), F.struct(F.col("pos"), F.col("lemma").alias("x")))
-    return rows.groupBy(ROW_ID, *keep).agg(_ordered(item).alias("lemmas")).drop(ROW_ID)
+    return _drop_id(rows.groupBy(*_ids(keep)).agg(_ordered(item).alias("lemmas")), keep)
 
 
 def normalized(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Per document: the non-empty normalised words, in order."""
     item = F.when(F.col("word") != "", F.struct(F.col("pos"), F.col("word").alias("x")))
-    return rows.groupBy(ROW_ID, *keep).agg(_ordered(item).alias("normalized")).drop(ROW_ID)
+    return _drop_id(rows.groupBy(*_ids(keep)).agg(_ordered(item).alias("normalized")), keep)
 
 
 def vector_table(vectors: DataFrame) -> DataFrame:
@@ -115,12 +125,12 @@ def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = BR
     as zeros."""
     emb = embedded(rows, vectors, limit, size)
     item = F.struct(F.col("pos"), F.col("word").alias("x"))
-    agg = emb.groupBy(ROW_ID, *keep).agg(
+    agg = emb.groupBy(*_ids(keep)).agg(
         _ordered(item).alias("normalized"),
         F.count(F.lit(1)).cast("int").alias("tokens"),
         Summarizer.mean(array_to_vector(F.col("vector"))).alias("_mean"),
     )
-    return agg.withColumn("avg_wordvec", vector_to_array(F.col("_mean"))).drop("_mean", ROW_ID)
+    return _drop_id(agg.withColumn("avg_wordvec", vector_to_array(F.col("_mean"))).drop("_mean"), keep)
 
 
 def text_features(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, vectors: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -149,4 +159,4 @@ def vocabulary(train_tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 def term_counts(word_rows: DataFrame, keep: list[str]) -> DataFrame:
     """Per document and word: tf, the number of occurrences."""
     words = word_rows.where(F.col("word") != "")
-    return words.groupBy(ROW_ID, *keep, F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
+    return words.groupBy(*_ids(keep), F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
