@@ -28,7 +28,7 @@ def dense_ids(df: DataFrame, key: str, id_col: str, partitions: int | None = Non
     placed = ranged.select(
         key,
         F.spark_partition_id().alias("_part"),
-        F.bitwise_and(mono, F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+        mono.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     ).checkpoint(eager=True)
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total gives each partition's offset.
