@@ -24,6 +24,7 @@ from revista.operators.loading import ARCHIVE_END, ARCHIVE_START, in_window
 from revista.plans.cli import job_arguments
 from revista.plans.loads import LAKE_TABLE, ingest
 from revista.plans.common import REPORT_END, REPORT_START, clean
+from revista.plans.reports import VERIFIED_BIAS_SQL
 from revista.schema import ANALYTICAL_COLUMNS, REQUIRED_FOR_REPORTS
 from revista.session import get_session, scratch_path
 from revista.sources.lake import read_lake
@@ -119,6 +120,11 @@ def report_round_trip(spark: SparkSession, tables: str, start=REPORT_START, end=
     return read_report(spark, base, "verified-bias", VERIFIED_BIAS_SCHEMA)
 
 
+REPORT_ROUND_TRIP_SQL = """
+SELECT nullif(trim(verified_purchase), '') AS verified_purchase, nullif(trim(product_category), '') AS product_category,
+  avg_rating FROM ({verified_bias}) v
+""".format(verified_bias=VERIFIED_BIAS_SQL)
+
 EXPLORE_REPORTS_SQL = """
 WITH w AS (SELECT * FROM reviews WHERE review_id IS NOT NULL AND review_date BETWEEN DATE '1998-07-15' AND DATE '2015-12-31'),
 c AS (SELECT count(*) AS n FROM w WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND product_parent IS NOT NULL

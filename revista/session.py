@@ -69,6 +69,8 @@ def balanced(df, minimum: int | None = None):
     """Spread ``df`` over the cluster when it arrives in fewer partitions than
     there are cores (a single large file, for instance), so CPU-heavy text work
     runs in parallel. Sources that are already split are left as they are."""
+    if df.isStreaming:
+        return df
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

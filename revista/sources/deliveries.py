@@ -79,29 +79,32 @@ def classify_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
-    """Typed review columns plus a quarantine ``reason`` for classified data lines."""
+    """Typed review columns plus a quarantine ``reason`` for classified lines.
+
+    Field texts are resolved once per line (one array transform). The parsed
+    values then pass through a one-element explode: a filter on a parsed
+    column stays above it instead of being rewritten into the raw-line
+    expressions, which would parse each line many times over.
+    """
     raw = F.col("fields")
-    values = {}
-    for pos, (name, dtype) in enumerate(SOURCE_FIELDS, start=1):
-        values[f"_t_{name}"] = _field_value(F.try_element_at(raw, F.lit(pos)))
-    staged = lines.withColumns(values)
-
-    typed = {}
-    for name, dtype in SOURCE_FIELDS:
-        t = F.col(f"_t_{name}")
+    staged = lines.withColumn("_values", F.transform(raw, _field_value))
+    value = {name: F.try_element_at(F.col("_values"), F.lit(pos)) for pos, (name, _) in enumerate(SOURCE_FIELDS, start=1)}
+
+    typed = []
+    for name, _ in SOURCE_FIELDS:
         if name in INTEGER_COLUMNS:
-            typed[name] = _parse_integer(t)
+            typed.append(_parse_integer(value[name]).alias(name))
         elif name == "review_date":
-            typed[name] = _parse_date(t)
+            typed.append(_parse_date(value[name]).alias(name))
         else:
-            typed[name] = t
+            typed.append(value[name].alias(name))
 
     unclosed = F.exists(raw, lambda f: f.startswith('"') & ~f.rlike(CLOSED_QUOTED))
     bad_integer = F.lit(False)
     for name in INTEGER_COLUMNS:
-        t = F.col(f"_t_{name}")
-        bad_integer = bad_integer | (t.isNotNull() & _parse_integer(t).isNull())
-    date_text = F.col("_t_review_date")
+        bad_integer = bad_integer | (value[name].isNotNull() & ~value[name].rlike(INTEGER_TEXT))
+        bad_integer = bad_integer | (value[name].rlike(INTEGER_TEXT) & value[name].try_cast("int").isNull())
+    date_text = value["review_date"]
     bad_date = date_text.isNotNull() & _parse_date(date_text).isNull()
     reason = (
         F.when(unclosed, REASON_UNCLOSED_QUOTE)
@@ -109,8 +112,10 @@ def parse_fields(lines: DataFrame) -> DataFrame:
         .when(bad_integer, REASON_BAD_INTEGER)
         .when(bad_date, REASON_BAD_DATE)
     )
-    out = staged.withColumns(typed).withColumn("reason", reason)
-    return out.drop(*[f"_t_{name}" for name, _ in SOURCE_FIELDS])
+    parsed = F.struct(*typed, reason.alias("reason"))
+    base = [c for c in lines.columns if c != "fields"]
+    out = staged.select(*base, "fields", F.explode(F.array(parsed)).alias("_parsed"))
+    return out.select(*base, "fields", "_parsed.*")
 
 
 def parsed_data_lines(deliveries: DataFrame) -> DataFrame:

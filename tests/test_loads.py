@@ -137,3 +137,8 @@ def test_report_round_trip(spark, sf001):
     written = reports.verified_bias(spark, sf001)
     assert back.count() == written.count()
     assert back.schema == explore.VERIFIED_BIAS_SCHEMA
+
+
+def test_report_round_trip_matches_sql(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_same_rows(explore.report_round_trip(spark, tables), tables, explore.REPORT_ROUND_TRIP_SQL)
