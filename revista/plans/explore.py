@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revista.operators import cleaning, quality, reports, sampling
+from revista.operators import cleaning, reports, sampling
 from revista.operators.loading import ARCHIVE_END, ARCHIVE_START, in_window
 from revista.plans.cli import job_arguments
-from revista.plans.loads import LAKE_TABLE, ingest
-from revista.plans.common import REPORT_END, REPORT_START, clean
+from revista.plans.loads import LAKE_TABLE
+from revista.plans.common import REPORT_END, REPORT_START, clean, lake_window
 from revista.plans.reports import VERIFIED_BIAS_SQL
 from revista.schema import ANALYTICAL_COLUMNS, REQUIRED_FOR_REPORTS
 from revista.session import get_session, scratch_path
@@ -56,8 +56,14 @@ REPORT_COLUMNS = [
 
 
 def explore(spark: SparkSession, lake: str, output: str, table_name: str = LAKE_TABLE, start=ARCHIVE_START, end=ARCHIVE_END, fmt: str = "csv") -> DataFrame:
-    """Write the eight reports for start..end and return the row funnel."""
-    window = read_lake(spark, lake, table_name).where(in_window(start, end)).select(*ANALYTICAL_COLUMNS)
+    """Write the eight reports for the lake's start..end and return the row funnel."""
+    window = read_lake(spark, lake, table_name).where(in_window(start, end))
+    return explore_rows(spark, window, output, fmt)
+
+
+def explore_rows(spark: SparkSession, window: DataFrame, output: str, fmt: str = "csv") -> DataFrame:
+    """Write the eight reports over the lake rows ``window``; return the funnel."""
+    window = window.select(*ANALYTICAL_COLUMNS)
 
     is_clean = F.lit(True)
     for c in REQUIRED_FOR_REPORTS:
@@ -96,10 +102,9 @@ def explore(spark: SparkSession, lake: str, output: str, table_name: str = LAKE_
 
 
 def explore_reports(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """Load the window into a new lake, write the eight reports, return the funnel."""
-    lake = scratch_path(spark, "lake")
-    ingest(spark, f"{tables.rstrip('/')}/reviews.parquet", lake, LAKE_TABLE, start, end)
-    return explore(spark, lake, scratch_path(spark, "reports"), LAKE_TABLE, start, end)
+    """Write the eight reports over the rows a load of start..end puts in the
+    lake, and return the funnel."""
+    return explore_rows(spark, lake_window(spark, tables, start, end), scratch_path(spark, "reports"))
 
 
 VERIFIED_BIAS_SCHEMA = T.StructType(

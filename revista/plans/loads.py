@@ -12,7 +12,6 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revista.operators import quality
 from revista.operators.loading import ARCHIVE_END, ARCHIVE_START, FIRST_LOAD_END, in_window, lake_rows, require_key

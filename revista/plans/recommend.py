@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import sys
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
