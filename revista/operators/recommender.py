@@ -34,33 +34,58 @@ def split_interactions(rows: DataFrame) -> DataFrame:
     return label_interaction_split(rows)
 
 
-def cold_start_survivors(split_rows: DataFrame) -> DataFrame:
-    """Test rows whose customer and product both occur in training."""
+def tag_scorable(split_rows: DataFrame) -> DataFrame:
+    """Add ``scorable``: a test row whose customer and product both occur in
+    training. The distinct training ids are joined as flags, so the rows are
+    read once."""
     train = split_rows.where(F.col("split") == "train")
-    test = split_rows.where(F.col("split") == "test")
-    users = train.select(USER).distinct()
-    items = train.select(ITEM).distinct()
-    cols = [c for c in split_rows.columns if c != "split"]
-    return test.join(users, USER, "left_semi").join(items, ITEM, "left_semi").select(*cols)
+    users = train.select(USER).distinct().withColumn("_known_user", F.lit(True))
+    items = train.select(ITEM).distinct().withColumn("_known_item", F.lit(True))
+    tagged = split_rows.join(users, USER, "left").join(items, ITEM, "left")
+    scorable = (F.col("split") == "test") & F.col("_known_user").isNotNull() & F.col("_known_item").isNotNull()
+    return tagged.withColumn("scorable", scorable).select(*split_rows.columns, "scorable")
 
 
-def mean_baseline_rmse(split_rows: DataFrame, survivors: DataFrame) -> DataFrame:
-    """RMSE of predicting every scorable test rating with the training mean."""
-    train = split_rows.where(F.col("split") == "train").agg(
-        F.count(F.lit(1)).alias("train_rows"), F.avg(RATING).alias("train_mean")
-    )
-    scored = survivors.agg(
-        F.count(F.lit(1)).alias("scored_rows"),
-        F.sum(F.col(RATING).cast("double")).alias("_s1"),
-        F.sum(F.col(RATING).cast("double") ** 2).alias("_s2"),
+def cold_start_survivors(split_rows: DataFrame) -> DataFrame:
+    """Test rows whose customer and product both occur in training."""
+    cols = [c for c in split_rows.columns if c != "split"]
+    return tag_scorable(split_rows).where("scorable").select(*cols)
+
+
+def mean_baseline_rmse(split_rows: DataFrame) -> DataFrame:
+    """RMSE of predicting every scorable test rating with the training mean.
+
+    One aggregation: the training count and mean, and the first two moments
+    of the scorable ratings, from which the squared error around the mean m
+    is (s2 - 2 m s1 + n m^2) / n.
+    """
+    tagged = tag_scorable(split_rows)
+    r = F.col(RATING).cast("double")
+    is_train = F.col("split") == "train"
+    agg = tagged.agg(
+        F.count_if(is_train).alias("train_rows"),
+        F.avg(F.when(is_train, r)).alias("train_mean"),
+        F.count_if("scorable").alias("scored_rows"),
+        F.sum(F.when(F.col("scorable"), r)).alias("_s1"),
+        F.sum(F.when(F.col("scorable"), r * r)).alias("_s2"),
     )
-    # Mean squared error around a constant m from the first two moments:
-    # (s2 - 2 m s1 + n m^2) / n; one row each, joined without a key.
-    j = train.crossJoin(scored)
     m = F.col("train_mean")
     mse = (F.col("_s2") - 2 * m * F.col("_s1") + F.col("scored_rows") * m * m) / F.col("scored_rows")
     rmse = F.when(F.col("scored_rows") > 0, F.sqrt(F.greatest(mse, F.lit(0.0))))
-    return j.select("train_rows", "scored_rows", "train_mean", rmse.alias("rmse"))
+    return agg.select("train_rows", "scored_rows", "train_mean", rmse.alias("rmse"))
+
+
+def model_rmse(model, split_rows: DataFrame) -> DataFrame:
+    """Training rows, scorable test rows and the model's RMSE on the latter,
+    from one pass over the model's predictions of both."""
+    tagged = tag_scorable(split_rows).where((F.col("split") == "train") | F.col("scorable"))
+    predicted = model.transform(tagged)
+    err = F.col("prediction") - F.col(RATING)
+    return predicted.agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if("scorable").alias("scored_rows"),
+        F.sqrt(F.avg(F.when(F.col("scorable"), err * err))).alias("rmse"),
+    )
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM, seed: int = SEED) -> ALSModel:
@@ -77,11 +102,6 @@ def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: f
     return als.fit(train.select(USER, ITEM, F.col(RATING).cast("float").alias(RATING)))
 
 
-def rmse(predictions: DataFrame) -> DataFrame:
-    err = F.col("prediction") - F.col(RATING)
-    return predictions.agg(F.count(F.lit(1)).alias("scored_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
-
-
 def ranked(recommendations: DataFrame) -> DataFrame:
     """One row per (user, rank) from the recommendation arrays."""
     exploded = recommendations.select(USER, F.posexplode("recommendations").alias("_pos", "_rec"))

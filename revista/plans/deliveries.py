@@ -4,6 +4,10 @@ Command line::
 
     python -m revista.plans.deliveries ingest [deliveries] [lake] [table] [start] [end]
     python -m revista.plans.deliveries merge [deliveries] [lake] [table] [merged]
+    python -m revista.plans.deliveries merge-into [deliveries] [lake] [table]
+
+``merge`` writes a new version of the whole lake; ``merge-into`` rewrites only
+the days the deliveries change.
 """
 
 from __future__ import annotations
@@ -18,12 +22,12 @@ from revista.operators import deliveries as ops
 from revista.functions.ratings import int_star_rating
 from revista.operators.loading import in_window, stamp
 from revista.plans.cli import job_arguments
-from revista.plans.loads import LAKE_TABLE, ingest
+from revista.plans.loads import LAKE_TABLE
 from revista.schema import LAKE_COLUMNS
 from revista.session import get_session, scratch_path
 from revista.sources import deliveries as parse
 from revista.sources.lake import read_lake, write_lake
-from revista.sources.tables import read_table
+from revista.sources.tables import read_reviews, read_table
 
 DELIVERY_START = "1998-07-15"
 DELIVERY_END = "2016-12-31"
@@ -82,16 +86,66 @@ def merge(spark: SparkSession, deliveries: DataFrame, lake: str, table_name: str
     return read_lake(spark, merged, table_name)
 
 
+# Most lake days one incremental merge may rewrite; beyond it, merge into a
+# new lake version instead.
+MAX_MERGE_DAYS = 50_000
+
+
+def merge_into(spark: SparkSession, deliveries: DataFrame, lake: str, table_name: str = LAKE_TABLE) -> list:
+    """Merge delivered versions into the lake in place, rewriting only the days
+    that change.
+
+    The days touched are those holding an archived version of a delivered
+    review (found from a two-column scan of the lake) and those the delivered
+    versions belong to. Only these partitions are read, merged, checkpointed
+    (the merge reads the folders it replaces) and overwritten; a day left
+    without rows is overwritten with an empty file. Returns the rewritten days.
+    """
+    delivered = parse.delivered_reviews(deliveries).where(F.col("review_date").isNotNull())
+    delivered = delivered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lake_df = read_lake(spark, lake, table_name)
+        ids = delivered.select("review_id").distinct()
+        touched = lake_df.select("review_id", "review_date").join(ids, "review_id", "left_semi")
+        days_df = touched.select("review_date").union(delivered.select("review_date")).distinct()
+        n_days = days_df.count()
+        if n_days > MAX_MERGE_DAYS:
+            raise ValueError(f"{n_days} days to rewrite exceed {MAX_MERGE_DAYS}; merge into a new lake version")
+        days = [r.review_date for r in days_df.collect()]
+        if not days:
+            return []
+        old = lake_df.where(F.col("review_date").isin(days))
+        merged = ops.newest_versions(old, delivered).checkpoint(eager=True)
+        write_lake(merged, lake, "reload", table_name)
+        kept = {r.review_date for r in merged.select("review_date").distinct().collect()}
+        location = f"{lake.rstrip('/')}/{table_name}"
+        empty = spark.createDataFrame([], merged.drop("review_date").schema)
+        for day in sorted(set(days) - kept):
+            empty.write.mode("overwrite").parquet(f"{location}/review_date={day.isoformat()}")
+        return days
+    finally:
+        delivered.unpersist()
+
+
+def load_newest(spark: SparkSession, source: str, lake: str, table_name: str = LAKE_TABLE) -> None:
+    """Start a lake from an archive with one row per review id: its newest
+    archived version (archived copies of edited reviews collapse)."""
+    archive = read_reviews(spark, source)
+    write_lake(ops.newest_versions(archive), lake, "overwrite", table_name)
+
+
 def upsert_review_lake(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the whole archive, merge every delivery into it, return the merged lake."""
+    """Load the archive with one version per review, merge every delivery into
+    it in place, and return the merged lake."""
     lake = scratch_path(spark, "lake")
-    ingest(spark, f"{tables.rstrip('/')}/reviews.parquet", lake, LAKE_TABLE, *ALL_DATES)
-    return merge(spark, read_table(spark, tables, "review_files"), lake, LAKE_TABLE, scratch_path(spark, "merged"))
+    load_newest(spark, f"{tables.rstrip('/')}/reviews.parquet", lake, LAKE_TABLE)
+    merge_into(spark, read_table(spark, tables, "review_files"), lake, LAKE_TABLE)
+    return read_lake(spark, lake, LAKE_TABLE)
 
 
 def main(argv: list[str] | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
-    if not argv or argv[0] not in ("ingest", "merge"):
+    if not argv or argv[0] not in ("ingest", "merge", "merge-into"):
         print("usage: deliveries {ingest|merge} ...", file=sys.stderr)
         raise SystemExit(1)
     spark = get_session(f"revista-deliveries-{argv[0]}")
@@ -103,6 +157,14 @@ def main(argv: list[str] | None = None) -> None:
             "deliveries ingest [deliveries] [lake] [table] [start] [end]",
         )
         ingest_files(spark, spark.read.parquet(a["deliveries"]), a["lake"], a["table"], a["start"], a["end"])
+    elif argv[0] == "merge-into":
+        a = job_arguments(
+            argv[1:],
+            ["deliveries", "lake", "table"],
+            {"deliveries": "review_files.parquet", "lake": "lake", "table": LAKE_TABLE},
+            "deliveries merge-into [deliveries] [lake] [table]",
+        )
+        merge_into(spark, spark.read.parquet(a["deliveries"]), a["lake"], a["table"])
     else:
         a = job_arguments(
             argv[1:],
@@ -115,3 +177,69 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB) restating the parsing rules over review_files.
+_INT_FIELDS = {"customer_id": 2, "product_parent": 5, "helpful_votes": 9, "total_votes": 10}
+_FIELD_RE = r'\t("(?:[^"]|"")*"[^\t]*|"[\s\S]*|[^\t]*)'
+_CLOSED_RE = r'"((?:[^"]|"")*)"([^\t]*)'
+
+
+def _sql_value(pos: int) -> str:
+    f = f"fields[{pos}]"
+    return (
+        f"nullif(CASE WHEN regexp_full_match({f}, '{_CLOSED_RE}') "
+        f"THEN replace(regexp_extract({f}, '^{_CLOSED_RE}$', 1), '\"\"', '\"') || regexp_extract({f}, '^{_CLOSED_RE}$', 2) "
+        f"WHEN {f} LIKE '\"%' THEN replace(substr({f}, 2), '\"\"', '\"') ELSE {f} END, '')"
+    )
+
+
+def _sql_int(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+
+
+def _sql_date(v: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN "
+        f"TRY_CAST(split_part({v}, '-', 1) || '-' || lpad(split_part({v}, '-', 2), 2, '0') || '-' || "
+        f"lpad(split_part({v}, '-', 3), 2, '0') AS DATE) END"
+    )
+
+
+_PARSED_SQL = f"""
+l AS (SELECT file_name, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS text FROM review_files),
+k AS (SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN text = '' THEN 'empty' ELSE 'data' END AS kind FROM l),
+f AS (SELECT *, CASE WHEN kind = 'data' THEN regexp_extract_all(chr(9) || text, '{_FIELD_RE}', 1) END AS fields FROM k),
+v AS (SELECT *, {_sql_value(3)} AS review_id, {_sql_value(15)} AS date_text,
+        {", ".join(f"{_sql_value(p)} AS {n}_text" for n, p in _INT_FIELDS.items())} FROM f),
+p AS (SELECT *, {_sql_date("date_text")} AS review_date,
+        CASE WHEN len(list_filter(fields, lambda x: x LIKE '"%' AND NOT regexp_full_match(x, '"(?:[^"]|"")*"[^\\t]*'))) > 0
+               THEN 'unclosed_quote'
+             WHEN len(fields) <> 15 THEN 'field_count'
+             WHEN {" OR ".join(f"({n}_text IS NOT NULL AND ({_sql_int(n + '_text')}) IS NULL)" for n in _INT_FIELDS)}
+               THEN 'bad_integer'
+             WHEN date_text IS NOT NULL AND ({_sql_date("date_text")}) IS NULL THEN 'bad_date' END AS reason
+      FROM v)
+"""
+
+QUARANTINE_REVIEW_LINES_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT file_name, line_no, reason, text AS line FROM p WHERE kind = 'data' AND reason IS NOT NULL
+"""
+
+DELIVERY_LATENESS_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT file_name, line_no, review_id, review_date, CAST(arrived_at AS DATE) AS arrival_date,
+  CAST(CAST(arrived_at AS DATE) - review_date AS INTEGER) AS days_late
+FROM p WHERE kind = 'data' AND review_id IS NOT NULL AND review_date IS NOT NULL
+"""
+
+DELIVERY_FILE_AUDIT_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines,
+  count(*) FILTER (WHERE kind = 'empty') AS empty_lines,
+  count(*) FILTER (WHERE kind = 'data') AS data_lines,
+  count(*) FILTER (WHERE kind = 'data' AND reason IS NOT NULL) AS bad_lines,
+  count(*) FILTER (WHERE kind = 'data' AND review_id IS NOT NULL AND review_date IS NOT NULL) AS loadable
+FROM p GROUP BY file_name
+"""

@@ -92,8 +92,7 @@ def cold_start_survivors(spark: SparkSession, tables: str, start=REC_START, end=
 
 
 def mean_rating_baseline_rmse(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    rows = interaction_split(spark, tables, start, end, category)
-    return ops.mean_baseline_rmse(rows, ops.cold_start_survivors(rows))
+    return ops.mean_baseline_rmse(interaction_split(spark, tables, start, end, category))
 
 
 def _model(spark, tables, start, end, category) -> ALSModel:
@@ -102,11 +101,7 @@ def _model(spark, tables, start, end, category) -> ALSModel:
 
 def als_test_rmse(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:
     rows = interaction_split(spark, tables, start, end, category)
-    model = _model(spark, tables, start, end, category)
-    survivors = ops.cold_start_survivors(rows)
-    predictions = model.transform(survivors)
-    train_rows = rows.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("train_rows"))
-    return train_rows.crossJoin(ops.rmse(predictions)).select("train_rows", "scored_rows", "rmse")
+    return ops.model_rmse(_model(spark, tables, start, end, category), rows)
 
 
 def recommend_all_users(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:
@@ -158,8 +153,7 @@ def recommend(spark: SparkSession, lake: str, output: str, table_name: str = "re
     prepare(select_interactions(rows, category), output)
     model = fit(spark, output)
     split_rows = spark.read.parquet(f"{output}/interactions")
-    survivors = ops.cold_start_survivors(split_rows)
-    print(ops.rmse(model.transform(survivors)).first())
+    print(ops.model_rmse(model, split_rows).first())
     titled = titled_recommendations(spark, output, model)
     titled.write.mode("overwrite").parquet(f"{output}/recommendations")
     saved = spark.read.parquet(f"{output}/recommendations")

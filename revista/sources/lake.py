@@ -21,6 +21,8 @@ from revista.schema import LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMN
 
 # Aim for about this many bytes of input per write task.
 TARGET_TASK_BYTES = 256 * 1024 * 1024
+# Upper bound on write tasks; estimates beyond it are treated as unknown.
+MAX_WRITE_TASKS = 100_000
 
 
 def write_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
@@ -32,7 +34,12 @@ def write_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> in
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return floor
-    return max(floor, -(-size // target_bytes))
+    tasks = -(-size // target_bytes)
+    if tasks > MAX_WRITE_TASKS:
+        # No usable estimate (Catalyst reports the default size); let
+        # adaptive execution size the shuffle from the floor.
+        return floor
+    return max(floor, tasks)
 
 
 def write_lake(df: DataFrame, path: str, mode: str = "append", table: str | None = None) -> None:

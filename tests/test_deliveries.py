@@ -125,3 +125,66 @@ def test_upsert_keeps_one_newest_version(spark, tables):
         # columns may resolve either way; the precedence columns must agree.
         for c in ["review_date", "total_votes", "helpful_votes", "star_rating", "review_headline", "review_body"]:
             assert r[c] == want[c], (r.review_id, c)
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (deliveries.quarantine_review_lines, deliveries.QUARANTINE_REVIEW_LINES_SQL),
+        (deliveries.delivery_lateness, deliveries.DELIVERY_LATENESS_SQL),
+        (deliveries.delivery_file_audit, deliveries.DELIVERY_FILE_AUDIT_SQL),
+    ],
+    ids=["quarantine", "lateness", "audit"],
+)
+def test_delivery_queries_match_sql(spark, tables, query, sql):
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(query(spark, tables), tables, sql)
+
+
+def test_merge_into_rewrites_only_changed_days_and_is_idempotent(spark, sf001):
+    import os
+
+    from revista.session import scratch_path
+    from revista.sources.lake import read_lake
+
+    lake = scratch_path(spark, "lake")
+    deliveries.load_newest(spark, f"{sf001}/reviews.parquet", lake)
+    before = {r.review_date for r in read_lake(spark, lake, "reviews").select("review_date").distinct().collect()}
+    files = spark.read.parquet(f"{sf001}/review_files.parquet")
+    days = deliveries.merge_into(spark, files, lake)
+    assert 0 < len(days) < len(before)
+    first = sorted((tuple(r) for r in read_lake(spark, lake, "reviews").drop("updated_ts").collect()), key=repr)
+    deliveries.merge_into(spark, files, lake)
+    second = sorted((tuple(r) for r in read_lake(spark, lake, "reviews").drop("updated_ts").collect()), key=repr)
+    assert first == second
+    ids = [r[2] for r in first]
+    assert len(ids) == len(set(ids))
+    untouched = sorted(before - set(days))[0]
+    folder = os.path.join(lake.removeprefix("file:"), "reviews", f"review_date={untouched.isoformat()}")
+    assert os.path.isdir(folder)
+
+
+def test_merge_into_empties_a_day_whose_review_moved(spark):
+    from revista.session import scratch_path
+    from revista.sources.lake import read_lake, write_lake
+    from revista.operators.loading import lake_rows
+
+    # A made-up one-review archive dated 1970 and a delivery moving it to 2016.
+    cols = ("marketplace string, customer_id int, review_id string, product_id string, product_parent int, "
+            "product_title string, product_category string, star_rating string, helpful_votes int, total_votes int, "
+            "vine string, verified_purchase string, review_headline string, review_body string, review_date date")
+    archive = spark.createDataFrame(
+        [("US", 1, "R1", "P1", 1, "T", "PC", "5", 0, 0, "N", "Y", "H", "old", dt.date(1970, 1, 1))], cols
+    )
+    lake = scratch_path(spark, "lake")
+    write_lake(lake_rows(archive, "1000-01-01", "9999-12-31"), lake, "overwrite", "reviews")
+    header = "\t".join(model.COLUMNS)
+    line = "US\t1\tR1\tP1\t1\tT\tPC\t4\t1\t2\tN\tY\tH\tnew\t2016-01-05"
+    files = spark.createDataFrame(
+        [("f.tsv", 1, header, dt.datetime(2016, 2, 1)), ("f.tsv", 2, line, dt.datetime(2016, 2, 1))],
+        "file_name string, line_no long, line string, arrived_at timestamp",
+    )
+    deliveries.merge_into(spark, files, lake)
+    rows = read_lake(spark, lake, "reviews").collect()
+    assert [(r.review_id, r.review_body, r.review_date) for r in rows] == [("R1", "new", dt.date(2016, 1, 5))]
