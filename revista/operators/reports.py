@@ -125,15 +125,26 @@ def customer_activity(clean: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_category(clean: DataFrame, k: int = 10) -> DataFrame:
+# Hash buckets per category for the first stage of a top-k.
+TOP_K_BUCKETS = 64
+
+
+def top_products_by_category(clean: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """The k most-reviewed products of every category.
 
-    Counts are aggregated first, so the ranking window sees one row per
-    (category, product), not one per review.
+    Counts are aggregated first, so ranking sees one row per (category,
+    product). Ranking then runs in two exact stages: the top k within each
+    (category, product-hash bucket), then the top k of those at most
+    ``buckets * k`` candidates per category. A category holding most
+    products is thus ranked by many tasks, not one.
     """
     counts = clean.groupBy("product_category", "product_id").agg(F.count(F.lit(1)).alias("review_count"))
-    w = Window.partitionBy("product_category").orderBy(F.col("review_count").desc(), F.col("product_id"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("review_count").desc(), F.col("product_id")]
+    bucketed = counts.withColumn("_b", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
+    local = Window.partitionBy("product_category", "_b").orderBy(*order)
+    candidates = bucketed.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    w = Window.partitionBy("product_category").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("product_category", F.col("rank").cast("int"), "product_id", "review_count")
 
 

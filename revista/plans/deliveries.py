@@ -89,6 +89,8 @@ def merge(spark: SparkSession, deliveries: DataFrame, lake: str, table_name: str
 # Most lake days one incremental merge may rewrite; beyond it, merge into a
 # new lake version instead.
 MAX_MERGE_DAYS = 50_000
+# Most delivered review ids that are broadcast to find the days they touch.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def merge_into(spark: SparkSession, deliveries: DataFrame, lake: str, table_name: str = LAKE_TABLE) -> list:
@@ -106,6 +108,10 @@ def merge_into(spark: SparkSession, deliveries: DataFrame, lake: str, table_name
     try:
         lake_df = read_lake(spark, lake, table_name)
         ids = delivered.select("review_id").distinct()
+        # Deliveries are small next to the lake: their ids are broadcast when
+        # their count allows, so the lake side is only a two-column scan.
+        if ids.count() <= MAX_BROADCAST_IDS:
+            ids = F.broadcast(ids)
         touched = lake_df.select("review_id", "review_date").join(ids, "review_id", "left_semi")
         days_df = touched.select("review_date").union(delivered.select("review_date")).distinct()
         n_days = days_df.count()

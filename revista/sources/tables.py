@@ -36,3 +36,8 @@ def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet", quote: st
             reader = reader.option("quote", quote)
         return reader.csv(path)
     raise ValueError(f"unknown review source format: {fmt}")
+
+
+def texts_frame(spark: SparkSession, texts: list[str]) -> DataFrame:
+    """A small table of texts to score (``text_id``, ``review_body``), numbered from 1."""
+    return spark.createDataFrame(list(enumerate(texts, start=1)), "text_id long, review_body string")
