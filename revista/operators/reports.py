@@ -200,3 +200,25 @@ def approx_word_count_quantiles(clean: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     )
+
+
+def reviewer_category_focus(clean: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, categories reviewed, the main category (most
+    reviews, ties to the smallest name) and its share of the reviewer's reviews.
+
+    Counts per (reviewer, category) are aggregated first, and the main category
+    is the minimum of (minus count, name) per reviewer: plain aggregates with
+    map-side combining, so very active reviewers are not a skewed group.
+    """
+    per = clean.groupBy("customer_id", "product_category").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("product_category").alias("cat")))
+    agg = per.groupBy("customer_id").agg(
+        F.sum("n").alias("reviews"), F.count(F.lit(1)).alias("categories"), best.alias("_best")
+    )
+    return agg.select(
+        "customer_id",
+        "reviews",
+        "categories",
+        F.col("_best.cat").alias("main_category"),
+        (-F.col("_best.neg") / F.col("reviews")).alias("main_share"),
+    )

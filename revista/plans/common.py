@@ -30,7 +30,7 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-# DuckDB fragments used by the reference SQL of the queries. They restate the
+# DuckDB fragments of the expected-result SQL of the queries. They restate the
 # parsing rules independently of the Spark expressions.
 SQL_INT_RATING = (
     "CASE WHEN star_rating IS NULL THEN NULL "

@@ -185,7 +185,7 @@ if __name__ == "__main__":
     main()
 
 
-# Reference SQL (DuckDB) restating the parsing rules over review_files.
+# Expected-result SQL (DuckDB) restating the parsing rules over review_files.
 _INT_FIELDS = {"customer_id": 2, "product_parent": 5, "helpful_votes": 9, "total_votes": 10}
 _FIELD_RE = r'\t("(?:[^"]|"")*"[^\t]*|"[\s\S]*|[^\t]*)'
 _CLOSED_RE = r'"((?:[^"]|"")*)"([^\t]*)'

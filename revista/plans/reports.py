@@ -115,7 +115,12 @@ def approx_word_count_quantiles(spark: SparkSession, tables: str, start=REPORT_S
     return reports.approx_word_count_quantiles(clean(spark, tables, start, end))
 
 
-# Reference SQL (DuckDB) over the default window, used to test the queries.
+def reviewer_category_focus(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """How concentrated each reviewer is on one category."""
+    return reports.reviewer_category_focus(clean(spark, tables, start, end))
+
+
+# Expected-result SQL (DuckDB) over the default window, used to test the queries.
 CLEAN_REVIEWS_SQL = (
     "SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category, "
     "star_rating, helpful_votes, total_votes, vine, verified_purchase, review_headline, review_body, review_date, "
@@ -248,3 +253,12 @@ SELECT product_category, count(DISTINCT product_id) AS products, count(DISTINCT
   count(DISTINCT review_id) AS reviews, count(*) AS rows
 FROM ({sql_clean()}) c GROUP BY product_category
 """
+
+REVIEWER_CATEGORY_FOCUS_SQL = f"""
+WITH per AS (SELECT customer_id, product_category, count(*) AS n FROM ({sql_clean()}) c GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, product_category) AS r FROM per)
+SELECT customer_id, sum(n) AS reviews, count(*) AS categories,
+  max(product_category) FILTER (WHERE r = 1) AS main_category,
+  max(n) FILTER (WHERE r = 1) / sum(n) AS main_share
+FROM ranked GROUP BY customer_id
+"""

@@ -154,7 +154,7 @@ def embedding_coverage(spark: SparkSession, tables: str, start=TRAIN_START, end=
     )
 
 
-# Reference SQL (DuckDB) over the default training window.
+# Expected-result SQL (DuckDB) over the default training window.
 _WS = r"[ \t\n\r\f\v]"
 _HASH_U = "CAST(('0x' || substr(md5('42:' || review_id), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0"
 

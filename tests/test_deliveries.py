@@ -22,6 +22,10 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+# Merge tests write a lake over the whole history (one folder per day), so
+# they use the smallest tables.
+
+
 def test_quarantine_matches_model(spark, tables):
     want = set()
     for r in _lines(tables):
@@ -98,6 +102,7 @@ def _archive_key(row):
             k(row["review_headline"]), k(row["review_body"]))
 
 
+@pytest.mark.parametrize("tables", ["sf0001"], indirect=True)
 def test_upsert_keeps_one_newest_version(spark, tables):
     best = {}
     for row in pq.read_table(f"{tables}/reviews.parquet").to_pylist():
@@ -142,16 +147,16 @@ def test_delivery_queries_match_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), tables, sql)
 
 
-def test_merge_into_rewrites_only_changed_days_and_is_idempotent(spark, sf001):
+def test_merge_into_rewrites_only_changed_days_and_is_idempotent(spark, sf0001):
     import os
 
     from revista.session import scratch_path
     from revista.sources.lake import read_lake
 
     lake = scratch_path(spark, "lake")
-    deliveries.load_newest(spark, f"{sf001}/reviews.parquet", lake)
+    deliveries.load_newest(spark, f"{sf0001}/reviews.parquet", lake)
     before = {r.review_date for r in read_lake(spark, lake, "reviews").select("review_date").distinct().collect()}
-    files = spark.read.parquet(f"{sf001}/review_files.parquet")
+    files = spark.read.parquet(f"{sf0001}/review_files.parquet")
     days = deliveries.merge_into(spark, files, lake)
     assert 0 < len(days) < len(before)
     first = sorted((tuple(r) for r in read_lake(spark, lake, "reviews").drop("updated_ts").collect()), key=repr)

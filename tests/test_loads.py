@@ -16,6 +16,8 @@ from revista.sources.lake import read_lake
 from revista.sources.tables import read_reviews
 from tests.oracle import assert_same_rows
 
+# Tests that write a lake over the whole history use the smallest tables: the
+# lake has one folder per day, and the mechanics do not depend on the volume.
 LAKE_SQL_FIRST_WINDOW = (
     "SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category, "
     "star_rating, helpful_votes, total_votes, vine, verified_purchase, review_headline, review_body, review_date, "
@@ -30,9 +32,9 @@ def test_ingest_writes_window_rows(spark, sf001):
     assert_same_rows(lake.drop("updated_ts"), sf001, LAKE_SQL_FIRST_WINDOW)
 
 
-def test_lake_is_partitioned_by_date_and_prunes(spark, sf001):
+def test_lake_is_partitioned_by_date_and_prunes(spark, sf0001):
     lake_path = scratch_path(spark, "lake")
-    loads.ingest(spark, os.path.join(sf001, "reviews.parquet"), lake_path, "t", "1998-07-15", "2015-12-31")
+    loads.ingest(spark, os.path.join(sf0001, "reviews.parquet"), lake_path, "t", "1998-07-15", "2015-12-31")
     dirs = os.listdir(os.path.join(lake_path.removeprefix("file:"), "t"))
     assert any(d.startswith("review_date=") for d in dirs)
     q = read_lake(spark, lake_path, "t").where(in_window("2015-01-01", "2015-01-31"))
@@ -40,22 +42,22 @@ def test_lake_is_partitioned_by_date_and_prunes(spark, sf001):
     assert "PartitionFilters" in plan and "review_date" in plan
 
 
-def test_two_disjoint_windows_give_their_union(spark, sf001):
+def test_two_disjoint_windows_give_their_union(spark, sf0001):
     lake_path = scratch_path(spark, "lake")
-    src = os.path.join(sf001, "reviews.parquet")
+    src = os.path.join(sf0001, "reviews.parquet")
     loads.ingest(spark, src, lake_path, "t", "1998-07-15", "2009-12-31")
     loads.ingest(spark, src, lake_path, "t", "2010-01-01", "2015-12-31")
-    assert_same_rows(read_lake(spark, lake_path, "t").drop("updated_ts"), sf001, LAKE_SQL_ALL)
+    assert_same_rows(read_lake(spark, lake_path, "t").drop("updated_ts"), sf0001, LAKE_SQL_ALL)
 
 
-def test_reload_is_idempotent(spark, sf001):
-    lake = loads.reload_review_window(spark, sf001, "2015-01-01", "2015-06-30", times=2)
-    assert_same_rows(lake.drop("updated_ts"), sf001, LAKE_SQL_ALL)
+def test_reload_is_idempotent(spark, sf0001):
+    lake = loads.reload_review_window(spark, sf0001, "2015-01-01", "2015-06-30", times=2)
+    assert_same_rows(lake.drop("updated_ts"), sf0001, LAKE_SQL_ALL)
 
 
-def test_reload_of_empty_window_changes_nothing(spark, sf001):
-    lake = loads.reload_review_window(spark, sf001, "2030-01-01", "2030-12-31", times=1)
-    assert_same_rows(lake.drop("updated_ts"), sf001, LAKE_SQL_ALL)
+def test_reload_of_empty_window_changes_nothing(spark, sf0001):
+    lake = loads.reload_review_window(spark, sf0001, "2030-01-01", "2030-12-31", times=1)
+    assert_same_rows(lake.drop("updated_ts"), sf0001, LAKE_SQL_ALL)
 
 
 def test_validate_matches_intact_lake(spark, sf001):
@@ -67,6 +69,7 @@ def test_validate_matches_intact_lake(spark, sf001):
 
 @pytest.mark.parametrize("fault", ["lost", "doubled", "altered"])
 def test_reconcile_flags_faults(spark, sf001, fault):
+    # The lost, doubled or altered row is a fault made up for the test.
     src = require_key(read_reviews(spark, os.path.join(sf001, "reviews.parquet"))).where(
         in_window("1998-07-15", "2015-12-31")
     )
@@ -117,13 +120,13 @@ def test_dedupe_twice_changes_nothing(spark, sf001):
     assert once.distinct().count() == once.count()
 
 
-def test_explore_writes_eight_reports(spark, sf001):
+def test_explore_writes_eight_reports(spark, sf0001):
     lake_path = scratch_path(spark, "lake")
     out = scratch_path(spark, "reports")
-    loads.ingest(spark, os.path.join(sf001, "reviews.parquet"), lake_path, "t", "1998-07-15", "2015-12-31")
+    loads.ingest(spark, os.path.join(sf0001, "reviews.parquet"), lake_path, "t", "1998-07-15", "2015-12-31")
     funnel = explore.explore(spark, lake_path, out, "t")
     assert sorted(os.listdir(out.removeprefix("file:"))) == sorted(explore.REPORT_NAMES)
-    assert_same_rows(funnel, sf001, explore.EXPLORE_REPORTS_SQL)
+    assert_same_rows(funnel, sf0001, explore.EXPLORE_REPORTS_SQL)
     again = explore.explore(spark, lake_path, out, "t")
     assert again.collect() == funnel.collect()
     rows = spark.read.option("header", "true").csv(os.path.join(out, "word-count"))

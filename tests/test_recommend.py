@@ -1,4 +1,4 @@
-"""Recommender inputs, ids and splits against reference SQL; model outputs by
+"""Recommender inputs, ids and splits against expected-result SQL; model outputs by
 their properties."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reports and chart aggregates against reference SQL."""
+"""Reports and chart aggregates against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ CASES = [
     (reports.monthly_rating_trend, reports.MONTHLY_RATING_TREND_SQL),
     (reports.helpfulness_by_rating, reports.HELPFULNESS_BY_RATING_SQL),
     (reports.distinct_review_keys, reports.DISTINCT_REVIEW_KEYS_SQL),
+    (reports.reviewer_category_focus, reports.REVIEWER_CATEGORY_FOCUS_SQL),
 ]
 
 
