@@ -58,8 +58,7 @@ def normalize_tokens(tokens="lemmas") -> Column:
 
     def clean(t: Column) -> Column:
         t = F.regexp_replace(t, r"[^A-Za-z.\-]", "")
-        t = F.regexp_replace(t, r"^[^A-Za-z]+", "")
-        t = F.regexp_replace(t, r"[^A-Za-z]+$", "")
+        t = F.regexp_replace(t, r"^[.\-]+|[.\-]+$", "")
         return F.lower(t)
 
     return F.filter(F.transform(_col(tokens), clean), lambda t: t != F.lit(""))

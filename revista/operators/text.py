@@ -48,8 +48,9 @@ def _maybe_broadcast(table: DataFrame, limit: int) -> DataFrame:
 def clean_word(token: Column) -> Column:
     """Normalisation of one lemma (empty when nothing is left)."""
     t = F.regexp_replace(token, r"[^A-Za-z.\-]", "")
-    t = F.regexp_replace(t, r"^[^A-Za-z]+", "")
-    t = F.regexp_replace(t, r"[^A-Za-z]+$", "")
+    # Only letters, dots and hyphens are left, so stripping non-letters at
+    # both ends is stripping dots and hyphens, in one pass.
+    t = F.regexp_replace(t, r"^[.\-]+|[.\-]+$", "")
     return F.lower(t)
 
 
