@@ -68,7 +68,11 @@ def table_path(base: str, name: str) -> str:
 def balanced(df, minimum: int | None = None):
     """Spread ``df`` over the cluster when it arrives in fewer partitions than
     there are cores (a single large file, for instance), so CPU-heavy text work
-    runs in parallel. Sources that are already split are left as they are."""
+    runs in parallel. Sources that are already split are left as they are.
+
+    Apply it to a freshly read source: counting the partitions of a plan with
+    shuffles would run those shuffles early.
+    """
     if df.isStreaming:
         return df
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
