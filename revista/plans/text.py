@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revista.operators import cleaning, sampling
 from revista.operators import text as ops
 from revista.plans.common import SQL_WORD_COUNT, lake_window, table
-from revista.session import balanced
+from revista.session import balanced, checkpoint_root
 
 TRAIN_START = "2010-01-01"
 TRAIN_END = "2015-12-31"
@@ -100,8 +100,15 @@ def vocabulary_terms(spark: SparkSession, tables: str, start=TRAIN_START, end=TR
 
 
 def _vocab_and_tf(spark, tables, start, end):
+    """Term counts of both splits and the training vocabulary.
+
+    The counts feed the vocabulary, the document count and the output, so they
+    are written once to the checkpoint folder instead of tokenising every text
+    three times.
+    """
+    checkpoint_root(spark)
     rows = _split_word_rows(spark, tables, start, end)
-    tf = ops.term_counts(rows, ["split", "review_id"])
+    tf = ops.term_counts(rows, ["split", "review_id"]).checkpoint(eager=True)
     vocab = ops.vocabulary(tf.where(F.col("split") == "train"))
     return vocab, tf
 
