@@ -41,7 +41,9 @@ def lemma_table(lemmas: DataFrame) -> DataFrame:
     return lemmas.groupBy("form").agg(F.min("lemma").alias("lemma"))
 
 
-def _maybe_broadcast(table: DataFrame, limit: int) -> DataFrame:
+def broadcast_if_small(table: DataFrame, limit: int) -> DataFrame:
+    """Mark a lookup table for broadcast when its row count is at most
+    ``limit``; larger tables are left to a shuffle join."""
     return F.broadcast(table) if table.count() <= limit else table
 
 
@@ -76,7 +78,7 @@ def token_rows(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, l
     ids = _ids(keep)
     withid = docs.select(*ids, tokenize_text(text).alias("_tokens"))
     exploded = withid.select(*ids, F.posexplode_outer("_tokens").alias("pos", "token"))
-    lookup = _maybe_broadcast(lemma_table(lemmas).withColumnRenamed("form", "token"), limit)
+    lookup = broadcast_if_small(lemma_table(lemmas).withColumnRenamed("form", "token"), limit)
     joined = exploded.join(lookup, "token", "left")
     lemma = F.coalesce(F.col("lemma"), F.col("token"))
     return joined.select(*ids, "pos", "token", lemma.alias("lemma"), clean_word(lemma).alias("word"))
@@ -115,7 +117,7 @@ def vector_table(vectors: DataFrame) -> DataFrame:
 def embedded(rows: DataFrame, vectors: DataFrame, limit: int = BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
     """Token rows with a non-empty word, each with its vector (zeros if unknown)."""
     words = rows.where(F.col("word") != "")
-    joined = words.join(_maybe_broadcast(vector_table(vectors), limit), "word", "left")
+    joined = words.join(broadcast_if_small(vector_table(vectors), limit), "word", "left")
     zeros = F.array_repeat(F.lit(0.0), size)
     return joined.withColumn("vector", F.coalesce(F.col("_vec"), zeros)).drop("_vec")
 

@@ -63,7 +63,7 @@ def embed_tokens(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_
     """One row per normalised word position with its vector (zeros if unknown)."""
     norm = normalize_tokens(spark, tables, start, end)
     words = norm.select("review_id", F.posexplode("normalized").alias("position", "token"))
-    vectors = ops._maybe_broadcast(ops.vector_table(table(spark, tables, "word_vectors")), ops.BROADCAST_ROWS)
+    vectors = ops.broadcast_if_small(ops.vector_table(table(spark, tables, "word_vectors")), ops.BROADCAST_ROWS)
     joined = words.join(vectors, words["token"] == vectors["word"], "left")
     zeros = F.array_repeat(F.lit(0.0), ops.VECTOR_SIZE)
     return joined.select("review_id", F.col("position").cast("int"), "token", F.coalesce("_vec", zeros).alias("vector"))
@@ -131,7 +131,7 @@ def tf_idf_weights(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAI
 
 def embedding_coverage(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     rows = _split_word_rows(spark, tables, start, end)
-    vectors = ops._maybe_broadcast(
+    vectors = ops.broadcast_if_small(
         table(spark, tables, "word_vectors").select(F.col("token").alias("word"), F.lit(True).alias("_known")),
         ops.BROADCAST_ROWS,
     )

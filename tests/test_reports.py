@@ -40,3 +40,29 @@ def test_report_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_distinct_reviewers_within_bound(spark, request, which):
+    tables = request.getfixturevalue(which)
+    exact = {r.product_category: (r.customers, r.rows) for r in reports.distinct_review_keys(spark, tables).collect()}
+    for r in reports.approx_distinct_reviewers(spark, tables).collect():
+        customers, rows = exact[r.product_category]
+        assert r.rows == rows
+        assert abs(r.approx_customers - customers) <= max(0.05 * customers, 2)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_word_count_quantiles_within_rank_error(spark, request, which):
+    tables = request.getfixturevalue(which)
+    counts = {}
+    for r in reports.clean_reviews(spark, tables).select("product_category", "word_count").collect():
+        counts.setdefault(r.product_category, []).append(r.word_count)
+    for r in reports.approx_word_count_quantiles(spark, tables).collect():
+        values = sorted(counts[r.product_category])
+        n = len(values)
+        assert r.reviews == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions, (r.product_category, q, got)
+            assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
