@@ -143,26 +143,47 @@ def star_rating_values(source: DataFrame) -> DataFrame:
     )
 
 
+def repeated_ids(source: DataFrame) -> DataFrame:
+    """Review ids occurring in more than one row, with their row count.
+
+    Only the id column is shuffled, and map-side combining collapses repeats
+    before it moves.
+    """
+    keyed = source.where(F.col("review_id").isNotNull())
+    return keyed.groupBy("review_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
 def duplicate_review_ids(source: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Review ids occurring in several rows, with the number of distinct versions.
 
     Repeated ids are found from the id column alone; only their rows are then
     compared in full, so the wide rows are shuffled only for the repeated ids.
     """
-    keyed = source.where(F.col("review_id").isNotNull())
-    repeated = keyed.groupBy("review_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    n_repeated = repeated.count()
+    repeated = repeated_ids(source)
     ids = repeated.select("review_id")
-    if n_repeated <= limit:
+    if repeated.count() <= limit:
         ids = F.broadcast(ids)
-    copies = keyed.select(*SOURCE_COLUMNS).join(ids, "review_id", "left_semi")
+    copies = source.select(*SOURCE_COLUMNS).join(ids, "review_id", "left_semi")
     versions = copies.distinct().groupBy("review_id").agg(F.count(F.lit(1)).alias("versions"))
     return repeated.join(versions, "review_id").select("review_id", "rows", "versions")
 
 
-def dedupe_rows(source: DataFrame) -> DataFrame:
-    """One row per distinct full row, nulls comparing equal."""
-    return source.select(*SOURCE_COLUMNS).distinct()
+def dedupe_rows(source: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One row per distinct full row, nulls comparing equal.
+
+    Exact copies share their review id, so a row whose id occurs once is kept
+    as it is; only rows with a repeated or null id are compared in full. When
+    the repeated ids are too many to broadcast, all rows are compared.
+    """
+    rows = source.select(*SOURCE_COLUMNS)
+    repeated = repeated_ids(rows).select("review_id")
+    if repeated.count() > limit:
+        return rows.distinct()
+    flagged = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), "review_id", "left")
+    single = F.col("review_id").isNotNull() & F.col("_repeated").isNull()
+    kept = flagged.where(single).select(*SOURCE_COLUMNS)
+    compared = flagged.where(~single).select(*SOURCE_COLUMNS).distinct()
+    return kept.unionByName(compared)
 
 
 def daily_partition_counts(rows: DataFrame) -> DataFrame:

@@ -24,9 +24,22 @@ def id_maps(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dense_ids(interactions, "customer_id", USER), dense_ids(interactions, "product_id", ITEM)
 
 
-def with_ids(interactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Interactions with both dense ids; both maps are joined on their keys."""
-    return interactions.join(customers, "customer_id").join(products, "product_id")
+# Id maps up to this many rows are broadcast to the interactions.
+ID_MAP_BROADCAST_ROWS = 5_000_000
+
+
+def with_ids(interactions: DataFrame, customers: DataFrame, products: DataFrame, limit: int = ID_MAP_BROADCAST_ROWS) -> DataFrame:
+    """Interactions with both dense ids.
+
+    A map small enough (by a checked row count) is broadcast, so a very
+    popular product or a very active customer never concentrates the join in
+    one task; larger maps are joined by shuffle, where adaptive execution
+    splits skewed partitions.
+    """
+    def side(m: DataFrame) -> DataFrame:
+        return F.broadcast(m) if m.count() <= limit else m
+
+    return interactions.join(side(customers), "customer_id").join(side(products), "product_id")
 
 
 def split_interactions(rows: DataFrame) -> DataFrame:
