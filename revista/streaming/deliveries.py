@@ -74,6 +74,18 @@ def ingest_stream(lines: DataFrame, lake: str, checkpoint: str, start, end, avai
     return _run(writer.option("path", lake), available_now)
 
 
+def quarantine_stream(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write every bad delivered data line with its reason as files arrive.
+
+    Runs beside the streaming load on the same landing folder, with its own
+    checkpoint; the file sink's log makes each line appear once.
+    """
+    parsed = parse.parse_fields(parse.classify_lines(lines).where(F.col("kind") == "data"))
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", F.col("text").alias("line"))
+    writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _run(writer.option("path", output), available_now)
+
+
 def _complete_rollup(state: DataFrame, checkpoint: str, output: str, rollup, available_now: bool) -> StreamingQuery:
     """Keep ``state`` (a streaming aggregate) in the checkpoint and, after each
     micro-batch, replace ``output`` with ``rollup`` of the complete state. The
