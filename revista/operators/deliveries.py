@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revista.functions.dates import utc_date
 from revista.functions.ratings import int_star_rating
 from revista.schema import LAKE_COLUMNS, SOURCE_COLUMNS
 
@@ -13,7 +14,7 @@ from revista.schema import LAKE_COLUMNS, SOURCE_COLUMNS
 def delivery_lateness(parsed: DataFrame) -> DataFrame:
     """Days between each delivered review's date and its file's arrival (UTC)."""
     keyed = parsed.where(F.col("review_id").isNotNull() & F.col("review_date").isNotNull())
-    arrival = F.to_date(F.col("arrived_at"))
+    arrival = utc_date("arrived_at")
     return keyed.select(
         "file_name",
         "line_no",

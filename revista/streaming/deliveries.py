@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
+from revista.functions.dates import utc_date
 from revista.functions.ratings import int_star_rating, rating_value
 from revista.operators.loading import in_window
 from revista.schema import LAKE_COLUMNS, PARTITION_COLUMN
@@ -113,7 +114,7 @@ def daily_load_totals_stream(lines: DataFrame, checkpoint: str, output: str, ava
     The checkpointed state is kept per (arrival day, file), a few rows per
     delivery, so the number of files per day is an exact count of state rows.
     """
-    rows = counted_lines(lines).withColumn("arrival_date", F.to_date("arrived_at"))
+    rows = counted_lines(lines).withColumn("arrival_date", utc_date("arrived_at"))
     state = rows.groupBy("arrival_date", "file_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(rating_value("star_rating")).alias("star_rating"),

@@ -135,3 +135,17 @@ def test_majority_baseline_formula(spark):
     got = {r.split: r for r in sentiment.majority_baseline_f1(spark.createDataFrame(rows, "split string, label int")).collect()}
     p = 0.5
     assert got["test"].majority_label == 2 and got["test"].weighted_f1 == pytest.approx(p * 2 * p / (1 + p))
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from revista.functions.dates import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2016, 2, 6, 23, 30),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(utc_date("t")).first()[0] == dt.date(2016, 2, 6)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("t")).first()[0] == dt.date(2016, 2, 6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
