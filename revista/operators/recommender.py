@@ -24,8 +24,8 @@ def id_maps(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dense_ids(interactions, "customer_id", USER), dense_ids(interactions, "product_id", ITEM)
 
 
-# Id maps up to this many rows are broadcast to the interactions.
-ID_MAP_BROADCAST_ROWS = 5_000_000
+# Id maps up to this many rows (tens of MB) are broadcast to the interactions.
+ID_MAP_BROADCAST_ROWS = 2_000_000
 
 
 def with_ids(interactions: DataFrame, customers: DataFrame, products: DataFrame, limit: int = ID_MAP_BROADCAST_ROWS) -> DataFrame:

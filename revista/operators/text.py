@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from revista.functions.text import split_sentences, tokenize_text
 
 VECTOR_SIZE = 100
-# Lookup tables up to this many rows are broadcast to every task.
+# Lookup tables up to this many rows are broadcast to every task: lemma
+# pairs are small rows; a word vector is 100 doubles (800 bytes), so the
+# vector table's limit keeps its broadcast near 80 MB.
 BROADCAST_ROWS = 500_000
+VECTOR_BROADCAST_ROWS = 100_000
 # Terms kept in a learnt vocabulary.
 VOCABULARY_SIZE = 262_144
 
@@ -114,7 +117,7 @@ def vector_table(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("token").alias("word"), F.col("vector").cast("array<double>").alias("_vec"))
 
 
-def embedded(rows: DataFrame, vectors: DataFrame, limit: int = BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
+def embedded(rows: DataFrame, vectors: DataFrame, limit: int = VECTOR_BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
     """Token rows with a non-empty word, each with its vector (zeros if unknown)."""
     words = rows.where(F.col("word") != "")
     joined = words.join(broadcast_if_small(vector_table(vectors), limit), "word", "left")
@@ -122,7 +125,7 @@ def embedded(rows: DataFrame, vectors: DataFrame, limit: int = BROADCAST_ROWS, s
     return joined.withColumn("vector", F.coalesce(F.col("_vec"), zeros)).drop("_vec")
 
 
-def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
+def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = VECTOR_BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
     """Per document with at least one word: ``normalized``, ``tokens`` (its word
     count) and ``avg_wordvec``, the mean of its word vectors with unknown words
     as zeros."""
@@ -136,9 +139,9 @@ def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = BR
     return _drop_id(agg.withColumn("avg_wordvec", vector_to_array(F.col("_mean"))).drop("_mean"), keep)
 
 
-def text_features(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, vectors: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def text_features(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, vectors: DataFrame) -> DataFrame:
     """Normalised words and pooled word vector of every document with a word."""
-    return pooled(token_rows(docs, text, keep, lemmas, limit), vectors, keep, limit)
+    return pooled(token_rows(docs, text, keep, lemmas), vectors, keep)
 
 
 def vocabulary(train_tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
