@@ -6,13 +6,11 @@ joins. A table is broadcast only when its row count is under a checked limit;
 larger tables are joined by shuffle, where adaptive execution splits the
 partitions of very frequent tokens. Documents carry a row id through the
 explode, so only the id (never the text) is repeated per token, and regroup
-with a streaming mean per document.
+with one aggregation that also sums their word vectors.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,15 +126,23 @@ def embedded(rows: DataFrame, vectors: DataFrame, limit: int = VECTOR_BROADCAST_
 def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = VECTOR_BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
     """Per document with at least one word: ``normalized``, ``tokens`` (its word
     count) and ``avg_wordvec``, the mean of its word vectors with unknown words
-    as zeros."""
-    emb = embedded(rows, vectors, limit, size)
+    as zeros.
+
+    The mean is one ``sum`` per vector position divided by the word count: plain
+    aggregates with map-side combining. Unknown words join no vector, add
+    nothing to the sums and still count in the divisor.
+    """
+    words = rows.where(F.col("word") != "")
+    joined = words.join(broadcast_if_small(vector_table(vectors), limit), "word", "left")
     item = F.struct(F.col("pos"), F.col("word").alias("x"))
-    agg = emb.groupBy(*_ids(keep)).agg(
+    sums = [F.sum(F.try_element_at(F.col("_vec"), F.lit(i + 1))).alias(f"_s{i}") for i in range(size)]
+    agg = joined.groupBy(*_ids(keep)).agg(
         _ordered(item).alias("normalized"),
         F.count(F.lit(1)).cast("int").alias("tokens"),
-        Summarizer.mean(array_to_vector(F.col("vector"))).alias("_mean"),
+        *sums,
     )
-    return _drop_id(agg.withColumn("avg_wordvec", vector_to_array(F.col("_mean"))).drop("_mean"), keep)
+    mean = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / F.col("tokens") for i in range(size)])
+    return _drop_id(agg.select(*_ids(keep), "normalized", "tokens", mean.alias("avg_wordvec")), keep)
 
 
 def text_features(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, vectors: DataFrame) -> DataFrame:
