@@ -10,6 +10,7 @@ step. Distinct words are encoded once per worker while they are remembered.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from functools import cache
 from itertools import chain
@@ -25,7 +26,7 @@ from revista.llm.words import string_bytes
 from revista.session import table_path
 
 END = "</w>"
-REMEMBERED = 300_000  # distinct words and pairs that a worker keeps; then it starts anew
+REMEMBERED = 800_000  # distinct words and pairs that a worker keeps; then it starts anew
 
 
 def byte_characters() -> list[str]:
@@ -57,17 +58,17 @@ class WordPairEncoder:
         self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
 
     def merged(self, symbols: list[str]) -> list[str]:
-        """Exact encoding: again and again, merge the pairs that were learnt first."""
-        while len(symbols) > 1:
-            rank, pair = min((self.ranks.get(p, 1 << 40), p) for p in zip(symbols, symbols[1:], strict=False))
-            if rank == 1 << 40:
-                break
-            joined, k = [], 0
-            while k < len(symbols):
-                both = tuple(symbols[k : k + 2]) == pair
-                joined.append(pair[0] + pair[1] if both else symbols[k])
-                k += 1 + both
-            symbols = joined
+        """Exact encoding: again and again, merge the leftmost pair that was learnt first."""
+        never, rank = len(self.ranks), self.ranks.get
+        ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:], strict=False)]
+        while ranks and (first := min(ranks)) < never:
+            k = ranks.index(first)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank((symbols[k - 1], symbols[k]), never)
+            if k < len(ranks):
+                ranks[k] = rank((symbols[k], symbols[k + 1]), never)
         return symbols
 
     def symbols(self, token: str) -> list[str]:
@@ -132,7 +133,7 @@ class WordPairEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.words) > REMEMBERED or len(self.pairs) > 4 * REMEMBERED:
+        if len(self.words) > REMEMBERED or len(self.pairs) > 2 * REMEMBERED:
             self.forget()
         if not self.words:
             self.words = {name: k for k, name in enumerate(self.special)}
@@ -183,8 +184,14 @@ def decode_tokens(df: DataFrame, vocabulary: str, keep: list[str] | None = None)
     return map_column(df, "token_ids", "decoded string", decoded, keep)
 
 
-def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str) -> DataFrame:
+def default_vocabulary() -> str:
+    """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the decoded text."""
+    vocabulary = vocabulary or default_vocabulary()
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     decoded = decode_tokens(encode_texts(documents, vocabulary, ["doc_id"]), vocabulary)
     return decoded.select(
