@@ -28,7 +28,7 @@ from revista.llm.words import Words, gram_hashes, mix, slices
 from revista.session import checkpoint_root, table_path
 
 SHINGLE = 5
-COMMON = 1 << 18  # most frequent shingles whose counts the tasks know: 4 MB
+COMMON = 1 << 19  # most frequent shingles whose counts the tasks know: 8 MB
 BLOCK = 256  # sets compared with each other in one task
 
 
@@ -54,14 +54,15 @@ def needed(sizes):
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, and about how many texts have each.
 
-    All texts are counted; a shingle counts where two texts hashed together share it.
+    All texts are counted; a shingle counts where two texts of one batch share it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                shingles, counts = np.unique(np.concatenate([*shingle_sets(texts), np.zeros(0, np.uint64)]), return_counts=True)
-                often = counts > 2
+            sets = [np.concatenate(shingle_sets(texts)) for _, texts in slices(batch.column(0))]
+            if sets:
+                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+                often = counts > 1
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     share_module_path(documents.sparkSession)
@@ -86,17 +87,21 @@ def prefix(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple
     return shingles[order[: spare + matches]], matches
 
 
-def with_sets(documents: DataFrame, common, keep: list[str]) -> DataFrame:
-    """Adds each text's ``node`` (of its set; null if empty), ``n_shingles``, ``prefix`` and ``matches``."""
+def with_sets(documents: DataFrame, common, keep: list[str], whole: bool = False) -> DataFrame:
+    """Adds each text's ``node`` (of its set; null if empty), ``n_shingles``, ``prefix`` and
+    ``matches``, and with ``whole`` all its ``shingles``."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def sets(texts: pa.Array) -> dict:
         found = shingle_sets(texts)
         prefixes = [prefix(s, shared.value) for s in found]
         nodes = [int(mix(mix(s).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None for s in found]
-        return {"node": nodes, "n_shingles": [len(s) for s in found], "prefix": [p.view(np.int64) for p, _ in prefixes], "matches": [m for _, m in prefixes]}
+        made = {"node": nodes, "n_shingles": [len(s) for s in found], "matches": [m for _, m in prefixes]}
+        made["prefix"] = [p.view(np.int64) for p, _ in prefixes]
+        return made | ({"shingles": [s.tobytes() for s in found]} if whole else {})
 
-    return map_column(documents, "text", "node long, n_shingles long, prefix array<long>, matches int", sets, keep)
+    added = "node long, n_shingles long, matches int, prefix array<long>" + ", shingles binary" * whole
+    return map_column(documents, "text", added, sets, keep)
 
 
 def link_block(table: pa.Table) -> list[tuple[int, int]]:
@@ -160,8 +165,9 @@ def numbered(members: DataFrame, order: list) -> DataFrame:
 def similar_classes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
 
-    A class is named by its smallest ``doc_id``. Texts without words, empty and null
-    texts link with nothing. Repeated ids are returned as often as they occur.
+    A class is named by its smallest ``doc_id``. Texts without words, empty and null texts
+    link with nothing, those without an id with equal sets only. Repeated ids are returned
+    as often as they occur.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
@@ -174,16 +180,13 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     stars = posted.withColumn("low", F.min("node").over(of_shingle)).where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(stars).select("node", F.col("component").alias("group"))
 
-    first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("doc_id").alias("lowest"))
+    first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(groups, "node").select("doc_id", "group")
-    held = map_column(
-        texts.join(chosen, "doc_id"), "text", "shingles binary", lambda column: {"shingles": [s.tobytes() for s in shingle_sets(column)]}, ["doc_id", "group"]
-    )
-    members = held.join(rows, "doc_id").dropDuplicates(["node"]).drop("doc_id").withColumn("side", F.lit(False)).checkpoint()
+    members = with_sets(texts.join(chosen, "doc_id"), common, ["group"], whole=True).withColumn("side", F.lit(False)).checkpoint()
     links = link_groups(members)
     classes = connected_components(links)
     ids = first.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = ids.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    lowest = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = ids.join(lowest, "component").select("node", "component_id")
     joined = rows.select("doc_id", "node", "n_shingles").join(named, "node", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
