@@ -46,6 +46,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def least_matches(size):
+    """Shared prefix shingles that a set of this size asks for at least."""
+    return 1 + size // 16
+
+
 def needed(sizes):
     """Shingles that a set of this size shares with any similar one: three quarters, rounded up."""
     return (3 * sizes + 3) // 4
@@ -83,7 +88,7 @@ def prefix(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple
     order = np.lexsort((shingles, often))
     spare = len(shingles) - int(needed(len(shingles)))
     cost = int(often[order[: spare + 1]].sum())
-    matches = min(1 + cost.bit_length() // 2, int(needed(len(shingles))))
+    matches = min(least_matches(len(shingles)) + cost.bit_length() // 2, int(needed(len(shingles))))
     return shingles[order[: spare + matches]], matches
 
 
@@ -176,8 +181,13 @@ def similar_classes(documents: DataFrame) -> DataFrame:
 
     # Nodes that share a shingle of their prefixes are in one group of candidates.
     of_shingle = Window.partitionBy("shingle")
-    posted = rows.where("node is not null").select("node", F.explode("prefix").alias("shingle"))
-    stars = posted.withColumn("low", F.min("node").over(of_shingle)).where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    posted = rows.where("node is not null").select("node", "n_shingles", F.explode("prefix").alias("shingle"))
+    posted = posted.withColumns({"low": F.min("node").over(of_shingle), "high": F.max("node").over(of_shingle)})
+    shared = posted.where("low < high").select("node", "n_shingles", "shingle").distinct().checkpoint()
+    # A similar set has at least the size needed, and asks for as many matches.
+    enough = shared.groupBy("node", "n_shingles").count().where(F.col("count") >= F.floor(F.floor((3 * F.col("n_shingles") + 3) / 4) / 16) + 1)
+    shared = shared.join(enough.select("node"), "node").withColumn("low", F.min("node").over(of_shingle))
+    stars = shared.where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(stars).select("node", F.col("component").alias("group"))
 
     first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
