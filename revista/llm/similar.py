@@ -29,7 +29,8 @@ from revista.session import checkpoint_root, table_path
 
 SHINGLE = 5
 COMMON = 1 << 19  # most frequent shingles whose counts the tasks know: 8 MB
-BLOCK = 256  # sets compared with each other in one task
+BLOCK = 1024  # sets compared with each other in one task
+BROADCAST_IDS = 500_000  # candidates whose ids are broadcast, to leave the other texts unshuffled: 12 MB
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -191,7 +192,8 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     groups = connected_components(stars).select("node", F.col("component").alias("group"))
 
     first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = first.join(groups, "node").select("doc_id", "group")
+    chosen = first.join(groups, "node").select("doc_id", "group").checkpoint()
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
     members = with_sets(texts.join(chosen, "doc_id"), common, ["group"], whole=True).withColumn("side", F.lit(False)).checkpoint()
     links = link_groups(members)
     classes = connected_components(links)

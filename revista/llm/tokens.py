@@ -26,7 +26,7 @@ from revista.llm.words import string_bytes
 from revista.session import table_path
 
 END = "</w>"
-REMEMBERED = 800_000  # distinct words and pairs that a worker keeps; then it starts anew
+REMEMBERED = 600_000  # distinct words and pairs that a worker keeps; then it starts anew
 
 
 def byte_characters() -> list[str]:
