@@ -21,7 +21,8 @@ def control_total_columns() -> list[Column]:
     """Row count and the sums of the decimal rating and both vote columns."""
     return [
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(rating_value("star_rating")).alias("star_rating"),
+        # Summed as decimals: the total does not depend on the order of the rows.
+        F.sum(rating_value("star_rating").try_cast("decimal(38,6)")).cast("double").alias("star_rating"),
         F.sum(F.col("helpful_votes").cast("bigint")).alias("helpful_votes"),
         F.sum(F.col("total_votes").cast("bigint")).alias("total_votes"),
     ]
@@ -54,19 +55,16 @@ def reconcile(source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
     ).orderBy(order)
 
 
-def window_control_totals(rows: DataFrame, windows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def window_control_totals(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Control totals of every date window in one pass.
 
-    Rows are first reduced to daily totals, so the range join only pairs the
-    (at most a few thousand) days with the windows, never individual reviews.
+    Rows are first reduced to daily totals. There is at most one for each
+    calendar day, so they are broadcast and paired with the windows.
     """
     daily = rows.groupBy("review_date").agg(*control_total_columns())
-    n_windows = windows.count()
-    if n_windows > limit:
-        raise ValueError(f"{n_windows} date windows exceed the limit of {limit}")
-    w = F.broadcast(windows.select("window_id", "label", "start_date", "end_date"))
+    w = windows.select("window_id", "label", "start_date", "end_date")
     cond = (F.col("review_date") >= F.col("start_date")) & (F.col("review_date") <= F.col("end_date"))
-    paired = w.join(daily, cond, "left")
+    paired = w.join(F.broadcast(daily), cond, "left")
     totals = paired.groupBy("window_id", "label").agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
         F.sum("star_rating").alias("star_rating"),
@@ -172,14 +170,13 @@ def dedupe_rows(source: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     """One row per distinct full row, nulls comparing equal.
 
     Exact copies share their review id, so a row whose id occurs once is kept
-    as it is; only rows with a repeated or null id are compared in full. When
-    the repeated ids are too many to broadcast, all rows are compared.
+    as it is; only rows with a repeated or null id are compared in full. The
+    repeated ids are broadcast while there are few enough of them.
     """
     rows = source.select(*SOURCE_COLUMNS)
     repeated = repeated_ids(rows).select("review_id")
-    if repeated.count() > limit:
-        return rows.distinct()
-    flagged = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), "review_id", "left")
+    marked = repeated.withColumn("_repeated", F.lit(True))
+    flagged = rows.join(F.broadcast(marked) if repeated.count() <= limit else marked, "review_id", "left")
     single = F.col("review_id").isNotNull() & F.col("_repeated").isNull()
     kept = flagged.where(single).select(*SOURCE_COLUMNS)
     compared = flagged.where(~single).select(*SOURCE_COLUMNS).distinct()

@@ -60,9 +60,8 @@ def clean_word(token: Column) -> Column:
 def with_row_id(docs: DataFrame) -> DataFrame:
     """Tag every document with a row id.
 
-    The id is generated right after the scan, before any shuffle, so a
-    recomputed partition gets the same ids and a join back to the documents
-    stays consistent.
+    Call it on freshly scanned rows, before any shuffle: then a recomputed
+    partition gets the same ids and a join back to the documents is right.
     """
     return docs.withColumn(ROW_ID, F.monotonically_increasing_id())
 

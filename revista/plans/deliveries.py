@@ -86,9 +86,6 @@ def merge(spark: SparkSession, deliveries: DataFrame, lake: str, table_name: str
     return read_lake(spark, merged, table_name)
 
 
-# Most lake days one incremental merge may rewrite; beyond it, merge into a
-# new lake version instead.
-MAX_MERGE_DAYS = 50_000
 # Most delivered review ids that are broadcast to find the days they touch.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -113,11 +110,7 @@ def merge_into(spark: SparkSession, deliveries: DataFrame, lake: str, table_name
         if ids.count() <= MAX_BROADCAST_IDS:
             ids = F.broadcast(ids)
         touched = lake_df.select("review_id", "review_date").join(ids, "review_id", "left_semi")
-        days_df = touched.select("review_date").union(delivered.select("review_date")).distinct()
-        n_days = days_df.count()
-        if n_days > MAX_MERGE_DAYS:
-            raise ValueError(f"{n_days} days to rewrite exceed {MAX_MERGE_DAYS}; merge into a new lake version")
-        days = [r.review_date for r in days_df.collect()]
+        days = [r.review_date for r in touched.select("review_date").union(delivered.select("review_date")).distinct().collect()]
         if not days:
             return []
         old = lake_df.where(F.col("review_date").isin(days))

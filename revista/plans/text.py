@@ -30,6 +30,10 @@ def sentiment_train_split(spark: SparkSession, tables: str, start=TRAIN_START, e
 def labelled_splits(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     """Sentiment rows of both splits with a ``split`` column (``train``/``test``)."""
     rows = sentiment_input(spark, tables, start, end)
+    return with_split_name(rows)
+
+
+def with_split_name(rows: DataFrame) -> DataFrame:
     test = sampling.in_test_split("review_id", sampling.TEST_FRACTION)
     return rows.withColumn("split", F.when(test, "test").otherwise("train"))
 
@@ -82,7 +86,10 @@ def text_features(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN
     Only the row id travels with the tokens; the review text is joined back
     once per document at the end.
     """
-    docs = ops.with_row_id(labelled_splits(spark, tables, start, end))
+    # Ids come before rows are spread over the cluster: the plan runs once for the
+    # tokens and once for the texts, and both must number the rows alike.
+    rows = ops.with_row_id(cleaning.sentiment_input(lake_window(spark, tables, start, end)))
+    docs = with_split_name(balanced(rows))
     rows = ops.token_rows(docs, "review_body", [], table(spark, tables, "lemmas"))
     pooled = ops.pooled(rows.withColumn("_k", F.col(ops.ROW_ID)), table(spark, tables, "word_vectors"), ["_k"])
     joined = docs.join(pooled.withColumnRenamed("_k", ops.ROW_ID), ops.ROW_ID)

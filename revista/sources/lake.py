@@ -25,9 +25,9 @@ TARGET_TASK_BYTES = 256 * 1024 * 1024
 MAX_WRITE_TASKS = 100_000
 
 
-def write_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+def write_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int | None:
     """Write tasks for ``df``: its estimated size over ``target_bytes``, at
-    least the cluster's default parallelism."""
+    least the cluster's default parallelism; None without a usable estimate."""
     spark = df.sparkSession
     floor = spark.sparkContext.defaultParallelism
     try:
@@ -36,16 +36,16 @@ def write_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> in
         return floor
     tasks = -(-size // target_bytes)
     if tasks > MAX_WRITE_TASKS:
-        # No usable estimate (Catalyst reports the default size); let
-        # adaptive execution size the shuffle from the floor.
-        return floor
+        return None
     return max(floor, tasks)
 
 
 def write_lake(df: DataFrame, path: str, mode: str = "append", table: str | None = None) -> None:
     """Write lake rows partitioned by review_date."""
     rows = df.select(*LAKE_COLUMNS)
-    out = rows.repartitionByRange(write_partitions(rows), PARTITION_COLUMN, "review_id")
+    tasks = write_partitions(rows)
+    # Very large or unknown inputs: adaptive execution sizes the tasks and splits busy days.
+    out = rows.repartitionByRange(tasks, PARTITION_COLUMN, "review_id") if tasks else rows.hint("rebalance", PARTITION_COLUMN)
     writer = out.write.partitionBy(PARTITION_COLUMN)
     if mode == "append":
         writer = writer.mode("append")
