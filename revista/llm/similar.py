@@ -151,21 +151,26 @@ def link_block(table: pa.Table) -> list[tuple[int, int]]:
     return links
 
 
-def compare(members: DataFrame, blocks: list[str]) -> DataFrame:
-    """Links found within each of the ``blocks`` of ``members``."""
+def compare(members: DataFrame, places: DataFrame, blocks: list[str]) -> DataFrame:
+    """Links found within each of the ``blocks`` that ``places`` puts the nodes in.
+
+    The sets are shuffled once, to their blocks, while the places are few enough to broadcast.
+    """
 
     def links(table: pa.Table) -> pa.Table:
         found = link_block(table)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     share_module_path(members.sparkSession)
-    return members.groupBy(*blocks).applyInArrow(links, "a long, b long")
+    places = places.checkpoint()
+    places = F.broadcast(places) if places.count() <= BROADCAST_IDS else places
+    return members.join(places, "node").groupBy(*blocks).applyInArrow(links, "a long, b long").checkpoint()
 
 
-def numbered(members: DataFrame, order: list) -> DataFrame:
-    """``members`` with ``block``, their place in the group in this order over ``BLOCK``."""
+def numbered(places: DataFrame, order: list) -> DataFrame:
+    """``places`` with ``block``, their place in the group in this order over ``BLOCK``."""
     place = F.row_number().over(Window.partitionBy("group").orderBy(*order)) - 1
-    return members.withColumn("block", (place / BLOCK).cast("long"))
+    return places.withColumns({"block": (place / BLOCK).cast("long"), "side": F.lit(False)})
 
 
 def similar_classes(documents: DataFrame) -> DataFrame:
@@ -194,7 +199,7 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(groups, "node").select("doc_id", "group").checkpoint()
     chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
-    members = with_sets(texts.join(chosen, "doc_id"), common, ["group"], whole=True).withColumn("side", F.lit(False)).checkpoint()
+    members = with_sets(texts.join(chosen, "doc_id"), common, ["group"], whole=True).checkpoint()
     links = link_groups(members)
     classes = connected_components(links)
     ids = first.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -211,17 +216,20 @@ def link_groups(members: DataFrame) -> DataFrame:
     differently, join most members; then all pairs of blocks are compared, except where
     both hold members of one and the same class only.
     """
-    links = compare(numbered(members.withColumn("component", F.col("node")), ["node"]), ["group", "block"]).checkpoint()
-    large = members.groupBy("group").count().where(F.col("count") > BLOCK).select("group").checkpoint()
-    if large.isEmpty():
+    places = members.select("node", "group").distinct().withColumn("component", F.col("node")).checkpoint()
+    members = members.drop("group")
+    links = compare(members, numbered(places, ["node"]), ["group", "block"])
+    large = places.groupBy("group").count().where(F.col("count") > BLOCK).select("group")
+    places = places.join(large, "group").drop("component").checkpoint()
+    if places.isEmpty():
         return links
-    members = members.join(large, "group")
-    for last in (False, True):
-        classes = connected_components(links)
-        now = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if not last:
-            links = links.unionByName(compare(numbered(now, [F.xxhash64("node")]), ["group", "block"])).checkpoint()
-    now = numbered(now, ["component", "node"]).checkpoint()
+
+    def placed(order: list) -> DataFrame:
+        now = places.join(connected_components(links), "node", "left")
+        return numbered(now.withColumn("component", F.coalesce("component", "node")), order)
+
+    links = links.unionByName(compare(members, placed([F.xxhash64("node")]), ["group", "block"]))
+    now = placed(["component", "node"]).checkpoint()
     blocks = now.groupBy("group", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     left, right = blocks.alias("l"), blocks.alias("r")
     apart = (F.col("l.group") == F.col("r.group")) & (F.col("l.block") <= F.col("r.block"))
@@ -230,7 +238,7 @@ def link_groups(members: DataFrame) -> DataFrame:
     sides = pairs.select("group", "i", "j", F.col("i").alias("block"), F.lit(False).alias("side")).unionByName(
         pairs.where("i < j").select("group", "i", "j", F.col("j").alias("block"), F.lit(True).alias("side"))
     )
-    return links.unionByName(compare(now.drop("side").join(sides, ["group", "block"]), ["group", "i", "j"]))
+    return links.unionByName(compare(members, now.drop("side").join(sides, ["group", "block"]), ["group", "i", "j"]))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
