@@ -19,7 +19,7 @@ from revista.plans.cli import job_arguments
 from revista.plans.common import SQL_RATING_VALUE, reviews, sql_lake, table
 from revista.session import get_session, scratch_path
 from revista.sources.lake import read_lake, write_lake
-from revista.sources.tables import read_reviews
+from revista.sources.tables import read_reviews, review_format
 
 LAKE_TABLE = "reviews"
 JOB_ARGUMENTS = ["source", "lake", "table", "start", "end"]
@@ -160,8 +160,8 @@ def main(argv: list[str] | None = None) -> None:
         {"source": "reviews.parquet", "lake": "lake", "table": LAKE_TABLE, "start": ARCHIVE_START, "end": FIRST_LOAD_END},
         f"loads {command} [source] [lake] [table] [start] [end]",
     )
-    fmt = "tsv" if args["source"].endswith((".tsv", ".tsv.gz")) else "parquet"
     spark = get_session(f"revista-{command}")
+    fmt = review_format(spark, args["source"])
     if command == "ingest":
         ingest(spark, args["source"], args["lake"], args["table"], args["start"], args["end"], fmt)
     else:

@@ -13,6 +13,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def review_format(spark: SparkSession, path: str) -> str:
+    """``tsv`` for a tab-separated file or a folder that holds some, else ``parquet``."""
+    if path.endswith((".tsv", ".tsv.gz")):
+        return "tsv"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{tsv,tsv.gz}").load(path)
+    return "parquet" if files.select("path").isEmpty() else "tsv"
+
+
 def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet", quote: str | None = '"') -> DataFrame:
     """The review source with the declared 15-column schema.
 
