@@ -29,6 +29,7 @@ from revista.session import checkpoint_root, table_path
 
 SHINGLE = 5
 COMMON = 1 << 19  # most frequent shingles whose counts the tasks know: 8 MB
+SIEVES = 3  # times that nodes without enough shared shingles are left out before grouping
 BLOCK = 1024  # sets compared with each other in one task
 BROADCAST_IDS = 500_000  # candidates whose ids are broadcast, to leave the other texts unshuffled: 12 MB
 
@@ -173,6 +174,32 @@ def numbered(places: DataFrame, order: list) -> DataFrame:
     return places.withColumns({"block": (place / BLOCK).cast("long"), "side": F.lit(False)})
 
 
+def candidate_links(shared: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that keep every two similar nodes in one group.
+
+    ``shared`` has the prefix shingles that several nodes have. Similar nodes share at least
+    ``asked`` of them, so a node with fewer, counting only those that a node of similar size
+    has too, is like no other. Leaving out the ``asked - 1`` most frequent ones of each node
+    still leaves similar nodes one in common: the rarest that they share.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "node")
+    of_node = Window.partitionBy("node")
+    # A similar set has at least the size needed, and asks for as many matches.
+    asked = F.floor(F.floor((3 * F.col("n_shingles") + 3) / 4) / 16) + 1
+    before, after = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    for _ in range(SIEVES):
+        shared = shared.withColumns({"before": before, "after": after})
+        shared = shared.where("4 * before >= 3 * n_shingles or 4 * n_shingles >= 3 * after")
+        shared = shared.withColumn("met", F.count("*").over(of_node)).where(F.col("met") >= asked)
+    shared = shared.withColumn("often", F.count("*").over(Window.partitionBy("shingle")))
+    place = F.row_number().over(of_node.orderBy("often", "shingle"))
+    shared = shared.withColumns({"met": F.count("*").over(of_node), "place": place}).where(F.col("place") <= F.col("met") - asked + 1)
+    # Each run of similar sizes is a star around its first node.
+    shared = shared.withColumn("before", before)
+    centre = F.last(F.when(F.col("before").isNull() | F.expr("4 * before < 3 * n_shingles"), F.col("node")), ignorenulls=True).over(by_size)
+    return shared.select(F.col("node").alias("a"), centre.alias("b")).where("a != b").distinct()
+
+
 def similar_classes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
 
@@ -185,16 +212,12 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     common = common_shingles(texts)
     rows = with_sets(texts, common, ["doc_id"]).checkpoint()
 
-    # Nodes that share a shingle of their prefixes are in one group of candidates.
+    # Nodes that may be similar are in one group of candidates.
     of_shingle = Window.partitionBy("shingle")
     posted = rows.where("node is not null").select("node", "n_shingles", F.explode("prefix").alias("shingle"))
     posted = posted.withColumns({"low": F.min("node").over(of_shingle), "high": F.max("node").over(of_shingle)})
     shared = posted.where("low < high").select("node", "n_shingles", "shingle").distinct().checkpoint()
-    # A similar set has at least the size needed, and asks for as many matches.
-    enough = shared.groupBy("node", "n_shingles").count().where(F.col("count") >= F.floor(F.floor((3 * F.col("n_shingles") + 3) / 4) / 16) + 1)
-    shared = shared.join(enough.select("node"), "node").withColumn("low", F.min("node").over(of_shingle))
-    stars = shared.where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b"))
-    groups = connected_components(stars).select("node", F.col("component").alias("group"))
+    groups = connected_components(candidate_links(shared)).select("node", F.col("component").alias("group"))
 
     first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(groups, "node").select("doc_id", "group").checkpoint()
@@ -214,31 +237,35 @@ def link_groups(members: DataFrame) -> DataFrame:
 
     Groups of one block are done at once. In larger ones, two rounds of blocks, dealt
     differently, join most members; then all pairs of blocks are compared, except where
-    both hold members of one and the same class only.
+    both hold members of one and the same class only or no two sets of similar size.
     """
-    places = members.select("node", "group").distinct().withColumn("component", F.col("node")).checkpoint()
+    places = members.select("node", "group", F.col("n_shingles").alias("size")).distinct().withColumn("component", F.col("node")).checkpoint()
     members = members.drop("group")
-    links = compare(members, numbered(places, ["node"]), ["group", "block"])
+    links = compare(members, numbered(places, ["size", "node"]).drop("size"), ["group", "block"])
     large = places.groupBy("group").count().where(F.col("count") > BLOCK).select("group")
     places = places.join(large, "group").drop("component").checkpoint()
     if places.isEmpty():
         return links
 
-    def placed(order: list) -> DataFrame:
+    def placed(order: list, least=F.lit(0)) -> DataFrame:
         now = places.join(connected_components(links), "node", "left")
-        return numbered(now.withColumn("component", F.coalesce("component", "node")), order)
-
-    links = links.unionByName(compare(members, placed([F.xxhash64("node")]), ["group", "block"]))
-    now = placed(["component", "node"]).checkpoint()
-    blocks = now.groupBy("group", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        now = now.withColumn("component", F.coalesce("component", "node")).withColumn("least", least)
+        return numbered(now, order).drop("least")
+
+    links = links.unionByName(compare(members, placed([F.xxhash64("node")]).drop("size"), ["group", "block"]))
+    least = F.min("size").over(Window.partitionBy("group", "component"))
+    now = placed(["least", "component", "node"], least).checkpoint()
+    sizes = [F.min("size").alias("least"), F.max("size").alias("most")]
+    blocks = now.groupBy("group", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"), *sizes)
     left, right = blocks.alias("l"), blocks.alias("r")
     apart = (F.col("l.group") == F.col("r.group")) & (F.col("l.block") <= F.col("r.block"))
     mixed = F.least("l.low", "r.low") != F.greatest("l.high", "r.high")
-    pairs = left.join(right, apart & mixed).select(F.col("l.group").alias("group"), F.col("l.block").alias("i"), F.col("r.block").alias("j"))
+    alike = (4 * F.col("l.most") >= 3 * F.col("r.least")) & (4 * F.col("r.most") >= 3 * F.col("l.least"))
+    pairs = left.join(right, apart & mixed & alike).select(F.col("l.group").alias("group"), F.col("l.block").alias("i"), F.col("r.block").alias("j"))
     sides = pairs.select("group", "i", "j", F.col("i").alias("block"), F.lit(False).alias("side")).unionByName(
         pairs.where("i < j").select("group", "i", "j", F.col("j").alias("block"), F.lit(True).alias("side"))
     )
-    return links.unionByName(compare(members, now.drop("side").join(sides, ["group", "block"]), ["group", "i", "j"]))
+    return links.unionByName(compare(members, now.drop("side", "size").join(sides, ["group", "block"]), ["group", "i", "j"]))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
