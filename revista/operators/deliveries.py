@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revista.functions.dates import utc_date
 from revista.functions.ratings import int_star_rating
-from revista.schema import LAKE_COLUMNS, SOURCE_COLUMNS
+from revista.schema import LAKE_COLUMNS, SOURCE_COLUMNS, VERSION_COLUMNS, VERSION_FIELDS
 
 
 def delivery_lateness(parsed: DataFrame) -> DataFrame:
@@ -43,42 +43,36 @@ def file_audit(classified: DataFrame) -> DataFrame:
     )
 
 
-# Ordering of versions of one review: delivered beats archived; deliveries by
-# arrival, file name and line; archived rows by votes, rating and text.
-def _version_order(delivered: bool) -> list:
-    if delivered:
-        keys = [F.lit(1), F.col("arrived_at"), F.col("file_name"), F.col("line_no")]
-    else:
-        nulls = [F.lit(None).cast("timestamp"), F.lit(None).cast("string"), F.lit(None).cast("bigint")]
-        keys = [F.lit(0), *nulls]
-    names = ["source_rank", "arrived_at", "file_name", "line_no"]
-    return [k.alias(n) for k, n in zip(keys, names)]
-
-
+# Order of the archived versions of one review.
 ARCHIVE_PRECEDENCE = ["total_votes", "helpful_votes", "star_rating", "review_headline", "review_body"]
 
 
 def newest_versions(archive: DataFrame, delivered: DataFrame | None = None, at=None) -> DataFrame:
     """One row per review_id: its newest version, stamped with the merge time.
 
+    Delivered versions are newer than archived ones, and among them the one that arrived
+    last, then by file name and line. Rows of the archive that were delivered once still
+    carry these columns, so files merged again later change nothing.
+
     A single aggregation picks the maximum of a struct whose leading fields are
     the precedence keys; partial aggregation collapses repeated copies before
     the shuffle, and each review id is one small group, so there is no skew.
     """
     rest = [c for c in SOURCE_COLUMNS if c not in ARCHIVE_PRECEDENCE and c != "review_id"]
 
-    def versions(df: DataFrame, is_delivered: bool) -> DataFrame:
+    def versions(df: DataFrame) -> DataFrame:
         keyed = df.where(F.col("review_id").isNotNull() & F.col("review_date").isNotNull())
-        order = _version_order(is_delivered)
+        order = [(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in VERSION_FIELDS]
+        delivered_row = F.greatest(*[c.isNotNull() for c in order]).alias("delivered")
         payload = [F.col(c) for c in ARCHIVE_PRECEDENCE + rest]
-        return keyed.select("review_id", F.struct(*order, *payload).alias("v"))
+        return keyed.select("review_id", F.struct(delivered_row, *order, *payload).alias("v"))
 
-    allv = versions(archive, False)
+    allv = versions(archive)
     if delivered is not None:
-        allv = allv.unionByName(versions(delivered, True))
+        allv = allv.unionByName(versions(delivered))
     best = allv.groupBy("review_id").agg(F.max("v").alias("v"))
-    cols = {c: F.col(f"v.{c}") for c in SOURCE_COLUMNS if c != "review_id"}
+    cols = {c: F.col(f"v.{c}") for c in [*SOURCE_COLUMNS, *VERSION_COLUMNS] if c != "review_id"}
     out = best.select("review_id", *[cols[c].alias(c) for c in cols])
     out = out.withColumn("int_star_rating", int_star_rating("star_rating"))
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return out.withColumn("updated_ts", stamp).select(*LAKE_COLUMNS)
+    return out.withColumn("updated_ts", stamp).select(*LAKE_COLUMNS, *VERSION_COLUMNS)

@@ -24,7 +24,7 @@ from revista.operators.loading import in_window, stamp
 from revista.plans.cli import job_arguments
 from revista.plans.loads import LAKE_TABLE
 from revista.schema import LAKE_COLUMNS
-from revista.session import get_session, scratch_path
+from revista.session import checkpoint_root, get_session, scratch_path
 from revista.sources import deliveries as parse
 from revista.sources.lake import read_lake, write_lake
 from revista.sources.tables import read_reviews, read_table
@@ -79,7 +79,7 @@ def delivery_file_audit(spark: SparkSession, tables: str) -> DataFrame:
 def merge(spark: SparkSession, deliveries: DataFrame, lake: str, table_name: str, merged: str) -> DataFrame:
     """Write a new version of the lake at ``merged``: the newest version of
     every review of ``lake`` and the deliveries, one row per review id."""
-    archive = read_lake(spark, lake, table_name)
+    archive = read_lake(spark, lake, table_name, versions=True)
     delivered = parse.delivered_reviews(deliveries)
     newest = ops.newest_versions(archive, delivered)
     write_lake(newest, merged, "overwrite", table_name)
@@ -97,31 +97,27 @@ def merge_into(spark: SparkSession, deliveries: DataFrame, lake: str, table_name
     The days touched are those holding an archived version of a delivered
     review (found from a two-column scan of the lake) and those the delivered
     versions belong to. Only these partitions are read, merged, checkpointed
-    (the merge reads the folders it replaces) and overwritten; a day left
-    without rows is overwritten with an empty file. Returns the rewritten days.
+    (the merge reads the folders it replaces) and overwritten, also a day left
+    without rows. Returns the rewritten days.
     """
     delivered = parse.delivered_reviews(deliveries).where(F.col("review_date").isNotNull())
     delivered = delivered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake_df = read_lake(spark, lake, table_name)
+        lake_df = read_lake(spark, lake, table_name, versions=True)
         ids = delivered.select("review_id").distinct()
         # Deliveries are small next to the lake: their ids are broadcast when
         # their count allows, so the lake side is only a two-column scan.
         if ids.count() <= MAX_BROADCAST_IDS:
             ids = F.broadcast(ids)
         touched = lake_df.select("review_id", "review_date").join(ids, "review_id", "left_semi")
-        days = [r.review_date for r in touched.select("review_date").union(delivered.select("review_date")).distinct().collect()]
-        if not days:
-            return []
-        old = lake_df.where(F.col("review_date").isin(days))
-        merged = ops.newest_versions(old, delivered).checkpoint(eager=True)
-        write_lake(merged, lake, "reload", table_name)
-        kept = {r.review_date for r in merged.select("review_date").distinct().collect()}
-        location = f"{lake.rstrip('/')}/{table_name}"
-        empty = spark.createDataFrame([], merged.drop("review_date").schema)
-        for day in sorted(set(days) - kept):
-            empty.write.mode("overwrite").parquet(f"{location}/review_date={day.isoformat()}")
-        return days
+        checkpoint_root(spark)
+        days = touched.select("review_date").union(delivered.select("review_date")).distinct().checkpoint()
+        # One row for each calendar day at most; only these partitions are read.
+        old = lake_df.join(F.broadcast(days), "review_date", "left_semi")
+        merged = ops.newest_versions(old, delivered).checkpoint()
+        if not days.isEmpty():
+            write_lake(merged, lake, "reload", table_name, days)
+        return [r.review_date for r in days.collect()]
     finally:
         delivered.unpersist()
 

@@ -18,7 +18,7 @@ from revista.operators.loading import ARCHIVE_END, ARCHIVE_START, FIRST_LOAD_END
 from revista.plans.cli import job_arguments
 from revista.plans.common import SQL_RATING_VALUE, reviews, sql_lake, table
 from revista.session import get_session, scratch_path
-from revista.sources.lake import read_lake, write_lake
+from revista.sources.lake import lake_exists, read_lake, write_lake
 from revista.sources.tables import read_reviews, review_format
 
 LAKE_TABLE = "reviews"
@@ -35,9 +35,19 @@ def ingest(
     fmt: str = "parquet",
     mode: str = "append",
 ) -> None:
-    """Load the window start..end of the review source into the lake."""
+    """Load the window start..end of the review source into the lake.
+
+    Mode ``reload`` replaces all lake days of the window, also those that the source no
+    longer has. A window without any source row changes nothing.
+    """
     rows = lake_rows(read_reviews(spark, source, fmt), start, end)
-    write_lake(rows, lake, mode=mode, table=table_name)
+    days = None
+    if mode == "reload":
+        if rows.isEmpty():
+            return
+        if lake_exists(spark, lake, table_name):
+            days = lake_window(spark, lake, table_name, start, end)
+    write_lake(rows, lake, mode, table_name, days)
 
 
 def lake_window(spark: SparkSession, lake: str, table_name: str, start, end) -> DataFrame:

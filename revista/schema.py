@@ -34,6 +34,11 @@ LAKE_FIELDS = SOURCE_FIELDS + [
 LAKE_COLUMNS = [name for name, _ in LAKE_FIELDS]
 LAKE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LAKE_FIELDS])
 
+# Where a delivered row came from. The lake keeps it, so that a later merge knows which version is newer.
+VERSION_FIELDS = [("arrived_at", T.TimestampType()), ("file_name", T.StringType()), ("line_no", T.LongType())]
+VERSION_COLUMNS = [name for name, _ in VERSION_FIELDS]
+STORED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LAKE_FIELDS + VERSION_FIELDS])
+
 # The analytical projection: source columns plus the parsed rating.
 ANALYTICAL_COLUMNS = SOURCE_COLUMNS + ["int_star_rating"]
 

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from revista.functions.dates import utc_date
 from revista.functions.ratings import int_star_rating, rating_value
 from revista.operators.loading import in_window
-from revista.schema import LAKE_COLUMNS, PARTITION_COLUMN
+from revista.schema import LAKE_COLUMNS, PARTITION_COLUMN, VERSION_COLUMNS
 from revista.sources import deliveries as parse
+from revista.sources.lake import STREAMED
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -58,21 +59,23 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def ingest_stream(lines: DataFrame, lake: str, checkpoint: str, start, end, available_now: bool = True) -> StreamingQuery:
-    """Append the window's parsed rows to the lake, partitioned by review_date.
+    """Append the window's parsed rows to the lake table in folder ``lake``, partitioned by review_date.
+
+    They go to the table's folder for streamed rows; ``read_lake`` returns them with the loaded ones.
 
     The Parquet file sink commits each micro-batch in its log, so a restarted
     job never writes a batch twice; ``updated_ts`` is the batch time.
     """
     rows = counted_lines(lines).where(in_window(start, end))
     rows = rows.withColumn("int_star_rating", int_star_rating("star_rating"))
-    rows = rows.withColumn("updated_ts", F.current_timestamp()).select(*LAKE_COLUMNS)
+    rows = rows.withColumn("updated_ts", F.current_timestamp()).select(*LAKE_COLUMNS, *VERSION_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .partitionBy(PARTITION_COLUMN)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer.option("path", lake), available_now)
+    return _run(writer.option("path", lake.rstrip("/") + STREAMED), available_now)
 
 
 def quarantine_stream(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
