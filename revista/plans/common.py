@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revista.operators import cleaning
 from revista.operators.loading import ARCHIVE_END, ARCHIVE_START, window_rows
@@ -30,6 +31,12 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
+def table_version(spark: SparkSession, tables: str, *names: str) -> tuple:
+    """A value that changes with any file of these tables; reads no column of them."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    return tuple(table(spark, tables, name).select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0] for name in names)
+
+
 # DuckDB fragments of the expected-result SQL of the queries. They restate the
 # parsing rules independently of the Spark expressions.
 SQL_INT_RATING = (

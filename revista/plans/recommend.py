@@ -21,14 +21,16 @@ from revista.operators import recommender as ops
 from revista.operators.cleaning import DEFAULT_CATEGORY, recommender_interactions as select_interactions
 from revista.operators.loading import in_window
 from revista.plans.cli import job_arguments
-from revista.plans.common import SQL_INT_RATING, lake_window, table
+from revista.plans.common import SQL_INT_RATING, lake_window, table, table_version
 from revista.session import get_session, scratch_path
 from revista.sources.lake import read_lake
 
 REC_START = "2015-01-01"
 REC_END = "2015-01-31"
 
-_trained: dict[tuple, str] = {}
+# Folders prepared in this process, by table version, window and category, and those with a model.
+_prepared: dict[tuple, str] = {}
+_trained: set[str] = set()
 
 
 def prepare(interactions: DataFrame, output: str) -> None:
@@ -51,14 +53,23 @@ def fit(spark: SparkSession, output: str) -> ALSModel:
     return model
 
 
-def train_window(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> str:
-    key = (tables, str(start), str(end), category)
-    if key not in _trained:
+def prepared_window(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> str:
+    """Folder with the ids and split ratings of a window, without a model."""
+    key = (tables, table_version(spark, tables, "reviews"), str(start), str(end), category)
+    if key not in _prepared:
         output = scratch_path(spark, "recommender")
         prepare(select_interactions(lake_window(spark, tables, start, end), category), output)
+        _prepared[key] = output
+    return _prepared[key]
+
+
+def train_window(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> str:
+    """The same folder with a trained model."""
+    output = prepared_window(spark, tables, start, end, category)
+    if output not in _trained:
         fit(spark, output)
-        _trained[key] = output
-    return _trained[key]
+        _trained.add(output)
+    return output
 
 
 def recommender_interactions(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:
@@ -74,7 +85,7 @@ def dense_product_ids(spark: SparkSession, tables: str, start=REC_START, end=REC
 
 
 def _rows(spark, tables, start, end, category) -> DataFrame:
-    return spark.read.parquet(f"{train_window(spark, tables, start, end, category)}/interactions")
+    return spark.read.parquet(f"{prepared_window(spark, tables, start, end, category)}/interactions")
 
 
 def product_title_lookup(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:

@@ -3,10 +3,14 @@ their properties."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from revista.plans import recommend
+from revista.schema import REVIEW_SCHEMA
+from revista.session import scratch_path
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -70,3 +74,27 @@ def test_requests_get_their_customers_list(spark, sf001):
     assert answers.groupBy("request_id").count().where("count > 10").count() == 0
     per_customer = answers.groupBy("customer_id", "rank").agg(F.countDistinct("product_id").alias("n"))
     assert per_customer.where("n > 1").count() == 0
+
+
+def test_inputs_train_no_model_and_an_empty_category_has_no_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(recommend, "fit", None)
+    window = ("2015-01-01", "2015-01-31", "no such category")
+    for query in (recommend.interaction_split, recommend.product_title_lookup, recommend.cold_start_survivors):
+        assert query(spark, sf0001, *window).count() == 0
+    base = recommend.mean_rating_baseline_rmse(spark, sf0001, *window).first()
+    assert (base.train_rows, base.scored_rows, base.rmse) == (0, 0, None)
+
+
+def test_first_users_get_the_lists_of_all_users(spark, sf001):
+    everyone = {r.int_customer_id: r.recommendations for r in recommend.recommend_all_users(spark, sf001).collect()}
+    first = {r.int_customer_id: r.recommendations for r in recommend.recommend_first_users(spark, sf001).collect()}
+    assert first == {user: everyone[user] for user in (1, 2, 3) if user in everyone}
+
+
+def test_changed_tables_are_prepared_again(spark):
+    # Ratings made up for the test.
+    tables = scratch_path(spark, "tables")
+    for customer in (7, 8):
+        row = ("US", customer, "R", "P", 1, "T", "PC", "5", 0, 0, "N", "Y", "H", "B", dt.date(2015, 1, 2))
+        spark.createDataFrame([row], REVIEW_SCHEMA).write.mode("overwrite").parquet(f"{tables}/reviews.parquet")
+        assert [r.customer_id for r in recommend.interaction_split(spark, tables).collect()] == [customer]
