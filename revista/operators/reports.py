@@ -16,12 +16,14 @@ def star_rating_rows(clean: DataFrame) -> DataFrame:
     return clean.select("product_id", "star_rating", "review_date")
 
 
+def product_means(clean: DataFrame) -> DataFrame:
+    """Mean decimal rating per (category, product)."""
+    return clean.groupBy("product_category", "product_id").agg(F.avg(rating_value("star_rating")).alias("avg_stars"))
+
+
 def avg_product_rating(clean: DataFrame) -> DataFrame:
     """Mean decimal rating per (category, product), highest first."""
-    avg = clean.groupBy("product_category", "product_id").agg(
-        F.avg(rating_value("star_rating")).alias("avg_stars")
-    )
-    return avg.orderBy(F.col("avg_stars").desc_nulls_last(), "product_category", "product_id")
+    return product_means(clean).orderBy(F.col("avg_stars").desc_nulls_last(), "product_category", "product_id")
 
 
 def describe_values(clean: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def rating_histogram(spark: SparkSession, tables: str, start=REPORT_START, end=R
 
 
 def category_rating_interval(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    return reports.category_rating_interval(avg_product_rating(spark, tables, start, end))
+    return reports.category_rating_interval(reports.product_means(clean(spark, tables, start, end)))
 
 
 def product_rating_interval(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
