@@ -140,11 +140,9 @@ def recommend_products(spark: SparkSession, tables: str, start=REC_START, end=RE
     return titled_recommendations(spark, output, ALSModel.load(f"{output}/als"))
 
 
-def answer_requests(spark: SparkSession, output: str, model: ALSModel, requests: DataFrame, category: str) -> DataFrame:
+def answer_requests(customers: DataFrame, products: DataFrame, model: ALSModel, requests: DataFrame, category: str) -> DataFrame:
     """Ten products per served request: the request's category must equal the
     model's exactly and its customer must have trained the model."""
-    customers = spark.read.parquet(f"{output}/customers")
-    products = spark.read.parquet(f"{output}/products")
     served = requests.where(F.col("product_category") == F.lit(category)).select("request_id", "customer_id")
     users = served.join(customers, "customer_id")
     recs = ops.ranked(model.recommendForUserSubset(users.select(ops.USER).distinct(), ops.TOP_K))
@@ -154,7 +152,8 @@ def answer_requests(spark: SparkSession, output: str, model: ALSModel, requests:
 
 def recommend_for_requests(spark: SparkSession, tables: str, start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:
     output = train_window(spark, tables, start, end, category)
-    return answer_requests(spark, output, ALSModel.load(f"{output}/als"), table(spark, tables, "rec_requests"), category)
+    customers, products = (spark.read.parquet(f"{output}/{name}") for name in ("customers", "products"))
+    return answer_requests(customers, products, ALSModel.load(f"{output}/als"), table(spark, tables, "rec_requests"), category)
 
 
 def recommend(spark: SparkSession, lake: str, output: str, table_name: str = "reviews", start=REC_START, end=REC_END, category: str = DEFAULT_CATEGORY) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming scoring of submitted texts and answering of recommendation
 requests with models trained beforehand.
 
-The models are loaded once when the job starts. Repeated submissions are
+Models and lookup tables are loaded once when the job starts. Repeated submissions are
 dropped by a streaming de-duplication whose state is checkpointed, and each
 micro-batch writes its answers to a folder named after the batch id, replacing
 it when a batch is re-run after a failure, so every key is written once.
@@ -41,14 +41,25 @@ def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, file
     return reader.parquet(landing)
 
 
-def _per_batch(stream: DataFrame, checkpoint: str, output: str, answer, available_now: bool) -> StreamingQuery:
+def _per_batch(stream: DataFrame, lookups: list[DataFrame], checkpoint: str, output: str, answer, available_now: bool) -> StreamingQuery:
+    """Write ``answer`` of every batch; the ``lookups`` stay cached while the job runs."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        answer(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        batch = batch.persist()  # answers read it more than once
+        try:
+            answer(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    for lookup in lookups:
+        lookup.persist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
+        for lookup in lookups:
+            lookup.unpersist()
     return query
 
 
@@ -60,19 +71,20 @@ def score_stream(texts: DataFrame, models: str, checkpoint: str, output: str, av
     def answer(batch: DataFrame) -> DataFrame:
         return sentiment.score(featurizer, model, batch.select("text_id", "review_body"), "text_id")
 
-    return _per_batch(unique, checkpoint, output, answer, available_now)
+    return _per_batch(unique, [featurizer.lemmas, featurizer.vectors], checkpoint, output, answer, available_now)
 
 
 def request_stream(requests: DataFrame, recommender: str, category: str, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
     """Answer every new request once from the trained recommender folder."""
     spark = requests.sparkSession
     model = ALSModel.load(f"{recommender}/als")
+    customers, products = (spark.read.parquet(f"{recommender}/{name}") for name in ("customers", "products"))
     unique = requests.dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame) -> DataFrame:
-        return recommend.answer_requests(spark, recommender, model, batch, category)
+        return recommend.answer_requests(customers, products, model, batch, category)
 
-    return _per_batch(unique, checkpoint, output, answer, available_now)
+    return _per_batch(unique, [customers, products], checkpoint, output, answer, available_now)
 
 
 def read_answers(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
