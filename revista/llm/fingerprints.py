@@ -1,7 +1,8 @@
 """Fingerprints of texts that tell how much two versions share.
 
-A text is cut into paragraphs, and long paragraphs after words picked by their hash, so
-an edit changes the pieces around it only. The digests of all pieces go into the cells
+A text is cut at line breaks and after the word with the smallest hash of every ``WINDOW``
+words in a row. No piece is longer than that, and an edit changes the pieces around it
+only. The digests of all pieces go into the cells
 of an invertible Bloom lookup table. Subtracting two tables leaves the pieces that differ;
 peeling cells that hold a single one recovers them. When that fails, because too many
 differ, the tables are built again four times as large.
@@ -20,11 +21,24 @@ from revista.llm.columns import share_module_path
 from revista.llm.words import Words, mix, slices
 from revista.session import table_path
 
-PIECE = 24  # words of a long paragraph between cuts, on average
+WINDOW = 8  # words in a row that hold a cut at least; pieces have about half as many
 CELLS = 30  # cells of a fingerprint, a third for each of the three places of a digest
 GROUP = 2000  # documents brought together with their neighbours
 
 
+def smallest_in_windows(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For each word, where the smallest hash of the ``WINDOW`` words up to it stands, the last of equal ones.
+
+    ``place`` is a word's number in its text; windows at the start of a text are shorter.
+    """
+    best, smallest = np.arange(len(hashes)), hashes.copy()
+    for back in range(1, min(WINDOW, len(hashes))):
+        less = (hashes[:-back] < smallest[back:]) & (place[back:] >= back)
+        at = np.flatnonzero(less) + back
+        best[at], smallest[at] = at - back, hashes[at - back]
+    return best
+
+
 def piece_digests(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct digests of each text's pieces."""
     found = []
@@ -32,8 +46,10 @@ def piece_digests(texts: pa.Array) -> list[np.ndarray]:
         words = Words(part)
         hashes, starts = words.hashes(), words.starts
         line = np.cumsum(words.data == 10)[starts]
+        after = np.zeros(len(hashes) + 1, bool)
+        after[smallest_in_windows(hashes, np.arange(len(hashes)) - np.repeat(words.first[:-1], words.counts)) + 1] = True
         cut = np.ones(len(hashes), bool)
-        cut[1:] = (line[1:] != line[:-1]) | (hashes[:-1] % np.uint64(PIECE) == 0)
+        cut[1:] = (line[1:] != line[:-1]) | after[1:-1]
         cut[words.first[:-1][words.counts > 0]] = True
         begins = np.flatnonzero(cut)
         place = np.arange(len(hashes)) - np.repeat(begins, np.diff([*begins, len(hashes)]))

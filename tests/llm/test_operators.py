@@ -114,6 +114,16 @@ def test_fingerprints_follow_edits(documents, texts):
     assert len({got[i].fingerprint for i in texts if texts[i] == made_up_texts()[0]}) == 1
 
 
+def test_a_kept_half_is_found_in_texts_of_any_words():
+    draw = random.Random(6)
+    texts = [" ".join(f"{draw.random()}" for _ in range(n)) for n in (20, 40, 80) for _ in range(100)] + ["same " * 40]
+    changed = [fingerprints.edited(text, "other words " * 200) for text in texts]
+    one, other = (fingerprints.piece_digests(pa.array(v, pa.large_string())) for v in (texts, changed))
+    assert fingerprints.likeness(one, other).min() > 0
+    alone = [fingerprints.piece_digests(pa.array([text], pa.large_string()))[0].tolist() for text in texts]
+    assert alone == [digests.tolist() for digests in one]
+
+
 def test_likeness_retries_until_all_differences_are_recovered():
     draw = np.random.default_rng(1)
     sets = [np.unique(draw.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (0, 5, 3000)]
