@@ -1,7 +1,7 @@
 """Render web pages as text that keeps the layout a reader sees.
 
-Start tags close the elements they imply the end of, so unclosed paragraphs, list items
-and table cells come out as browsers show them. All visible text is kept: scripts,
+Start tags close the elements they imply the end of, so unclosed page heads, paragraphs,
+list items and table cells come out as browsers show them. All visible text is kept: scripts,
 styles, page heads and elements hidden by attribute or inline style are not visible.
 Blocks are set apart by line breaks, list items get bullets or numbers, and the columns
 of a table are aligned.
@@ -19,6 +19,7 @@ from revista.llm.columns import map_column
 from revista.session import table_path
 
 HIDDEN_TAGS = set("head title script style template noscript iframe object svg math textarea select datalist audio video canvas".split())
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 LINES = set("div section article header footer nav main aside address form fieldset li dt dd tr caption figcaption details summary body html hr".split())
@@ -83,6 +84,11 @@ class PageText(HTMLParser):
         self.text = laid_out(self.page)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "head":
+            if tag in ("html", "head"):
+                return
+            if tag not in HEAD_TAGS:
+                self.end()
         ends, within = ENDS.get(tag, ((), ()))
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in within:
@@ -113,6 +119,8 @@ class PageText(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.end()
         _, parts, hidden, _ = self.open[-1]
         if not hidden:
             parts.append(data)

@@ -209,6 +209,12 @@ def test_pages_keep_their_layout():
     assert html.PageText("<div>" * 5000 + "deep").text == "deep"
 
 
+def test_a_head_ends_where_the_page_begins():
+    assert html.PageText("<html><head><meta name=a><title>T</title><p>Text<p>more").text == "Text\n\nmore"
+    assert html.PageText("<head>\n<title>T</title>\n<style>x</style>Text <b>more</b>").text == "Text more"
+    assert html.PageText("<head><html><noscript><img alt=no></noscript><script>no</script></head><body>Text").text == "Text"
+
+
 def test_quality_is_learnt(spark, sf001):
     scored = quality.document_quality(spark, sf001)
     labels = spark.read.parquet(table_path(sf001, "labels"))
