@@ -4,7 +4,7 @@ Start tags close the elements they imply the end of, so unclosed page heads, par
 list items and table cells come out as browsers show them. All visible text is kept: scripts,
 styles, page heads and elements hidden by attribute or inline style are not visible.
 Blocks are set apart by line breaks, list items get bullets or numbers, and the columns
-of a table are aligned.
+of a table are aligned. Menus show the chosen option, and formulas are written in one line.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from revista.llm.columns import map_column
 from revista.session import table_path
 
-HIDDEN_TAGS = set("head title script style template noscript iframe object svg math textarea select datalist audio video canvas".split())
+HIDDEN_TAGS = set("head title script style template noscript iframe object datalist audio video canvas".split())
+#: Parts of drawings and formulas that are not shown.
+HIDDEN_PARTS = {"svg": set("desc defs metadata symbol clippath mask pattern marker".split()), "math": set("annotation annotation-xml mphantom".split())}
+#: What stands in front of a part of a drawing or formula; 0 is a line break.
+PART_MARKS = {"svg": {"text": 0}, "math": {"mtr": 0, "mtd": " ", "msqrt": "√", "mroot": "√"}}
+#: Signs in front of the second and third part of a formula's element, which differ in place only.
+PLACE_SIGNS = {"mfrac": "/", "msub": "_", "msup": "^", "munder": "_", "mover": "^", "msubsup": "_^", "munderover": "_^"}
 HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 LINES = set("div section article header footer nav main aside address form fieldset li dt dd tr caption figcaption details summary body html hr".split())
-OWN_TEXT = set("li td th table caption pre".split())  # laid out apart, then placed in the page
+OWN_TEXT = set("li td th table caption pre textarea option".split())  # laid out apart, then placed in the page
 #: Open elements that a start tag ends, and the elements that this does not reach beyond.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -35,6 +41,8 @@ ENDS = {
     "tbody": ({"tr", "caption", "thead", "tbody"}, {"table"}),
     "tfoot": ({"tr", "thead", "tbody"}, {"table"}),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 ENDS |= {tag: ({"p"}, {"td", "th", "li", "table", "button"}) for tag in (SPACED | LINES) - ENDS.keys()}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -75,7 +83,8 @@ class PageText(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.page: list = []
-        #: (tag, where its text goes, whether it is hidden, list counter or table rows)
+        #: (tag, where its text goes, whether it is hidden, what it counts or collects: list
+        #: items, table rows, options of a menu, parts of a formula)
         self.open: list[tuple[str, list, bool, list]] = [("", self.page, False, [])]
         self.feed(html)
         self.close()
@@ -84,6 +93,9 @@ class PageText(HTMLParser):
         self.text = laid_out(self.page)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "textarea":
+            self.handle_data(self.get_starttag_text())
+            return
         if self.open[-1][0] == "head":
             if tag in ("html", "head"):
                 return
@@ -96,7 +108,11 @@ class PageText(HTMLParser):
             if self.open[k][0] in ends:
                 while len(self.open) > k:
                     self.end()
-        _, parts, hidden, _ = self.open[-1]
+        outer, parts, hidden, counted = self.open[-1]
+        if outer in PLACE_SIGNS:
+            if not hidden:
+                parts.append(PLACE_SIGNS[outer][len(counted) - 1 : len(counted)] if counted else "")
+            counted.append(tag)
         if tag == "br":
             parts.append(0)
         elif tag == "img" and not hidden:
@@ -105,11 +121,28 @@ class PageText(HTMLParser):
             parts.append(int(tag in SPACED))
         if tag in VOID_TAGS:
             return
-        values = dict(attrs)
-        hidden = hidden or tag in HIDDEN_TAGS or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
-        self.open.append((tag, [] if tag in OWN_TEXT else parts, hidden, []))
+        values, collected = dict(attrs), []
+        unseen = tag in HIDDEN_TAGS or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
+        if tag == "select":
+            collected.append("multiple" in values or (values.get("size") or "1").strip() not in ("0", "1"))
+        elif tag == "option":
+            menu = self.around("select")
+            unseen = unseen and not (menu and not menu[3][0])  # a menu shows its choice even if the list leaves it out
+            collected += ["" if hidden or unseen else values.get("label"), "selected" in values, "disabled" in values]
+        elif drawn := self.around("svg", "math"):
+            unseen = unseen or tag in HIDDEN_PARTS[drawn[0]]
+            if tag in PART_MARKS[drawn[0]] and not (hidden or unseen):
+                parts.append(PART_MARKS[drawn[0]][tag])
+        self.open.append((tag, [] if tag in OWN_TEXT else parts, hidden or unseen, collected))
+
+    def around(self, *tags: str) -> tuple[str, list, bool, list] | None:
+        """The innermost open element with one of these tags."""
+        return next((element for element in reversed(self.open) if element[0] in tags), None)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.open[-1][0] == "textarea" != tag:
+            self.handle_data(f"</{tag}>")
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
                 while len(self.open) > k:
@@ -151,6 +184,21 @@ class PageText(HTMLParser):
             outer += [(mark + text.replace("\n", "\n  ") if text else "",), 0]
         elif tag == "pre":
             outer += [("".join("\n" if isinstance(p, int) else p if isinstance(p, str) else p[0] for p in parts).strip("\n"),), 1]
+        elif tag == "textarea":
+            outer += [("".join(parts).strip("\n"),), 0]
+        elif tag == "option":
+            label, chosen, disabled = rows
+            text, menu = label or laid_out(parts), self.around("select")
+            if menu:
+                menu[3].append((text, chosen, disabled))
+            else:
+                outer.append(text)
+        elif tag == "select":
+            whole, *options = rows
+            chosen = [text for text, selected, _ in options if selected][-1:] or [text for text, _, disabled in options if not disabled][:1]
+            outer += [part for text, *_ in options for part in (0, text)] + [0] if whole else [" ", *chosen, " "]
+        elif tag in ("text", "mtr") and self.around("svg", "math"):
+            outer.append(0)
         elif tag == "caption":
             outer += [laid_out(parts), 0]
         elif tag in SPACED or tag in LINES:

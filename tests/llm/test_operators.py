@@ -215,6 +215,18 @@ def test_a_head_ends_where_the_page_begins():
     assert html.PageText("<head><html><noscript><img alt=no></noscript><script>no</script></head><body>Text").text == "Text"
 
 
+def test_formulas_drawings_and_forms_show_their_text():
+    shown = lambda page: html.PageText(page).text
+    formula = "<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>"
+    assert shown(f"<p>If {formula} holds") == "If x^2=1/2 holds"
+    assert shown("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>end") == "North\nSouth\nend"
+    assert shown("a<textarea>one\n <b>two</b> &amp;</textarea>b") == "a\none\n <b>two</b> &\nb"
+    assert shown("Size <select><option>S<option selected>M<option>L</select> only") == "Size M only"
+    assert shown("<select><option disabled>no<option>S<option>M</select>") == "S"
+    assert shown("<select multiple><option>S<option hidden>no<option>M</select>") == "S\nM"
+    assert shown("<div hidden><select><option label=no>no</select><math><mi>no</mi></math></div>") == ""
+
+
 def test_quality_is_learnt(spark, sf001):
     scored = quality.document_quality(spark, sf001)
     labels = spark.read.parquet(table_path(sf001, "labels"))
