@@ -74,7 +74,7 @@ def aligned(rows: list[list[str]]) -> str:
     for row in cells:
         for k, cell in enumerate(row):
             widths[k] = max(widths.get(k, 0), len(cell))
-    return "\n".join("  ".join(c.ljust(min(widths[k], 40)) for k, c in enumerate(row)).rstrip() for row in cells if any(row))
+    return "\n".join("  ".join(c.ljust(widths[k]) for k, c in enumerate(row)).rstrip() for row in cells if any(row))
 
 
 class PageText(HTMLParser):

@@ -227,6 +227,12 @@ def test_formulas_drawings_and_forms_show_their_text():
     assert shown("<div hidden><select><option label=no>no</select><math><mi>no</mi></math></div>") == ""
 
 
+def test_columns_after_a_long_cell_are_aligned():
+    long = "long " * 20
+    lines = html.PageText(f"<table><tr><td>{long}<td>1<tr><td>b<td>2</table>").text.split("\n")
+    assert lines[0].index("1") == lines[1].index("2") == len(long.strip()) + 2
+
+
 def test_quality_is_learnt(spark, sf001):
     scored = quality.document_quality(spark, sf001)
     labels = spark.read.parquet(table_path(sf001, "labels"))
