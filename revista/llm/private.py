@@ -5,8 +5,9 @@ numbers) are always kept. High-recall generators propose more, overlapping spans
 long numbers, spelled-out addresses, random-looking keys. Gradient-boosted trees score
 those by their format and context. The trees learn from a bounded sample of the texts,
 where the strict patterns and key words next to a span say which are personal. Each
-generator's threshold is the lowest that is precise enough on texts held out from
-learning. The trees become one SQL expression, so scoring needs no shuffle.
+generator's threshold is the lowest that is precise enough over the spans of all texts, so
+kinds too rare for the sample are judged too. The trees become one SQL expression, so
+scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ GENERATORS = ("spelled", "number", "key")
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 SAMPLE_TEXTS = 20_000  # texts, at most about twice as many, that the trees learn from
 PRECISION = 0.95
+FEW_SPANS = 20  # with fewer, a generator without a precise threshold gets FALLBACK
+FALLBACK = 0.5
 
 
 def digits(value: Column) -> Column:
@@ -127,8 +130,6 @@ class SpanModel:
         return 1 / (1 + F.exp(-2 * margin))
 
     def selects(self, text: Column, span: Column) -> Column:
-        if not self.trees:
-            return F.lit(False)
         limit = F.lit(2.0)
         for kind, threshold in self.thresholds.items():
             limit = F.when(span["kind"] == kind, threshold).otherwise(limit)
@@ -139,27 +140,42 @@ def overlaps(span: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
 
 
+def labelled_spans(texts: DataFrame) -> DataFrame:
+    """``kind``, ``label`` (1 if known to be personal) and features of every proposed span."""
+    text, span = F.col("text"), F.col("span")
+    spans = texts.select("text").withColumn("strict", strict_spans(text)).withColumn("span", F.explode(proposed_spans(text)))
+    known = (span["kind"] == "spelled") | overlaps(span, F.col("strict")) | ((span["kind"] == "key") & before(text, span).rlike(KEY_WORDS))
+    return spans.select(span["kind"].alias("kind"), known.cast("double").alias("label"), *[value.alias(f"f{k}") for k, value in enumerate(features(text, span))])
+
+
+def precise_thresholds(model: SpanModel, spans: DataFrame) -> dict[str, float]:
+    """For each generator, the lowest tenth from which its spans are precise enough."""
+    values = [F.col(c) for c in spans.columns if c not in ("kind", "label")]
+    tenths = spans.groupBy("kind", F.floor(model.score(values) * 10).alias("tenth")).agg(F.count("*").alias("n"), F.sum("label").alias("personal")).collect()
+    thresholds = {}
+    for kind in GENERATORS:
+        own = [r for r in tenths if r.kind == kind]
+        if sum(r.n for r in own) < FEW_SPANS:
+            thresholds[kind] = FALLBACK
+        for tenth in range(10):
+            above = [r for r in own if r.tenth >= tenth]
+            if above and sum(r.personal for r in above) >= PRECISION * sum(r.n for r in above):
+                thresholds[kind] = tenth / 10
+                break
+    return thresholds
+
+
 def learn_spans(documents: DataFrame) -> SpanModel:
-    """Fit the trees and thresholds on about ``SAMPLE_TEXTS`` texts spread evenly by hash."""
+    """Fit the trees on about ``SAMPLE_TEXTS`` texts spread evenly by hash, and the thresholds on all."""
     checkpoint_root(documents.sparkSession)
     every = max(1, documents.count() // SAMPLE_TEXTS)
-    place = F.xxhash64("doc_id", F.lit("spans"))
-    texts = documents.where(F.pmod(place, F.lit(every)) == 0).select("text", (F.pmod(place, F.lit(every * 4)) < every).alias("test"))
-    text, span = F.col("text"), F.col("span")
-    spans = texts.withColumn("strict", strict_spans(text)).withColumn("span", F.explode(proposed_spans(text)))
-    known = (span["kind"] == "spelled") | overlaps(span, F.col("strict")) | ((span["kind"] == "key") & before(text, span).rlike(KEY_WORDS))
-    named = [value.alias(f"f{k}") for k, value in enumerate(features(text, span))]
-    rows = spans.select(span["kind"].alias("kind"), "test", known.cast("double").alias("label"), *named).checkpoint()
-    columns = [c for c in rows.columns if re.fullmatch(r"f\d+", c)]
-    learnt = rows.where("not test")
-    if learnt.select("label").distinct().count() < 2:
-        return SpanModel()
-    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(learnt)
-    fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=3).fit(vectors)
-    model = SpanModel([tree.toDebugString for tree in fitted.trees], list(fitted.treeWeights))
-    scored = rows.where("test").select("kind", "label", F.explode(F.array(*[F.lit(k / 10) for k in range(3, 10)])).alias("at"), model.score([F.col(c) for c in columns]).alias("score"))
-    precise = scored.where("score >= at").groupBy("kind", "at").agg(F.avg("label").alias("precision")).where(F.col("precision") >= PRECISION)
-    model.thresholds = {r.kind: r.at for r in precise.groupBy("kind").agg(F.min("at").alias("at")).collect()}
+    rows = labelled_spans(documents.where(F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(every)) == 0)).checkpoint()
+    model = SpanModel()
+    if not rows.isEmpty():
+        columns = [c for c in rows.columns if c not in ("kind", "label")]
+        fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=3).fit(VectorAssembler(inputCols=columns, outputCol="features").transform(rows))
+        model = SpanModel([tree.toDebugString for tree in fitted.trees], list(fitted.treeWeights))
+    model.thresholds = precise_thresholds(model, rows if every == 1 else labelled_spans(documents))
     return model
 
 

@@ -181,6 +181,24 @@ def test_redaction_replaces_spans(spark):
     assert [r.t for r in clean.collect()] == ["é [EMAIL], [IP]!", None]
 
 
+def test_kinds_missing_from_the_sample_are_redacted(spark, monkeypatch):
+    # Made-up spelled-out addresses among made-up order numbers.
+    rows = [(k, f"order 2024 {k:06d} 77 of today") for k in range(400)]
+    monkeypatch.setattr(private, "SAMPLE_TEXTS", 40)
+    place = F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(10))
+    for rare in (30, 3):
+        ids = [r.doc_id for r in spark.range(1000, 2000).selectExpr("id as doc_id").where(place != 0).limit(rare).collect()]
+        df = spark.createDataFrame([*rows, *((i, "write to ann [at] example now") for i in ids)], "doc_id long, text string")
+        found = private.with_spans(df, private.learn_spans(df)).where(F.size("spans") > 0)
+        assert sorted(r.doc_id for r in found.collect()) == ids
+
+
+def test_spans_of_one_label_are_learnt(spark):
+    # Made-up spelled-out addresses.
+    df = spark.createDataFrame([(k, f"write to ann{k} [at] example now") for k in range(30)], "doc_id long, text string")
+    assert private.with_spans(df, private.learn_spans(df)).where(F.size("spans") == 1).count() == 30
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(6, 8))
