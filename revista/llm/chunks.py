@@ -22,14 +22,14 @@ LEAST_BUCKETS = 64
 PACKET = "bucket long, chunk long, keys binary, notes binary"
 
 
-def chunked(documents: DataFrame) -> tuple[DataFrame, int]:
-    """``chunk``, ``doc_id`` and ``text`` of all documents, dealt by chunk, and the number of buckets."""
+def chunked(documents: DataFrame) -> tuple[DataFrame, int, int]:
+    """``chunk``, ``doc_id`` and ``text`` of all documents, dealt by chunk, and the numbers of buckets and of tasks."""
     share_module_path(documents.sparkSession)
     rows = documents.count()
     chunks = rows // CHUNK_ROWS + 1
     chunk = F.pmod(F.xxhash64("doc_id", F.lit("chunk")), F.lit(chunks)).alias("chunk")
     tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), chunks // 8)
-    return documents.select(chunk, "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(tasks, "chunk"), rows // BUCKET_ROWS + LEAST_BUCKETS
+    return documents.select(chunk, "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(tasks, "chunk"), rows // BUCKET_ROWS + LEAST_BUCKETS, tasks
 
 
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -46,7 +46,7 @@ def packed(chunk: int, keys: np.ndarray, notes: np.ndarray, buckets: int, short:
     order = np.argsort(bucket, kind="stable")
     found, begins = np.unique(bucket[order], return_index=True)
     sent = keys[order].astype(np.uint32) if short else keys[order]
-    parts = list(zip(begins, [*begins[1:], len(order)], strict=True))
+    parts = list(zip(begins, np.append(begins, len(order))[1:], strict=True))
     notes = notes[order]
     return pa.table(
         {

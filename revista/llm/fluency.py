@@ -1,13 +1,15 @@
 """Score how predictable each text is, given all other texts (stupid backoff).
 
-A word's score is the share of its predecessor's occurrences that it follows. If it never
-follows it in another document, the score is ``BACKOFF`` times the word's own frequency.
-A document's own n-grams are taken out of the counts, else every text would predict itself.
-
-Counts of words and word pairs are partitioned by hash and cover all texts; every chunk of
-documents joins its distinct n-grams with them and sums up the scores of each document.
-N-grams are told apart by short hashes, so about one in ten thousand gets another's counts
-added.
+A word's score is the share of the occurrences of the ``ORDER - 1`` words before it that it
+follows. If it never follows them in another document, one word less is looked at, for
+``BACKOFF`` times the score, down to the word's own frequency. A document's own n-grams are
+taken out of the counts, else every text would predict itself.
+
+Counts of n-grams are partitioned by hash and cover all texts; every chunk of documents
+joins its distinct n-grams with them and sums up the scores of each document. Words and
+word pairs are counted first. A longer n-gram can only occur in another chunk if all its
+pairs do, so the others are not sent. N-grams are told apart by short hashes, so about one
+in ten thousand gets another's counts added.
 """
 
 from __future__ import annotations
@@ -17,28 +19,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from revista.llm.chunks import PACKET, answers, chunked, find, packed, packet_table, short_keys, unpacked
+from revista.llm.columns import map_column
 from revista.llm.words import Words, gram_hashes, gram_starts, mix
 from revista.session import table_path
 
 BACKOFF = 0.4
+ORDER = 5  # words of the longest n-grams
 
 
-def keys_of(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all words and word pairs, and where the pairs start."""
-    hashes = words.hashes()
-    pairs = gram_hashes(hashes, 2)
-    return short_keys(mix(hashes), buckets), short_keys(pairs, buckets), np.flatnonzero(gram_starts(words.first, 2, len(pairs)))
+def keys_of(words: Words, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all runs of ``n`` words, and which of them lie in one text."""
+    grams = gram_hashes(words.hashes(), n)
+    return short_keys(grams, buckets), gram_starts(words.first, n, len(grams))
 
 
 def chunk_words(table: pa.Table) -> Words:
     return Words(table["text"].combine_chunks().cast(pa.large_string()), lower=True)
 
 
+def counted(chunk: int, keys: list[np.ndarray], buckets: int) -> pa.Table:
+    """Packets of how often a chunk has each n-gram."""
+    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return packed(chunk, found, counts.astype(np.uint32), buckets, short=True)
+
+
 def count(table: pa.Table, buckets: int) -> pa.Table:
     """How often a chunk has each word and word pair."""
-    single, pairs, starts = keys_of(chunk_words(table), buckets)
-    keys, counts = np.unique(np.concatenate([single, pairs[starts]]), return_counts=True)
-    return packed(table["chunk"][0].as_py(), keys, counts.astype(np.uint32), buckets, short=True)
+    words = chunk_words(table)
+    return counted(table["chunk"][0].as_py(), [keys[inside] for keys, inside in (keys_of(words, n, buckets) for n in (1, 2))], buckets)
+
+
+def count_longer(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
+    """How often a chunk has each longer n-gram whose pairs all occur in other chunks."""
+    if not len(table):
+        return packet_table([])
+    words = chunk_words(table)
+    pairs, inside = keys_of(words, 2, buckets)
+    known = find(answers(replies, np.uint32, np.int64, short=True)[0], pairs)[1] & inside
+    every, found = known, [np.zeros(0, np.uint64)]
+    for n in range(3, ORDER + 1):
+        every = every[:-1] & known[n - 2 :]
+        found.append(keys_of(words, n, buckets)[0][every])
+    return counted(table["chunk"][0].as_py(), found, buckets)
 
 
 def total(table: pa.Table) -> pa.Table:
@@ -70,15 +92,23 @@ def score(table: pa.Table, replies: pa.Table, buckets: int, words_total: int) ->
         return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
     words = chunk_words(table)
     elsewhere = answers(replies, np.uint32, np.int64, short=True)
-    single, pairs, starts = keys_of(words, buckets)
     owner = np.repeat(np.arange(len(table)), words.counts)
-    alone = other_counts(single, owner, elsewhere)
-    follows = np.zeros(len(single), np.int64)
-    follows[starts + 1] = other_counts(pairs[starts], owner[starts], elsewhere)
-    before = np.concatenate([[1], alone[:-1]]) if len(alone) else alone
+    follows = other_counts(keys_of(words, 1, buckets)[0], owner, elsewhere)
     # A word that no other document has counts as half an occurrence.
-    frequency = np.maximum(alone, 0.5) / max(words_total, 1)
-    scores = np.log(np.where(follows > 0, follows / np.maximum(before, follows), BACKOFF * frequency))
+    scores = np.log(np.maximum(follows, 0.5) / max(words_total, 1))
+    used = np.ones(len(scores), np.int64)
+    for n in range(2, ORDER + 1):
+        keys, inside = keys_of(words, n, buckets)
+        before = follows[: len(keys)]
+        # An n-gram of another document has both its shorter ones there.
+        at = np.flatnonzero(inside & (before > 0) & (follows[1:][: len(keys)] > 0))
+        follows = np.zeros(len(keys), np.int64)
+        follows[at] = other_counts(keys[at], owner[at], elsewhere)
+        at = np.flatnonzero(follows)
+        scores[at + n - 1] = np.log(follows[at] / np.maximum(before[at], follows[at]))
+        used[at + n - 1] = n
+    place = np.arange(len(scores)) - np.repeat(words.first[:-1], words.counts)
+    scores += np.log(BACKOFF) * (np.minimum(place + 1, ORDER) - used)
     sums = np.concatenate([[0.0], np.cumsum(scores)])
     return pa.table({"doc_id": table["doc_id"], "n_words": words.counts, "log_score": np.diff(sums[words.first])})
 
@@ -89,10 +119,13 @@ def with_fluency(documents: DataFrame) -> DataFrame:
     ASCII letters count as lower case. Null and empty texts have no words and score 0;
     repeated rows are documents of their own.
     """
-    texts, buckets = chunked(documents)
+    texts, buckets, tasks = chunked(documents)
     counts = texts.groupBy("chunk").applyInArrow(lambda t: count(t, buckets), PACKET)
-    totals = counts.groupBy("bucket").applyInArrow(total, PACKET)
-    words_total = texts.groupBy("chunk").applyInArrow(lambda t: pa.table({"n": [len(chunk_words(t).starts)]}), "n long").agg({"n": "sum"}).first()[0] or 0
+    # Dealt like the texts, so that both uses below share one shuffle.
+    totals = counts.groupBy("bucket").applyInArrow(total, PACKET).repartition(tasks, "chunk")
+    longer = texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(lambda t, r: count_longer(t, r, buckets), PACKET)
+    totals = totals.union(longer.groupBy("bucket").applyInArrow(total, PACKET).repartition(tasks, "chunk"))
+    words_total = map_column(documents, "text", "n long", lambda part: {"n": Words(part).counts}, []).agg({"n": "sum"}).first()[0] or 0
     schema = "doc_id long, n_words long, log_score double"
     return texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(lambda t, r: score(t, r, buckets, words_total), schema)
 

@@ -127,7 +127,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Null and empty texts have no words. Rows of one id do not take words from each other;
     rows without an id come last.
     """
-    texts, buckets = chunked(documents)
+    texts, buckets, _ = chunked(documents)
     probes = texts.groupBy("chunk").applyInArrow(lambda t: probe(t, buckets), PACKET)
     found = probes.groupBy("bucket").applyInArrow(hits, PACKET)
     windows = texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(lambda t, r: extend(t, r, buckets), PACKET)

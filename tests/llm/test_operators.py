@@ -87,6 +87,23 @@ def test_fluency_prefers_words_that_follow_elsewhere(spark):
     assert (got[8].n_words, got[8].log_score) == (0, 0)
 
 
+def test_fluency_equals_plain_counts_of_up_to_five_words(documents, texts, monkeypatch):
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", 7)
+    split = {i: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text)) for i, text in texts.items()}
+    grams = {i: Counter(tuple(words[k : k + n]) for n in range(1, 6) for k in range(len(words) - n + 1)) for i, words in split.items()}
+    everywhere = sum(grams.values(), Counter())
+    total = sum(map(len, split.values()))
+    for row in fluency.with_fluency(documents).collect():
+        words, others, want = split[row.doc_id], lambda gram: everywhere[gram] - grams[row.doc_id][gram], 0.0
+        for k in range(len(words)):
+            longest = min(k + 1, 5)
+            n = next((n for n in range(longest, 1, -1) if others(tuple(words[k - n + 1 : k + 1]))), 1)
+            gram = tuple(words[k - n + 1 : k + 1])
+            share = others(gram) / others(gram[:-1]) if n > 1 else max(others(gram), 0.5) / total
+            want += np.log(share * 0.4 ** (longest - n))
+        assert row.log_score == pytest.approx(want)
+
+
 def test_mix_meets_targets_and_reruns_agree(documents):
     mixed = mixing.mix_sources(documents)
     rows = mixed.select("doc_id", "source", "size", "source_size", "target", "copies").collect()
