@@ -24,13 +24,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near copies, that with the smallest id.
+    """One row of each class of near copies, that with the smallest id; null ids come last.
 
-    Documents without words or without an id stay, and so do all rows of a kept id.
+    Rows are told apart by a key of their own, so ids may repeat or be null. Documents
+    without words stay.
     """
-    classes = similar.similar_classes(docs)
-    copies = classes.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    path = scratch_path(spark, "keyed_documents")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    classes = similar.similar_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    rows = classes.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = rows.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

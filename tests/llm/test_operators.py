@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import distinct_documents
 from revista.llm import chunks, fingerprints, fluency, html, mixing, private, quality, repeats, similar, tokens, vectors
 from revista.session import table_path
 
@@ -67,6 +68,13 @@ def test_similar_documents_equal_all_pairs(documents, texts, monkeypatch):
         assert got == {i: (len(sets[i]), classes[i]) for i in texts}
 
 
+def test_near_copies_go_by_row_not_by_id(spark):
+    one, other, third = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(2, one), (1, one), (2, other), (3, third), (3, third), (None, third), (None, "d"), (None, "d"), (4, None), (4, None)]
+    kept = distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (2, other), (3, third), (None, "d"), (4, None), (4, None)])
+
+
 def test_repeated_passages_equal_a_scan_in_order(documents, texts, monkeypatch):
     monkeypatch.setattr(chunks, "CHUNK_ROWS", 7)
     seen: set = set()
