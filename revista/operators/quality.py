@@ -18,11 +18,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def control_total_columns() -> list[Column]:
-    """Row count and the sums of the decimal rating and both vote columns."""
+    """Row count and the sums of the decimal rating and both vote columns.
+
+    Ratings are summed as decimals: the total does not depend on the order of the rows.
+    """
     return [
         F.count(F.lit(1)).alias("row_count"),
-        # Summed as decimals: the total does not depend on the order of the rows.
-        F.sum(rating_value("star_rating").try_cast("decimal(38,6)")).cast("double").alias("star_rating"),
+        F.sum(rating_value("star_rating").try_cast("decimal(38,6)")).alias("star_rating"),
         F.sum(F.col("helpful_votes").cast("bigint")).alias("helpful_votes"),
         F.sum(F.col("total_votes").cast("bigint")).alias("total_votes"),
     ]
@@ -30,14 +32,12 @@ def control_total_columns() -> list[Column]:
 
 def control_totals(rows: DataFrame) -> DataFrame:
     """One row of control totals over ``rows``."""
-    return rows.agg(*control_total_columns())
+    return rows.agg(*control_total_columns()).withColumn("star_rating", F.col("star_rating").cast("double"))
 
 
-def _metrics_long(totals: DataFrame, value_name: str) -> DataFrame:
-    cols = [F.col(m).cast("double") for m in CONTROL_METRICS]
-    return totals.select(*[c.alias(m) for c, m in zip(cols, CONTROL_METRICS)]).unpivot(
-        [], CONTROL_METRICS, "metric", value_name
-    )
+def _metrics_long(totals: DataFrame, value_name: str, keys: list[str] | None = None) -> DataFrame:
+    cols = [F.col(m).cast("double").alias(m) for m in CONTROL_METRICS]
+    return totals.select(*(keys or []), *cols).unpivot(keys or [], CONTROL_METRICS, "metric", value_name)
 
 
 def reconcile(source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
@@ -67,13 +67,23 @@ def window_control_totals(rows: DataFrame, windows: DataFrame) -> DataFrame:
     paired = w.join(F.broadcast(daily), cond, "left")
     totals = paired.groupBy("window_id", "label").agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.sum("star_rating").alias("star_rating"),
+        F.sum("star_rating").cast("double").alias("star_rating"),
         F.sum("helpful_votes").cast("bigint").alias("helpful_votes"),
         F.sum("total_votes").cast("bigint").alias("total_votes"),
     )
     return totals.orderBy("window_id")
 
 
+def reconcile_windows(source_rows: DataFrame, lake_rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per window and metric, the source and lake values and whether they match."""
+    keys = ["window_id", "label"]
+    source, lake = (
+        _metrics_long(window_control_totals(rows, windows), name, keys) for rows, name in ((source_rows, "source_value"), (lake_rows, "lake_value"))
+    )
+    joined = source.join(lake, [*keys, "metric"])
+    return joined.withColumn("matches", F.col("source_value").eqNullSafe(F.col("lake_value")))
+
+
 def null_counts(rows: DataFrame, columns: list[str] = ANALYTICAL_COLUMNS) -> DataFrame:
     """One row holding the null count of every column, named after it."""
     return rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revista.operators.dense_ids import dense_ids
-from revista.operators.sampling import label_interaction_split
+from revista.functions.hashing import key_hash
+from revista.operators.sampling import interaction_key, label_interaction_split
 
 USER = "int_customer_id"
 ITEM = "int_product_id"
@@ -17,6 +18,8 @@ MAX_ITER = 5
 REG_PARAM = 0.01
 SEED = 42
 TOP_K = 10
+CANDIDATES = (0.01, 0.1, 0.3, 1.0)  # regularisations to choose from
+FOLDS = 3
 
 
 def id_maps(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,3 +132,55 @@ def ranked(recommendations: DataFrame) -> DataFrame:
 def title_per_item(lookup: DataFrame) -> DataFrame:
     """The smallest title of every product, so each item has one title."""
     return lookup.groupBy(ITEM).agg(F.min("product_title").alias("product_title"))
+
+
+def with_fold(train: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Training rows with ``fold``; all ratings of a customer and product share one."""
+    return train.withColumn("fold", key_hash(interaction_key()) % folds)
+
+
+def cross_validate(train: DataFrame, candidates: tuple[float, ...] = CANDIDATES, folds: int = FOLDS) -> dict[float, tuple[int, float | None]]:
+    """For each regularisation, the predicted rows over all folds and their RMSE.
+
+    A fold's ratings are predicted by a model of the other folds. Only those whose customer
+    and product both occur there are judged, so every candidate is judged on the same rows.
+    """
+    rows, errors = with_fold(train, folds), dict.fromkeys(candidates, (0, 0.0))
+    for fold in range(folds):
+        split = rows.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
+        judged = tag_scorable(split).where("scorable").select(USER, ITEM, RATING).persist()
+        others = split.where(F.col("split") == "train").select(USER, ITEM, RATING).persist()
+        if not judged.isEmpty():
+            for reg in candidates:
+                error = F.col("prediction") - F.col(RATING)
+                n, squares = fit_als(others, reg=reg).transform(judged).agg(F.count(F.lit(1)), F.sum(error * error)).first()
+                errors[reg] = (errors[reg][0] + n, errors[reg][1] + squares)
+        judged.unpersist()
+        others.unpersist()
+    return {reg: (n, (squares / n) ** 0.5 if n else None) for reg, (n, squares) in errors.items()}
+
+
+def best_candidate(results: dict[float, tuple[int, float | None]]) -> float:
+    """The regularisation with the lowest RMSE; the smallest one if there are several or none."""
+    return min(results, key=lambda reg: (float("inf") if results[reg][1] is None else results[reg][1], reg))
+
+
+def most_reviewed(train: DataFrame, top: int = TOP_K) -> DataFrame:
+    """The products with the most customers; the smaller id first if equal."""
+    return train.groupBy(ITEM).agg(F.count_distinct(USER).alias("customers")).orderBy(F.desc("customers"), ITEM).limit(top).select(ITEM)
+
+
+def list_recall(judged: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
+    """How many of the ``judged`` pairs of customer and product each method lists.
+
+    A list either has one row for each customer and product, or the products that everyone gets.
+    """
+    found = None
+    for method, items in lists.items():
+        keys = [name for name in (USER, ITEM) if name in items.columns]
+        counts = judged.join(items.withColumn("hit", F.lit(1)), keys, "left").agg(
+            F.count_distinct(USER).alias("customers"), F.count(F.lit(1)).alias("judged_pairs"), F.count("hit").alias("hits")
+        )
+        row = counts.select(F.lit(method).alias("method"), "*")
+        found = row if found is None else found.unionByName(row)
+    return found.withColumn("recall", F.when(F.col("judged_pairs") > 0, F.col("hits") / F.col("judged_pairs")))

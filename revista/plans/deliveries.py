@@ -5,9 +5,11 @@ Command line::
     python -m revista.plans.deliveries ingest [deliveries] [lake] [table] [start] [end]
     python -m revista.plans.deliveries merge [deliveries] [lake] [table] [merged]
     python -m revista.plans.deliveries merge-into [deliveries] [lake] [table]
+    python -m revista.plans.deliveries history [archive] [deliveries] [lake] [table]
 
 ``merge`` writes a new version of the whole lake; ``merge-into`` rewrites only
-the days the deliveries change.
+the days the deliveries change. ``history`` writes every version of each review,
+with the period in which it was valid, beside the lake table.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revista.operators import deliveries as ops
+from revista.operators import differences
+from revista.operators import history as versions
 from revista.functions.ratings import int_star_rating
 from revista.operators.loading import in_window, stamp
 from revista.plans.cli import job_arguments
-from revista.plans.loads import LAKE_TABLE
+from revista.plans.loads import ARCHIVE_END, ARCHIVE_START, LAKE_TABLE
 from revista.schema import LAKE_COLUMNS
 from revista.session import checkpoint_root, get_session, scratch_path
 from revista.sources import deliveries as parse
@@ -34,6 +38,7 @@ DELIVERY_END = "2016-12-31"
 # Bounds that let every dated row through.
 ALL_DATES = ("1000-01-01", "9999-12-31")
 QUARANTINE_SUFFIX = "_quarantine"
+HISTORY_SUFFIX = "_history"
 
 
 def delivered_lake_rows(deliveries: DataFrame, start=DELIVERY_START, end=DELIVERY_END, at=None) -> DataFrame:
@@ -50,12 +55,19 @@ def ingest_files(spark: SparkSession, deliveries: DataFrame, lake: str, table_na
         rows = parsed.where(F.col("review_id").isNotNull() & in_window(start, end))
         rows = stamp(rows.withColumn("int_star_rating", int_star_rating("star_rating")))
         write_lake(rows, lake, "append", table_name)
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", F.col("text").alias("line"))
-        bad.write.mode("append").parquet(f"{lake.rstrip('/')}/{table_name}{QUARANTINE_SUFFIX}")
+        write_quarantine(parse.bad_lines(parsed), lake, table_name)
     finally:
         parsed.unpersist()
 
 
+def write_quarantine(bad: DataFrame, lake: str, table_name: str = LAKE_TABLE) -> str:
+    """Write bad lines beside the lake table; lines of a file written before are replaced."""
+    path = f"{lake.rstrip('/')}/{table_name}{QUARANTINE_SUFFIX}"
+    ordered = bad.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered.write.partitionBy("file_name").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return path
+
+
 def ingest_review_files(spark: SparkSession, tables: str, start=DELIVERY_START, end=DELIVERY_END) -> DataFrame:
     """Load delivered files into a new lake and return its contents."""
     lake = scratch_path(spark, "lake")
@@ -64,7 +76,10 @@ def ingest_review_files(spark: SparkSession, tables: str, start=DELIVERY_START,
 
 
 def quarantine_review_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return parse.quarantine(read_table(spark, tables, "review_files"))
+    """Write the delivered lines that do not parse beside a new lake, and return them."""
+    bad = parse.quarantine(read_table(spark, tables, "review_files"))
+    path = write_quarantine(bad, scratch_path(spark, "lake"))
+    return spark.read.schema(bad.schema).parquet(path).select(*bad.columns)
 
 
 def delivery_lateness(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,10 +153,33 @@ def upsert_review_lake(spark: SparkSession, tables: str) -> DataFrame:
     return read_lake(spark, lake, LAKE_TABLE)
 
 
+def write_history(spark: SparkSession, archive: DataFrame, deliveries: DataFrame, lake: str, table_name: str = LAKE_TABLE) -> DataFrame:
+    """Write all versions of every review beside the lake table, replacing an earlier history."""
+    path = f"{lake.rstrip('/')}/{table_name}{HISTORY_SUFFIX}"
+    versions.version_history(archive, parse.delivered_reviews(deliveries)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def review_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each review of the archive and the deliveries, with its period of validity."""
+    archive = read_reviews(spark, f"{tables.rstrip('/')}/reviews.parquet")
+    return write_history(spark, archive, read_table(spark, tables, "review_files"), scratch_path(spark, "lake"))
+
+
+def locate_load_differences(spark: SparkSession, tables: str, start=ARCHIVE_START, end=ARCHIVE_END, lake: DataFrame | None = None) -> DataFrame:
+    """The rows in which the archive and the lake differ within a window.
+
+    Without a ``lake``, that of the archive merged with all deliveries is compared.
+    """
+    source = read_reviews(spark, f"{tables.rstrip('/')}/reviews.parquet").where("review_id is not null")
+    lake = upsert_review_lake(spark, tables) if lake is None else lake
+    return differences.locate_differences(source.where(in_window(start, end)), lake.where(in_window(start, end)))
+
+
 def main(argv: list[str] | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
-    if not argv or argv[0] not in ("ingest", "merge", "merge-into"):
-        print("usage: deliveries {ingest|merge} ...", file=sys.stderr)
+    if not argv or argv[0] not in ("ingest", "merge", "merge-into", "history"):
+        print("usage: deliveries {ingest|merge|merge-into|history} ...", file=sys.stderr)
         raise SystemExit(1)
     spark = get_session(f"revista-deliveries-{argv[0]}")
     if argv[0] == "ingest":
@@ -160,6 +198,14 @@ def main(argv: list[str] | None = None) -> None:
             "deliveries merge-into [deliveries] [lake] [table]",
         )
         merge_into(spark, spark.read.parquet(a["deliveries"]), a["lake"], a["table"])
+    elif argv[0] == "history":
+        a = job_arguments(
+            argv[1:],
+            ["archive", "deliveries", "lake", "table"],
+            {"archive": "reviews.parquet", "deliveries": "review_files.parquet", "lake": "lake", "table": LAKE_TABLE},
+            "deliveries history [archive] [deliveries] [lake] [table]",
+        )
+        write_history(spark, read_reviews(spark, a["archive"]), spark.read.parquet(a["deliveries"]), a["lake"], a["table"])
     else:
         a = job_arguments(
             argv[1:],

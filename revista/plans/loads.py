@@ -5,6 +5,11 @@ Command line::
 
     python -m revista.plans.loads ingest [source] [lake] [table] [start] [end]
     python -m revista.plans.loads validate [source] [lake] [table] [start] [end]
+    python -m revista.plans.loads history [source] [lake] [table] [windows]
+
+``history`` loads all windows of a table of date windows one after the other and then
+reconciles each of them. A window replaces its days, so windows may overlap and a stopped
+run can be started again.
 """
 
 from __future__ import annotations
@@ -17,7 +22,9 @@ from revista.operators import quality
 from revista.operators.loading import ARCHIVE_END, ARCHIVE_START, FIRST_LOAD_END, in_window, lake_rows, require_key
 from revista.plans.cli import job_arguments
 from revista.plans.common import SQL_RATING_VALUE, reviews, sql_lake, table
+from revista.schema import LAKE_SCHEMA, SOURCE_COLUMNS
 from revista.session import get_session, scratch_path
+from revista.sources.deliveries import delivered_reviews, read_delivery_folder
 from revista.sources.lake import lake_exists, read_lake, write_lake
 from revista.sources.tables import read_reviews, review_format
 
@@ -77,6 +84,24 @@ def validate(
     return result
 
 
+def load_history(spark: SparkSession, source: str, lake: str, windows: DataFrame, table_name: str = LAKE_TABLE, fmt: str = "tsv") -> DataFrame:
+    """Load every window of ``windows`` into the lake, then reconcile each with the source.
+
+    A folder of tab-separated files is parsed as deliveries are, once for all windows. The
+    totals to compare with are taken from the files themselves.
+    """
+    if fmt == "tsv":
+        rows, path = delivered_reviews(read_delivery_folder(spark, source)), scratch_path(spark, "parsed")
+        rows.select(*SOURCE_COLUMNS).write.parquet(path)
+    else:
+        rows, path = read_reviews(spark, source, fmt), source
+    # A few configured windows, not data.
+    for window in windows.orderBy("start_date", "window_id").collect():
+        ingest(spark, path, lake, table_name, window.start_date, window.end_date, mode="reload")
+    loaded = read_lake(spark, lake, table_name) if lake_exists(spark, lake, table_name) else spark.createDataFrame([], LAKE_SCHEMA)
+    return quality.reconcile_windows(require_key(rows), loaded, windows)
+
+
 def ingest_review_archive(spark: SparkSession, tables: str, start=ARCHIVE_START, end=FIRST_LOAD_END) -> DataFrame:
     """Load one window into a new lake and return the lake contents."""
     lake = scratch_path(spark, "lake")
@@ -160,10 +185,17 @@ DAILY_PARTITION_COUNTS_SQL = (
 
 def main(argv: list[str] | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
-    if not argv or argv[0] not in ("ingest", "validate"):
-        print("usage: loads {ingest|validate} [source] [lake] [table] [start] [end]", file=sys.stderr)
+    if not argv or argv[0] not in ("ingest", "validate", "history"):
+        print("usage: loads {ingest|validate} [source] [lake] [table] [start] [end]\n       loads history [source] [lake] [table] [windows]", file=sys.stderr)
         raise SystemExit(1)
     command, rest = argv[0], argv[1:]
+    if command == "history":
+        defaults = {"source": "reviews.parquet", "lake": "lake", "table": LAKE_TABLE, "windows": "date_windows.parquet"}
+        args = job_arguments(rest, list(defaults), defaults, "loads history [source] [lake] [table] [windows]")
+        spark = get_session("revista-history")
+        fmt = review_format(spark, args["source"])
+        load_history(spark, args["source"], args["lake"], spark.read.parquet(args["windows"]), args["table"], fmt).show(1000, truncate=False)
+        return
     args = job_arguments(
         rest,
         JOB_ARGUMENTS,

@@ -21,12 +21,13 @@ from revista.operators import recommender as ops
 from revista.operators.cleaning import DEFAULT_CATEGORY, recommender_interactions as select_interactions
 from revista.operators.loading import in_window
 from revista.plans.cli import job_arguments
-from revista.plans.common import SQL_INT_RATING, lake_window, table, table_version
+from revista.plans.common import REPORT_END, REPORT_START, SQL_INT_RATING, lake_window, table, table_version
 from revista.session import get_session, scratch_path
 from revista.sources.lake import read_lake
 
 REC_START = "2015-01-01"
 REC_END = "2015-01-31"
+TUNED_MODEL = "als_tuned"  # beside the id mappings it needs
 
 # Folders prepared in this process, by table version, window and category, and those with a model.
 _prepared: dict[tuple, str] = {}
@@ -125,6 +126,44 @@ def recommend_first_users(spark: SparkSession, tables: str, start=REC_START, end
     return _model(spark, tables, start, end, category).recommendForUserSubset(first, ops.TOP_K)
 
 
+def tune(spark: SparkSession, output: str, candidates: tuple[float, ...] = ops.CANDIDATES) -> DataFrame:
+    """Choose the regularisation by cross-validation on the training rows of ``output``.
+
+    The model refitted with it on all training rows is saved beside the id mappings. The
+    test rows only judge that model. Without training rows no model is saved.
+    """
+    rows = spark.read.parquet(f"{output}/interactions")
+    train = rows.where(F.col("split") == "train").persist()
+    results = ops.cross_validate(train, candidates)
+    best, rmse = ops.best_candidate(results), None
+    if not train.isEmpty():
+        model = ops.fit_als(train, reg=best)
+        model.write().overwrite().save(f"{output}/{TUNED_MODEL}")
+        rmse = ops.model_rmse(model, rows).first().rmse
+    train.unpersist()
+    table = [(reg, n, error, reg == best, rmse if reg == best else None) for reg, (n, error) in results.items()]
+    return spark.createDataFrame(table, "regularisation double, validation_rows bigint, validation_rmse double, selected boolean, test_rmse double")
+
+
+def tune_recommender(
+    spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END, category: str = DEFAULT_CATEGORY, candidates: tuple[float, ...] = ops.CANDIDATES
+) -> DataFrame:
+    """Validation error of each regularisation, and the test error of the chosen one."""
+    return tune(spark, prepared_window(spark, tables, start, end, category), candidates)
+
+
+def recommendation_recall(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Share of later ratings that the recommended lists hold, next to a list of bestsellers."""
+    rows = interaction_split(spark, tables, start, end, category)
+    train = rows.where(F.col("split") == "train").select(ops.USER, ops.ITEM)
+    judged = ops.cold_start_survivors(rows).select(ops.USER, ops.ITEM).distinct().persist()
+    lists = {"factors": train.limit(0), "most_reviewed": ops.most_reviewed(train)}
+    if not judged.isEmpty():
+        model = _model(spark, tables, start, end, category)
+        lists["factors"] = ops.ranked(model.recommendForUserSubset(judged.select(ops.USER).distinct(), ops.TOP_K)).select(ops.USER, ops.ITEM)
+    return ops.list_recall(judged, lists)
+
+
 def titled_recommendations(spark: SparkSession, output: str, model: ALSModel) -> DataFrame:
     """One row per (customer, rank) with original ids, title and score."""
     ranked = ops.ranked(model.recommendForAllUsers(ops.TOP_K))

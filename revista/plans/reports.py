@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revista.operators import quality, reports, sampling
+from revista.operators import affinity, quality, reports, sampling
 from revista.plans.common import (
     REPORT_END,
     REPORT_START,
@@ -63,6 +63,11 @@ def product_performance_sample(
     return reports.star_rating_rows(sampling.with_keys(rows, keys, "product_id"))
 
 
+def products_reviewed_together(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """The ten products most often reviewed by the same customers, for every product."""
+    return affinity.reviewed_together(clean(spark, tables, start, end))
+
+
 def review_volume_by_year(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     return reports.review_volume(clean(spark, tables, start, end))
 
@@ -262,3 +267,20 @@ SELECT customer_id, sum(n) AS reviews, count(*) AS categories,
   max(n) FILTER (WHERE r = 1) / sum(n) AS main_share
 FROM ranked GROUP BY customer_id
 """
+
+PRODUCTS_REVIEWED_TOGETHER_SQL = f"""
+WITH reviewed AS (SELECT DISTINCT customer_id, product_id FROM ({sql_clean()}) c),
+customers AS (SELECT product_id, count(*) AS n FROM reviewed GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_customers
+  FROM reviewed a JOIN reviewed b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, shared_customers / CAST(a.n + b.n - shared_customers AS DOUBLE) AS similarity
+  FROM pairs p JOIN customers a ON p.product_id = a.product_id JOIN customers b ON p.other_product_id = b.product_id
+)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id, shared_customers, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, shared_customers DESC, other_product_id) AS rank FROM scored)
+WHERE rank <= 10
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revista.operators import cleaning, sampling
 from revista.operators import text as ops
+from revista.operators.sentiment import TextFeaturizer
 from revista.plans.common import SQL_WORD_COUNT, lake_window, table
 from revista.session import balanced, checkpoint_root
 
@@ -19,6 +20,11 @@ def sentiment_input(spark: SparkSession, tables: str, start=TRAIN_START, end=TRA
     return balanced(cleaning.sentiment_input(lake_window(spark, tables, start, end)))
 
 
+def _numbered_input(spark: SparkSession, tables: str, start, end) -> DataFrame:
+    """The same rows with ids from the scan, so that a repeated task numbers them alike."""
+    return ops.with_row_id(cleaning.sentiment_input(lake_window(spark, tables, start, end)))
+
+
 def stratified_test_split(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     return sampling.stratified_test_split(sentiment_input(spark, tables, start, end))
 
@@ -29,8 +35,7 @@ def sentiment_train_split(spark: SparkSession, tables: str, start=TRAIN_START, e
 
 def labelled_splits(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     """Sentiment rows of both splits with a ``split`` column (``train``/``test``)."""
-    rows = sentiment_input(spark, tables, start, end)
-    return with_split_name(rows)
+    return with_split_name(sentiment_input(spark, tables, start, end))
 
 
 def with_split_name(rows: DataFrame) -> DataFrame:
@@ -50,8 +55,8 @@ def tokenize_reviews(spark: SparkSession, tables: str, start=TRAIN_START, end=TR
     return ops.tokens(sentiment_input(spark, tables, start, end)).select("review_id", "tokens")
 
 
-def _token_rows(spark, tables, start, end, keep, rows=None):
-    docs = rows if rows is not None else sentiment_input(spark, tables, start, end)
+def _token_rows(spark, tables, start, end, keep):
+    docs = balanced(_numbered_input(spark, tables, start, end))
     return ops.token_rows(docs, "review_body", keep, table(spark, tables, "lemmas"))
 
 
@@ -83,21 +88,25 @@ def mean_review_vectors(spark: SparkSession, tables: str, start=TRAIN_START, end
 def text_features(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     """Normalised words and pooled vector of both splits' rows that keep a word.
 
-    Only the row id travels with the tokens; the review text is joined back
-    once per document at the end.
+    The text stages are saved with their lemmas and vectors, replacing earlier ones. Only
+    the row id travels with the tokens; the text is joined back once per document.
     """
+    stages = TextFeaturizer("review_body", [ops.ROW_ID], table(spark, tables, "lemmas"), table(spark, tables, "word_vectors"))
+    stages.write().overwrite().save(saved_text_stages(spark))
     # Ids come before rows are spread over the cluster: the plan runs once for the
     # tokens and once for the texts, and both must number the rows alike.
-    rows = ops.with_row_id(cleaning.sentiment_input(lake_window(spark, tables, start, end)))
-    docs = with_split_name(balanced(rows))
-    rows = ops.token_rows(docs, "review_body", [], table(spark, tables, "lemmas"))
-    pooled = ops.pooled(rows.withColumn("_k", F.col(ops.ROW_ID)), table(spark, tables, "word_vectors"), ["_k"])
-    joined = docs.join(pooled.withColumnRenamed("_k", ops.ROW_ID), ops.ROW_ID)
+    docs = with_split_name(balanced(ops.with_row_id(cleaning.sentiment_input(lake_window(spark, tables, start, end)))))
+    joined = docs.join(stages.transform(docs), ops.ROW_ID)
     return joined.select("split", "review_id", "review_body", "label", "normalized", "avg_wordvec")
 
 
+def saved_text_stages(spark: SparkSession) -> str:
+    """Folder that ``text_features`` saves its stages in."""
+    return f"{checkpoint_root(spark)}/models/text_features"
+
+
 def _split_word_rows(spark, tables, start, end):
-    docs = labelled_splits(spark, tables, start, end)
+    docs = with_split_name(balanced(_numbered_input(spark, tables, start, end)))
     return ops.token_rows(docs, "review_body", ["split", "review_id"], table(spark, tables, "lemmas"))
 
 

@@ -44,6 +44,22 @@ def read_deliveries(spark, base: str, name: str = "review_files") -> DataFrame:
     return read_table(spark, base, name)
 
 
+def read_delivery_folder(spark, path: str) -> DataFrame:
+    """The lines of all tab-separated files in a folder, as a delivery table.
+
+    Large files are read in parts, so only header lines have a number (1). Files count as
+    arrived when they were last changed.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    header = F.regexp_replace("value", r"\A\x{FEFF}|\r\z", "") == "\t".join(name for name, _ in SOURCE_FIELDS)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.when(header, F.lit(1).cast("long")).alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
 def _field_value(raw: Column) -> Column:
     """Text of one raw field: quotes resolved, empty text as null."""
     quoted = F.regexp_extract(raw, CLOSED_QUOTED, 1)
@@ -138,9 +154,11 @@ def delivered_reviews(deliveries: DataFrame) -> DataFrame:
     return parsed.withColumn("int_star_rating", int_star_rating("star_rating"))
 
 
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that have a quarantine reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", F.col("text").alias("line"))
+
+
 def quarantine(deliveries: DataFrame) -> DataFrame:
     """Bad data lines with the first reason that applies."""
-    parsed = parsed_data_lines(deliveries)
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", F.col("text").alias("line")
-    )
+    return bad_lines(parsed_data_lines(deliveries))

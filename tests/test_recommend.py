@@ -4,10 +4,13 @@ their properties."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from revista.operators import recommender as ops
 from revista.plans import recommend
 from revista.schema import REVIEW_SCHEMA
 from revista.session import scratch_path
@@ -98,3 +101,42 @@ def test_changed_tables_are_prepared_again(spark):
         row = ("US", customer, "R", "P", 1, "T", "PC", "5", 0, 0, "N", "Y", "H", "B", dt.date(2015, 1, 2))
         spark.createDataFrame([row], REVIEW_SCHEMA).write.mode("overwrite").parquet(f"{tables}/reviews.parquet")
         assert [r.customer_id for r in recommend.interaction_split(spark, tables).collect()] == [customer]
+
+
+WIDE = ("2013-01-01", "2015-12-31")
+
+
+def test_regularisation_is_chosen_on_training_rows_only(spark, sf001):
+    rows = {r.regularisation: r for r in recommend.tune_recommender(spark, sf001, *WIDE, candidates=(0.01, 1.0)).collect()}
+    train = ops.with_fold(recommend.interaction_split(spark, sf001, *WIDE).where("split = 'train'")).collect()
+    judged = 0
+    for fold in range(3):
+        others = [r for r in train if r.fold != fold]
+        users, items = {r.int_customer_id for r in others}, {r.int_product_id for r in others}
+        judged += sum(r.fold == fold and r.int_customer_id in users and r.int_product_id in items for r in train)
+    assert {r.validation_rows for r in rows.values()} == {judged}
+    best = min(rows.values(), key=lambda r: r.validation_rmse)
+    assert [r for r in rows.values() if r.selected] == [best]
+    saved = ALSModel.load(f"{recommend.prepared_window(spark, sf001, *WIDE)}/{recommend.TUNED_MODEL}")
+    again = ops.model_rmse(saved, recommend.interaction_split(spark, sf001, *WIDE)).first().rmse
+    assert best.test_rmse == pytest.approx(again)
+    assert all(r.test_rmse is None for r in rows.values() if r is not best)
+
+
+def test_choice_without_a_result_is_the_smallest():
+    assert ops.best_candidate({1.0: (0, None), 0.1: (0, None)}) == 0.1
+    assert ops.best_candidate({1.0: (3, 0.5), 0.3: (3, 0.5), 0.1: (3, 0.6)}) == 0.3
+
+
+def test_recall_of_bestsellers_equals_plain_counting(spark, sf001):
+    got = {r.method: r for r in recommend.recommendation_recall(spark, sf001, *WIDE).collect()}
+    rows = recommend.interaction_split(spark, sf001, *WIDE).collect()
+    train = {(r.int_customer_id, r.int_product_id) for r in rows if r.split == "train"}
+    users, items = {u for u, _ in train}, Counter(i for _, i in train)
+    judged = {(r.int_customer_id, r.int_product_id) for r in rows if r.split == "test" and r.int_customer_id in users and r.int_product_id in items}
+    best = sorted(items, key=lambda i: (-items[i], i))[:10]
+    hits = sum(i in best for _, i in judged)
+    assert tuple(got["most_reviewed"]) == ("most_reviewed", len({u for u, _ in judged}), len(judged), hits, hits / len(judged))
+    assert tuple(got["factors"])[1:3] == tuple(got["most_reviewed"])[1:3] and 0 <= got["factors"].recall <= 1
+    none = recommend.recommendation_recall(spark, sf001, "1950-01-01", "1950-01-02").collect()
+    assert sorted(map(tuple, none)) == [("factors", 0, 0, 0, None), ("most_reviewed", 0, 0, 0, None)]

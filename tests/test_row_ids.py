@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from revista.operators.sentiment import TextFeaturizer
 from revista.plans import sentiment, text
 from revista.plans.common import lake_window
 
@@ -17,11 +18,19 @@ def test_text_features_match_their_own_review(spark, sf001):
     assert alone.exceptAll(features).isEmpty()
 
 
+def test_saved_text_stages_give_the_same_features(spark, sf001):
+    features = text.text_features(spark, sf001, "2015-01-01", "2015-03-31").select("review_body", "normalized", "avg_wordvec").distinct()
+    stages = TextFeaturizer.load(text.saved_text_stages(spark)).setKeepCols(["review_body"])
+    again = stages.transform(features.select("review_body")).select("review_body", "normalized", "avg_wordvec").distinct()
+    assert features.count() == again.count() > 100
+    assert features.select("review_body", "normalized").exceptAll(again.select("review_body", "normalized")).isEmpty()
+
+
 def test_lake_predictions_equal_those_of_the_texts(spark, sf001, tmp_path):
     models = sentiment.trained_models(spark, sf001)
     lake = lake_window(spark, sf001, "2014-01-01", "2014-06-30").where("review_id is not null and review_body is not null")
     lake = lake.join(lake.groupBy("review_id").count().where("count = 1"), "review_id").drop("count")
-    sentiment.score_lake(spark, models, lake, str(tmp_path / "scored")).collect()
+    sentiment.scored_rows(models, lake).write.parquet(str(tmp_path / "scored"))
     texts = lake.select(F.col("review_id").alias("text_id"), "review_body")
     alone = sentiment.score_texts(spark, models, texts).select("text_id", "prediction")
     scored = spark.read.parquet(str(tmp_path / "scored"))
