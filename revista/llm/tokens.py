@@ -13,6 +13,7 @@ import json
 import os
 import unicodedata
 from functools import cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,9 @@ from revista.llm.words import string_bytes
 from revista.session import table_path
 
 END = "</w>"
-REMEMBERED = 600_000  # distinct words and pairs that a worker keeps; then it starts anew
+REMEMBERED = 300_000  # distinct words and pairs that a worker keeps; then it starts anew
+REMEMBERED_CHARACTERS = 8 << 20  # of these words; few long ones fill it as well
+LONG = 100  # symbols from which merging keeps a queue of pairs
 
 
 def byte_characters() -> list[str]:
@@ -36,15 +39,24 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(rest)) for b in range(256)]
 
 
+def names_of(spec: dict) -> dict[int, str]:
+    """The name of every token of a vocabulary."""
+    return {i: name for name, i in spec["model"]["vocab"].items()} | {token["id"]: token["content"] for token in spec["added_tokens"]}
+
+
+def joined_names(ids: np.ndarray, names: dict[int, str]) -> str:
+    """The tokens' names with a space between them; unknown ids are left out."""
+    return " ".join(names[i] for i in ids.tolist() if i in names)
+
+
 class WordPairEncoder:
     """Encodes and decodes with a vocabulary file (JSON) of lower-case words with ends."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        self.ids = spec["model"]["vocab"]
+        self.ids, self.names = spec["model"]["vocab"], names_of(spec)
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.names = {i: name for name, i in chain(self.ids.items(), self.special.items())}
         self.longest = max(len(name.removesuffix(END)) for name in self.ids)
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.piece = regex.compile(split["pattern"]["Regex"])
@@ -54,11 +66,14 @@ class WordPairEncoder:
 
     def forget(self) -> None:
         self.words: dict[str, int] = {}  # word to its place below
+        self.characters = 0
         self.tokens, self.edges = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Exact encoding: again and again, merge the leftmost pair that was learnt first."""
+        if len(symbols) > LONG:
+            return self.merged_in_queue(symbols)
         never, rank = len(self.ranks), self.ranks.get
         ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:], strict=False)]
         while ranks and (first := min(ranks)) < never:
@@ -71,6 +86,28 @@ class WordPairEncoder:
                 ranks[k] = rank((symbols[k], symbols[k + 1]), never)
         return symbols
 
+    def merged_in_queue(self, symbols: list[str]) -> list[str]:
+        """The same for long words: pairs wait in the order of their turn, so time grows with the length."""
+        count, rank = len(symbols), self.ranks.get
+        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        queue = [(turn, k) for k, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if (turn := rank(pair)) is not None]
+        heapify(queue)
+        while queue:
+            turn, k = heappop(queue)
+            following = after[k]
+            # Pairs that an earlier merge has changed are passed over.
+            if not symbols[k] or following == count or rank((symbols[k], symbols[following])) != turn:
+                continue
+            symbols[k] += symbols[following]
+            symbols[following] = ""
+            after[k] = after[following]
+            if after[k] < count:
+                before[after[k]] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < count and (turn := rank((symbols[left], symbols[after[left]]))) is not None:
+                    heappush(queue, (turn, left))
+        return [symbol for symbol in symbols if symbol]
+
     def symbols(self, token: str) -> list[str]:
         """The single characters of a token, the last with the word's end if it has one."""
         if not token.endswith(END) or token == END:
@@ -115,6 +152,7 @@ class WordPairEncoder:
         for k in failed:
             guesses[k] = [self.ids[s] for s in self.merged(self.symbols(spelled[k] + END)) if s in self.ids]
         sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
+        self.characters += sum(map(len, words))
         self.words.update(zip(words, range(len(self.words), len(self.words) + len(words)), strict=True))
         self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(guesses), np.uint32, sizes.sum())])
         self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(sizes)])
@@ -133,7 +171,7 @@ class WordPairEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.words) > REMEMBERED or len(self.pairs) > 2 * REMEMBERED:
+        if len(self.words) > REMEMBERED or len(self.pairs) > 2 * REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self.forget()
         if not self.words:
             self.words = {name: k for k, name in enumerate(self.special)}
@@ -151,8 +189,7 @@ class WordPairEncoder:
         return [flat[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
-        """The tokens' names with a space between them; unknown ids are left out."""
-        return " ".join(self.names[i] for i in ids.tolist() if i in self.names)
+        return joined_names(ids, self.names)
 
 
 @cache
@@ -161,15 +198,27 @@ def encoder(definition: str) -> WordPairEncoder:
     return WordPairEncoder(definition)
 
 
-def encode_texts(df: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
+@cache
+def token_names(definition: str) -> dict[int, str]:
+    """Names only, for workers that decode."""
+    return names_of(json.loads(definition))
+
+
+def encode_texts(df: DataFrame, vocabulary: str, keep: list[str] | None = None, decode: bool = False) -> DataFrame:
     """``df`` with ``token_ids``: each whole text's ids as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the path of the vocabulary file. Null and empty texts have no ids.
+    ``decode`` adds ``decoded``, the text that the ids stand for, in the same step.
     """
     definition = df.sparkSession.sparkContext.broadcast(open(vocabulary, encoding="utf-8").read())
-    return map_column(
-        df, "text", "token_ids binary", lambda texts: {"token_ids": [ids.astype("<u4").tobytes() for ids in encoder(definition.value).encode(texts.to_pylist())]}, keep
-    )
+
+    def encoded(texts: pa.Array) -> dict:
+        known = encoder(definition.value)
+        ids = known.encode(texts.to_pylist())
+        made = {"token_ids": [part.astype("<u4").tobytes() for part in ids]}
+        return made | ({"decoded": list(map(known.decode, ids))} if decode else {})
+
+    return map_column(df, "text", "token_ids binary" + ", decoded string" * decode, encoded, keep)
 
 
 def decode_tokens(df: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
@@ -178,8 +227,8 @@ def decode_tokens(df: DataFrame, vocabulary: str, keep: list[str] | None = None)
 
     def decoded(column: pa.Array) -> dict:
         data, offsets = string_bytes(column)
-        ids, cuts, known = data.view("<u4"), offsets // 4, encoder(definition.value)
-        return {"decoded": [known.decode(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]}
+        ids, cuts, names = data.view("<u4"), offsets // 4, token_names(definition.value)
+        return {"decoded": [joined_names(ids[a:b], names) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]}
 
     return map_column(df, "token_ids", "decoded string", decoded, keep)
 
@@ -193,8 +242,7 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     """Number of tokens of every document, and digests of its ids and of the decoded text."""
     vocabulary = vocabulary or default_vocabulary()
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
-    decoded = decode_tokens(encode_texts(documents, vocabulary, ["doc_id"]), vocabulary)
-    return decoded.select(
+    return encode_texts(documents, vocabulary, ["doc_id"], decode=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

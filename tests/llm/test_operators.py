@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import distinct_documents
 from revista.llm import chunks, fingerprints, fluency, html, mixing, private, quality, repeats, similar, tokens, vectors
 from revista.session import table_path
@@ -68,6 +69,17 @@ def test_similar_documents_equal_all_pairs(documents, texts, monkeypatch):
         assert got == {i: (len(sets[i]), classes[i]) for i in texts}
 
 
+def test_stages_return_extra_columns_unchanged(documents, spark, sf001):
+    added = ("score", "size", "source_size", "target", "copies", "rank", "row_key", "spans", "strict", "carried_columns")
+    docs = documents.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in added}).cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, sf001)
+        assert got.columns == docs.columns
+        rows = got.select("doc_id", *added).collect()
+        assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in added)
+    assert corpus_pipeline.encoded_documents(spark, docs, sf001).count() == docs.count()
+
+
 def test_near_copies_go_by_row_not_by_id(spark):
     one, other, third = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
     rows = [(2, one), (1, one), (2, other), (3, third), (3, third), (None, third), (None, "d"), (None, "d"), (4, None), (4, None)]
@@ -161,6 +173,7 @@ def test_tokens_equal_the_library(documents, texts):
     path = tokens.default_vocabulary()
     reference = library.Tokenizer.from_file(path)
     got = tokens.decode_tokens(tokens.encode_texts(documents, path), path)
+    assert sorted(got.collect(), key=str) == sorted(tokens.encode_texts(documents, path, decode=True).collect(), key=str)
     for row in got.collect():
         want = reference.encode(texts[row.doc_id], add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == want
@@ -177,6 +190,19 @@ def test_odd_characters_and_special_tokens_equal_the_library():
     assert [g.tolist() for g in got] == [r.ids for r in reference]
 
 
+def test_long_words_are_merged_like_short_ones(monkeypatch):
+    draw = random.Random(9)
+    words = ["".join(draw.choice("abcdehlnorstté") for _ in range(draw.randint(1, 60))) for _ in range(300)]
+    encoder = tokens.WordPairEncoder(open(tokens.default_vocabulary(), encoding="utf-8").read())
+    want = [encoder.merged(encoder.symbols("".join(encoder.bytes[b] for b in word.encode()) + "</w>")) for word in words]
+    got = [encoder.merged_in_queue(encoder.symbols("".join(encoder.bytes[b] for b in word.encode()) + "</w>")) for word in words]
+    assert got == want
+    million = "".join(draw.choice("abcdefgh") for _ in range(1_000_000))
+    assert encoder.decode(encoder.encode([million])[0]).replace(" ", "") == million + "</w>"
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARACTERS", 100)
+    assert [ids.tolist() for ids in encoder.encode(words)] == [ids.tolist() for ids in encoder.encode(words)]
+
+
 def strict(text: str) -> str:
     digits = lambda v: re.sub("[^0-9]", "", v)
     luhn = lambda d: sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
