@@ -10,6 +10,8 @@ of a table are aligned. Menus show the chosen option, and formulas are written i
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,7 +47,10 @@ ENDS = {
     "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 ENDS |= {tag: ({"p"}, {"td", "th", "li", "table", "button"}) for tag in (SPACED | LINES) - ENDS.keys()}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+SEALED = ("template", "noscript")  # end tags in them end nothing outside
+MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that browsers let a cell span
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 
 
 def laid_out(parts: list) -> str:
@@ -67,14 +72,45 @@ def laid_out(parts: list) -> str:
     return "\n".join(lines)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Table rows with their cells padded to the width of the column."""
-    cells = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths: dict[int, int] = {}
-    for row in cells:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths.get(k, 0), len(cell))
-    return "\n".join("  ".join(c.ljust(widths[k]) for k, c in enumerate(row)).rstrip() for row in cells if any(row))
+def aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Table rows as lines; cells (text, columns, rows) of one column start below each other.
+
+    A cell that spans several columns or rows leaves its place free in the others.
+    """
+    placed, taken = [], {}  # taken: for how many more rows a cell above reaches into a column
+    for row in rows:
+        line, column, below = [], 0, {k: left - 1 for k, left in taken.items() if left > 1}
+        for text, across, down in row:
+            while column in taken:
+                column += 1
+            line.append((column, column + across, " ".join(text.split())))
+            if down > 1:
+                below |= dict.fromkeys(range(column, column + across), down - 1)
+            column += across
+        placed.append(line)
+        taken = below
+    starts = sorted({cell[0] for line in placed for cell in line})
+    place = {column: k for k, column in enumerate(starts)}
+    before: list[list[tuple[int, int]]] = [[] for _ in range(len(starts) + 1)]  # cells that end where a column starts
+    for line in placed:
+        for start, end, text in line:
+            before[bisect_left(starts, end)].append((place[start], len(text)))
+    left: list[int] = []
+    for cells in before[:-1]:
+        left.append(max((left[k] + size + 2 for k, size in cells), default=left[-1] if left else 0))
+    lines = []
+    for line in placed:
+        shown = ""
+        for start, _, text in line:
+            shown = shown.ljust(left[place[start]]) + text
+        lines.append(shown.rstrip())
+    return "\n".join(filter(None, lines))
+
+
+def number(text: str | None, default: int, most: int = 1 << 31) -> int:
+    """The whole number that an attribute starts with."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", text or "")
+    return min(int(found[1]), most) if found else default
 
 
 class PageText(HTMLParser):
@@ -86,6 +122,9 @@ class PageText(HTMLParser):
         #: (tag, where its text goes, whether it is hidden, what it counts or collects: list
         #: items, table rows, options of a menu, parts of a formula)
         self.open: list[tuple[str, list, bool, list]] = [("", self.page, False, [])]
+        self.places = defaultdict(list)  # where in that list the elements of a tag are
+        self.gone: list[bool] = [False]  # whether an element takes no room; if not, parts of a hidden one may be visible
+        self.sealed: list[int] = [0]  # places of the elements that are hidden themselves
         self.feed(html)
         self.close()
         while len(self.open) > 1:
@@ -102,12 +141,9 @@ class PageText(HTMLParser):
             if tag not in HEAD_TAGS:
                 self.end()
         ends, within = ENDS.get(tag, ((), ()))
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in within:
-                break
-            if self.open[k][0] in ends:
-                while len(self.open) > k:
-                    self.end()
+        # What stands in a hidden element ends nothing around it.
+        while (k := self.last(ends)) > self.last(within) and k >= self.sealed[-1]:
+            self.end_from(k)
         outer, parts, hidden, counted = self.open[-1]
         if outer in PLACE_SIGNS:
             if not hidden:
@@ -122,7 +158,8 @@ class PageText(HTMLParser):
         if tag in VOID_TAGS:
             return
         values, collected = dict(attrs), []
-        unseen = tag in HIDDEN_TAGS or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
+        style = values.get("style") or ""
+        unseen = tag in HIDDEN_TAGS or "hidden" in values or bool(NOT_SHOWN.search(style))
         if tag == "select":
             collected.append("multiple" in values or (values.get("size") or "1").strip() not in ("0", "1"))
         elif tag == "option":
@@ -133,23 +170,41 @@ class PageText(HTMLParser):
             unseen = unseen or tag in HIDDEN_PARTS[drawn[0]]
             if tag in PART_MARKS[drawn[0]] and not (hidden or unseen):
                 parts.append(PART_MARKS[drawn[0]][tag])
-        self.open.append((tag, [] if tag in OWN_TEXT else parts, hidden or unseen, collected))
+        if tag in ("td", "th"):
+            collected += [max(number(values.get("colspan"), 1, MOST_COLUMNS), 1), number(values.get("rowspan"), 1, MOST_ROWS)]
+        elif tag == "ol":
+            collected.append(number(values.get("start"), 1) - 1)
+        elif tag == "li":
+            collected.append(values.get("value"))
+        gone = self.gone[-1] or unseen
+        veil = VISIBILITY.findall(style)
+        veiled = hidden if not veil else veil[-1].lower() in ("hidden", "collapse")
+        self.places[tag].append(len(self.open))
+        if unseen or (veiled and not hidden):
+            self.sealed.append(len(self.open))
+        self.open.append((tag, [] if tag in OWN_TEXT else parts, gone or veiled, collected))
+        self.gone.append(gone)
+
+    def last(self, tags) -> int:
+        """Place of the innermost open element with one of these tags, 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def around(self, *tags: str) -> tuple[str, list, bool, list] | None:
         """The innermost open element with one of these tags."""
-        return next((element for element in reversed(self.open) if element[0] in tags), None)
+        place = self.last(tags)
+        return self.open[place] if place else None
+
+    def end_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.end()
 
     def handle_endtag(self, tag: str) -> None:
         if self.open[-1][0] == "textarea" != tag:
             self.handle_data(f"</{tag}>")
             return
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                while len(self.open) > k:
-                    self.end()
-                return
-            if self.open[k][0] == "table":
-                return
+        place = self.last([tag])
+        if place and place >= self.last(["table", *SEALED]):
+            self.end_from(place)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
@@ -161,26 +216,30 @@ class PageText(HTMLParser):
     def end(self) -> None:
         """Close the innermost element and place its text."""
         tag, parts, hidden, rows = self.open.pop()
-        outer = self.open[-1][1]
+        self.places[tag].pop()
+        gone = self.gone.pop()
+        if self.sealed[-1] == len(self.open):
+            self.sealed.pop()
+        outer, table = self.open[-1][1], self.around("table")
         if tag in ("td", "th"):
-            for name, _, _, table in reversed(self.open):
-                if name == "table":
-                    table[-1:] = [*(table[-1:] or [[]])]
-                    table[-1].append(laid_out(parts))
-                    return
-            outer += [laid_out(parts), " "]
+            if not table:
+                outer += [laid_out(parts), " "]
+            elif not gone:
+                if not table[3]:
+                    table[3].append([])
+                across, down = rows
+                table[3][-1].append((laid_out(parts), across, down or MOST_ROWS))
         elif tag == "tr":
-            for name, _, _, table in reversed(self.open):
-                if name == "table":
-                    table.append([])
-                    return
+            if table and not gone:
+                table[3].append([])
         elif tag == "table":
             outer += [1, (laid_out(parts),), (aligned(rows),), 1]
         elif tag == "li":
-            kind, _, _, items = next((e for e in reversed(self.open) if e[0] in ("ul", "ol")), ("ul", [], False, []))
-            items.append(tag)
-            text = laid_out(parts)
-            mark = f"{len(items)}. " if kind == "ol" else "- "
+            text, mark = laid_out(parts), "- "
+            around = self.around("ul", "ol")
+            if around and around[0] == "ol" and not gone:
+                around[3][0] = number(rows[0], around[3][0] + 1)
+                mark = f"{around[3][0]}. "
             outer += [(mark + text.replace("\n", "\n  ") if text else "",), 0]
         elif tag == "pre":
             outer += [("".join("\n" if isinstance(p, int) else p if isinstance(p, str) else p[0] for p in parts).strip("\n"),), 1]

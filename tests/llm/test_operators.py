@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -278,6 +279,31 @@ def test_pages_keep_their_layout():
     assert html.PageText("<div>" * 5000 + "deep").text == "deep"
 
 
+def test_hidden_elements_stay_hidden_and_visible_parts_show():
+    shown = lambda page: html.PageText(page).text
+    for hidden in ("noscript", "template", 'span style="display:none"', "div hidden"):
+        assert shown(f"<p>a<{hidden}><p>hidden<ul><li>no</ul></{hidden.split()[0]}>b").replace("\n", "") == "ab"
+    assert shown("<p>a<noscript></p>no</noscript>b") == "ab"
+    assert shown("<p hidden>no<p>yes") == "yes"
+    assert shown("<div><span hidden>no</div>yes") == "yes"
+    assert shown("<div style='visibility:hidden'>no <b style='visibility:visible'>yes <i>too</i></b> no</div>") == "yes too"
+    assert shown("<div style='display:none'>no <b style='visibility:visible'>no</b></div>end") == "end"
+
+
+def test_cells_span_columns_and_rows_and_lists_start_anywhere():
+    page = "<table><tr><th colspan=2>Name and first name<th>Age<tr><td rowspan=2>Li<td>An<td>1<tr><td>Bo<td>2<tr><td style='display:none'>no<td>Wu<td>Cy<td>3</table>"
+    assert html.PageText(page).text.split("\n") == ["Name and first name  Age", "Li  An               1", "    Bo               2", "Wu  Cy               3"]
+    assert html.PageText("<ol start=5><li>a<li hidden>no<li>b<li value=9>c<li>d</ol>").text == "5. a\n6. b\n9. c\n10. d"
+    assert html.PageText("<table><tr><td colspan=x rowspan=0>a<td colspan=999999999>b<tr><td>c</table>").text == "a  b\n   c"
+
+
+def test_many_open_elements_take_time_in_proportion():
+    begin = time.process_time()
+    assert html.PageText("<b>" * 100_000 + "x").text == "x"
+    assert html.PageText("<p><table><tr><td>" + "<i>" * 50_000 + "<div>y</u>" * 50_000).text.startswith("y y")
+    assert time.process_time() - begin < 20
+
+
 def test_a_head_ends_where_the_page_begins():
     assert html.PageText("<html><head><meta name=a><title>T</title><p>Text<p>more").text == "Text\n\nmore"
     assert html.PageText("<head>\n<title>T</title>\n<style>x</style>Text <b>more</b>").text == "Text more"
