@@ -1,11 +1,12 @@
 """Group near-equal embedding vectors and keep one of each group.
 
-Spherical k-means on a bounded sample gives the centres of cells. A vector is at
-home in the cell of its nearest centre, and a guest in every other cell where a
-vector at home could be near enough: two unit vectors of cosine ``LIKENESS`` are at
-most ``REACH`` apart, so guests lie within ``REACH`` of the plane between two cells.
-No link is lost, whatever the centres. Cells are compared as matrix products of
-blocks of bounded size. Equal vectors are compared once.
+Spherical k-means splits the vectors of a label into cells, and large cells again, until
+each is small. A vector is at home in the cell of its nearest centre, and a guest in every
+other cell where a near vector is likely to be at home: two unit vectors of cosine
+``LIKENESS`` are at most ``REACH`` apart, and the part of that in the direction from one
+centre to another is rarely above ``SPREAD`` times its usual size. With up to
+``SPREAD ** 2`` dimensions no link is lost; with more, a few in a thousand are. Cells are
+compared as matrix products of blocks of bounded size. Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -19,13 +20,19 @@ from pyspark.sql import functions as F
 
 from revista.llm.columns import share_module_path
 from revista.llm.components import connected_components
+from revista.llm.words import mix
 from revista.session import checkpoint_root, table_path
 
 LIKENESS = 0.98
 REACH = math.sqrt(2 - 2 * LIKENESS) + 1e-9
-SAMPLE = 4096  # vectors that the centres are learnt from
-CELL = 500  # vectors wanted in a cell, while the sample allows as many cells
+SPREAD = 3
+SAMPLE = 4096  # vectors that the centres of a cell are learnt from, about
+CELL = 500  # vectors wanted at home in a cell; twice as many are split
+MOST_CENTRES = 256  # that a cell is split by at once
+SLICE = 8192  # vectors of a cell that are placed in one step
+ROUNDS = 8  # of splitting; cells that are still large are compared as they are
 BLOCK = 1024  # vectors on each side of a matrix product
+BROADCAST_ROWS = 1_000_000  # sizes of cells up to this many are broadcast
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -48,13 +55,66 @@ def learn_centres(rows: np.ndarray, cells: int, steps: int = 12) -> np.ndarray:
     return centres
 
 
-def cells_of(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, cell, at home) for each cell that a row must be compared in."""
-    near = rows @ centres.T
+def cell_centres(table: pa.Table) -> pa.Table:
+    """Centres to split a cell by, learnt from a sample of it.
+
+    Of centres so close that near vectors could be around both, one is kept. A cell of
+    near vectors has no other and is not split.
+    """
+    table = table.sort_by("node")
+    centres = learn_centres(unit_rows(table["vector"]), min(table["parts"][0].as_py(), max(len(table) // 8, 1)))
+    kept: list[int] = []
+    for k, near in enumerate(centres @ centres.T):
+        if (near[kept] < 1 - 2 * REACH**2).all():
+            kept.append(k)
+    kept = kept if len(kept) > 1 else []
+    return pa.table({"cell": pa.array([table["cell"][0].as_py()] * len(kept), pa.int64()), "centre": pa.array(list(centres[kept]), pa.list_(pa.float64()))})
+
+
+def place_rows(table: pa.Table, centres: pa.Table) -> pa.Table:
+    """Rows of a cell in the cells that it is split into; without centres they stay."""
+    if not len(table):
+        return table
+    if not len(centres):
+        return table.set_column(table.column_names.index("open"), "open", pa.array(np.zeros(len(table), bool)))
+    points = unit_rows(centres["centre"])
+    points = points[np.lexsort(points.T)]
+    near = unit_rows(table["vector"]) @ points.T
     home = near.argmax(1)
-    gaps = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    row, cell = np.nonzero(near.max(1, keepdims=True) - near <= REACH * gaps[home] + 1e-12)
-    return row, cell, cell == home[row]
+    gaps = np.sqrt(np.maximum(2 - 2 * points @ points.T, 0))
+    margin = REACH * min(1, SPREAD / math.sqrt(points.shape[1]))
+    row, place = np.nonzero(near.max(1, keepdims=True) - near <= margin * gaps[home] + 1e-12)
+    placed = table.take(pa.array(row))
+    cells = mix(placed["cell"].to_numpy().view(np.uint64) + place.astype(np.uint64) + np.uint64(1)).view(np.int64)
+    at_home = placed["home"].to_numpy() & (place == home[row])
+    columns = {name: placed[name] for name in table.column_names} | {"cell": pa.array(cells), "home": pa.array(at_home)}
+    return pa.table(columns)
+
+
+def split_cells(rows: DataFrame) -> DataFrame:
+    """Split cells with many vectors at home by k-means until none is left."""
+    schema = rows.schema
+    for _ in range(ROUNDS):
+        sizes = rows.where("open and home").groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 2 * CELL).checkpoint()
+        if not (count := sizes.count()):
+            break
+        # There is one for every 2 * CELL vectors at most.
+        large = rows.join(F.broadcast(sizes) if count <= BROADCAST_ROWS else sizes, "cell")
+        chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
+        sample = large.where(F.col("home") & (chance < SAMPLE / F.col("size")))
+        sample = sample.select("cell", "node", "vector", F.least(F.lit(MOST_CENTRES), F.ceil(F.col("size") / CELL)).alias("parts"))
+        centres = sample.groupBy("cell").applyInArrow(cell_centres, "cell long, centre array<double>").checkpoint()
+        slices = F.ceil(F.col("size") / SLICE)
+        dealt = large.withColumn("slice", F.pmod(F.xxhash64("node", F.lit("slice")), slices))
+        spread = centres.join(F.broadcast(sizes) if count <= BROADCAST_ROWS else sizes, "cell")
+        spread = spread.select("cell", "centre", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"))
+        columns = schema.names
+        placed = (
+            dealt.groupBy("cell", "slice").cogroup(spread.groupBy("cell", "slice")).applyInArrow(lambda t, c: place_rows(t.select(columns), c), schema)
+        )
+        small = rows.join(F.broadcast(sizes) if count <= BROADCAST_ROWS else sizes, "cell", "left_anti").select(*columns)
+        rows = small.unionByName(placed).checkpoint()
+    return rows
 
 
 def compare_cell(table: pa.Table) -> pa.Table:
@@ -90,23 +150,9 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
     )
     rows = vectors.select("vec_id", "label", F.when(usable, F.col("embedding")).alias("vector"))
     nodes = rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    lengths = {r[0]: r[1] for r in nodes.groupBy(F.size("vector")).count().orderBy(F.desc("count")).limit(1).collect()}
-    size, count = next(iter(lengths.items()), (0, 0))
-    sample = nodes.where(F.size("vector") == size).select("vector", "node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toArrow()
-    cells = max(1, min(len(sample) // 8, count // CELL))
-    centres = learn_centres(unit_rows(sample["vector"]), cells) if count else np.zeros((0, 0))
-
-    def assign(batches):
-        for batch in batches:
-            row, cell, home = cells_of(unit_rows(batch["vector"]), centres)
-            columns = [batch[name].take(pa.array(row)) for name in ("label", "node", "copies", "vector")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(cell, pa.int32()), pa.array(home)], ["label", "node", "copies", "vector", "cell", "home"])
-
-    columns = ["label", "node", "copies", "vector"]
-    schema = ", ".join(f"{name} {kind}" for name, kind in nodes.select(*columns).dtypes)
-    placed = nodes.where(F.size("vector") == size).select(*columns).mapInArrow(assign, schema + ", cell int, home boolean")
-    others = nodes.where(F.size("vector") != size).select(*columns, (-F.size("vector")).alias("cell"), F.lit(True).alias("home"))
-    placed = placed.unionByName(others).checkpoint()
+    # Vectors of one label and length start in one cell.
+    cell, yes = F.xxhash64("label", F.size("vector")).alias("cell"), F.lit(True)
+    placed = split_cells(nodes.select("label", cell, "node", "copies", "vector", yes.alias("home"), yes.alias("open")))
 
     # A cell of n blocks is compared as n (n + 1) / 2 pairs of blocks.
     blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))

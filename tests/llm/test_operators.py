@@ -272,6 +272,22 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(301, 307))
 
 
+def test_most_links_of_long_vectors_are_found(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(700, 64))
+    near = centres[draw.integers(0, 700, 2500)] + draw.normal(0, 0.11, (2500, 64))
+    one = centres[0] + draw.normal(0, 0.05, (500, 64))  # many near vectors, which no split may part
+    rows = np.concatenate([near, one]).astype(np.float32)
+    monkeypatch.setattr(vectors, "CELL", 50)
+    monkeypatch.setattr(vectors, "SLICE", 400)
+    df = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = np.array([r.n_links for r in vectors.near_vector_groups(df).orderBy("vec_id").collect()])
+    units = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(1) - 1
+    assert (got <= want).all() and (got[2500:] == want[2500:]).mean() > 0.9
+    assert got[:2500].sum() > 0.97 * want[:2500].sum() > 1000
+
+
 def test_pages_keep_their_layout():
     page = "<head><title>t</title></head><p>a<p>b <b>c<ul><li>x<li>y</ul><table><tr><th>Name<th>N<tr><td>long name<td>1</table><div hidden>no</div>&amp;<br>z"
     assert html.PageText(page).text == "a\n\nb c\n\n- x\n- y\n\nName       N\nlong name  1\n\n&\nz"
