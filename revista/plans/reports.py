@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revista.operators import affinity, quality, reports, sampling
+from revista.functions.ratings import valid_star
+from revista.operators import affinity, quality, reports, resampling, sampling
 from revista.plans.common import (
     REPORT_END,
     REPORT_START,
@@ -76,6 +78,18 @@ def verified_bias(spark: SparkSession, tables: str, start=REPORT_START, end=REPO
     return reports.verified_bias(clean(spark, tables, start, end))
 
 
+def verified_bias_interval(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """How much higher verified purchases are rated in each category, with a 95% interval.
+
+    Customers are drawn anew with all their reviews, so repeat reviewers do not make the
+    interval too narrow.
+    """
+    rows = clean(spark, tables, start, end).where(valid_star("int_star_rating") & F.col("verified_purchase").isin("Y", "N"))
+    rows = rows.withColumn("verified", F.col("verified_purchase") == "Y")
+    found = resampling.difference_interval(rows, "product_category", "customer_id", "int_star_rating", "verified")
+    return found.withColumnsRenamed({"rows_a": "verified_rows", "rows_b": "unverified_rows"})
+
+
 def rating_histogram(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     return reports.rating_histogram(star_rating_rows(spark, tables, start, end))
 

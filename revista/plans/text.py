@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revista.operators import cleaning, sampling
+from revista.operators import lemmas as lemma_ops
 from revista.operators import text as ops
 from revista.operators.sentiment import TextFeaturizer
 from revista.plans.common import SQL_WORD_COUNT, lake_window, table
@@ -78,6 +79,24 @@ def embed_tokens(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_
     return joined.select("review_id", F.col("position").cast("int"), "token", F.coalesce("_vec", zeros).alias("vector"))
 
 
+def suggest_missing_lemmas(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
+    """Suggested lemmas for review words that the dictionary lacks.
+
+    A fifth of the dictionary is held out and suggested for as well, to show how good the
+    suggestions are.
+    """
+    lemmas = table(spark, tables, "lemmas")
+    tokens = tokenize_reviews(spark, tables, start, end).select(F.explode("tokens").alias("form"))
+    counts = tokens.groupBy("form").agg(F.count(F.lit(1)).alias("occurrences"))
+    held_out = sampling.in_test_split("form", sampling.TEST_FRACTION)
+    missing = counts.where(F.col("form").rlike(r"\A\p{L}+\z")).join(lemmas, "form", "left_anti")
+    missing = missing.select("form", F.lit("reviews").alias("source"), "occurrences", F.lit(None).cast("string").alias("known_lemma"))
+    judged = ops.lemma_table(lemmas).where(held_out).join(counts, "form", "left")
+    judged = judged.select("form", F.lit("held_out").alias("source"), F.coalesce("occurrences", F.lit(0)).alias("occurrences"), F.col("lemma").alias("known_lemma"))
+    known = lemmas.select(F.col("lemma").alias("word")).union(counts.select("form"))
+    return lemma_ops.suggest_lemmas(missing.unionByName(judged), lemma_ops.ending_rules(lemmas.where(~held_out)), known)
+
+
 def mean_review_vectors(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     keep = ["review_id", "label"]
     rows = _token_rows(spark, tables, start, end, keep)
