@@ -20,8 +20,8 @@ def clean_reviews(lake: DataFrame) -> DataFrame:
     return rows.withColumns({"word_count": word_count("review_body"), "year": F.year("review_date")})
 
 
-def sentiment_input(lake: DataFrame, min_words: int = MIN_WORDS, max_words: int = MAX_WORDS) -> DataFrame:
-    """Labelled texts: a plain 1-5 rating, a body of min..max words."""
+def sentiment_input(lake: DataFrame, min_words: int = MIN_WORDS, max_words: int = MAX_WORDS, also: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled texts: a plain 1-5 rating, a body of min..max words; ``also`` names further columns to keep."""
     rows = lake.where(F.col("review_id").isNotNull() & F.col("review_body").isNotNull())
     rows = rows.select(
         "review_id",
@@ -29,6 +29,7 @@ def sentiment_input(lake: DataFrame, min_words: int = MIN_WORDS, max_words: int
         "review_body",
         sentiment_label("star_rating").alias("label"),
         word_count("review_body").alias("word_count"),
+        *also,
     )
     return rows.where(F.col("label").isNotNull() & F.col("word_count").between(min_words, max_words))
 

@@ -224,3 +224,30 @@ def reviewer_category_focus(clean: DataFrame) -> DataFrame:
         F.col("_best.cat").alias("main_category"),
         (-F.col("_best.neg") / F.col("reviews")).alias("main_share"),
     )
+
+
+def rating_shifts(rows: DataFrame) -> DataFrame:
+    """For each product reviewed on two days or more, the day from which its ratings differ most.
+
+    A day splits the product's ratings in two; its score is the squared error that the two
+    means save over one. Equal scores go to the earlier day.
+    """
+    daily = rows.groupBy("product_id", "review_date").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("int_star_rating").cast("long")).alias("s"))
+    product = Window.partitionBy("product_id")
+    earlier = product.orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {"before": F.sum("n").over(earlier), "sum_before": F.sum("s").over(earlier), "n": F.sum("n").over(product), "s": F.sum("s").over(product)}
+    splits = daily.select("product_id", "review_date", *(column.alias(name) for name, column in sums.items())).where("before is not null")
+    # Whole part and rest of the fraction apart, so that equal scores are found equal.
+    difference = F.expr("cast(n * sum_before - before * s as decimal(19, 0))")
+    splits = splits.withColumn("top", difference * difference).withColumn("under", F.expr("before * (n - before)"))
+    splits = splits.withColumn("whole", F.expr("top div under")).withColumn("rest", F.expr("cast(top % under as double) / under"))
+    best = splits.withColumn("place", F.row_number().over(product.orderBy(F.desc("whole"), F.desc("rest"), "review_date"))).where("place = 1")
+    return best.select(
+        "product_id",
+        F.col("review_date").alias("change_date"),
+        F.col("before").alias("rows_before"),
+        (F.col("sum_before") / F.col("before")).alias("mean_before"),
+        (F.col("n") - F.col("before")).alias("rows_after"),
+        ((F.col("s") - F.col("sum_before")) / (F.col("n") - F.col("before"))).alias("mean_after"),
+        (F.col("top").cast("double") / F.col("under") / F.col("n")).alias("score"),
+    )

@@ -171,3 +171,23 @@ def term_counts(word_rows: DataFrame, keep: list[str]) -> DataFrame:
     """Per document and word: tf, the number of occurrences."""
     words = word_rows.where(F.col("word") != "")
     return words.groupBy(*_ids(keep), F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
+
+
+def complaint_terms(docs: DataFrame, words: DataFrame, group: str, top: int = 20) -> DataFrame:
+    """The words that are more common in the negative than in the positive texts of a group.
+
+    ``docs`` has a row for each text with its ``label`` (0 negative, 2 positive), ``words``
+    one for each of its words. A word counts once for each text. The score is the share of
+    negative texts with the word minus that of positive ones.
+    """
+    negative, positive = F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 2)
+    totals = docs.groupBy(F.col(group).alias("key")).agg(negative.alias("negative"), positive.alias("positive")).where("negative > 0 and positive > 0")
+    once = words.where("word <> '' and label <> 1").select(ROW_ID, group, "label", "word").distinct()
+    counts = once.groupBy(group, F.col("word").alias("term")).agg(negative.alias("negative_reviews"), positive.alias("positive_reviews"))
+    joined = counts.join(totals, F.col(group).eqNullSafe(F.col("key")))
+    # Over the common denominator, scores of a group compare as whole numbers.
+    scored = joined.withColumn("above", F.expr("negative_reviews * positive - positive_reviews * negative")).where("above > 0")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("above"), "term"))
+    score = F.col("negative_reviews") / F.col("negative") - F.col("positive_reviews") / F.col("positive")
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= top)
+    return best.select(group, "rank", "term", "negative_reviews", "positive_reviews", score.alias("score"))

@@ -78,6 +78,11 @@ def verified_bias(spark: SparkSession, tables: str, start=REPORT_START, end=REPO
     return reports.verified_bias(clean(spark, tables, start, end))
 
 
+def product_rating_shifts(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """When the ratings of each product changed most, and how."""
+    return reports.rating_shifts(clean(spark, tables, start, end).where(valid_star("int_star_rating")))
+
+
 def verified_bias_interval(spark: SparkSession, tables: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """How much higher verified purchases are rated in each category, with a 95% interval.
 
@@ -298,3 +303,27 @@ SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id, shared_custo
 FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, shared_customers DESC, other_product_id) AS rank FROM scored)
 WHERE rank <= 10
 """
+
+PRODUCT_RATING_SHIFTS_SQL = f"""
+WITH daily AS (
+  SELECT product_id, review_date, count(*) AS n, sum(int_star_rating) AS s
+  FROM ({sql_clean()}) c WHERE int_star_rating BETWEEN 1 AND 5 GROUP BY ALL
+),
+splits AS (
+  SELECT product_id, review_date, sum(n) OVER p AS n, sum(s) OVER p AS s, sum(n) OVER e AS b, sum(s) OVER e AS bs
+  FROM daily
+  WINDOW p AS (PARTITION BY product_id),
+    e AS (PARTITION BY product_id ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+scored AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY product_id
+    ORDER BY ((n * bs - b * s) * (n * bs - b * s) * 1000000000000::HUGEINT) // (b * (n - b)) DESC, review_date
+  ) AS place
+  FROM splits WHERE b IS NOT NULL
+)
+SELECT product_id, review_date AS change_date, CAST(b AS BIGINT) AS rows_before, bs / b AS mean_before,
+  CAST(n - b AS BIGINT) AS rows_after, (s - bs) / (n - b) AS mean_after,
+  CAST((n * bs - b * s) * (n * bs - b * s) AS DOUBLE) / (n * b * (n - b)) AS score
+FROM scored WHERE place = 1
+"""

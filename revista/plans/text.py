@@ -79,6 +79,13 @@ def embed_tokens(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_
     return joined.select("review_id", F.col("position").cast("int"), "token", F.coalesce("_vec", zeros).alias("vector"))
 
 
+def category_complaint_terms(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
+    """The twenty words that set each category's negative reviews apart from its positive ones."""
+    keep = ["product_category", "label"]
+    docs = ops.with_row_id(cleaning.sentiment_input(lake_window(spark, tables, start, end), also=("product_category",)))
+    return ops.complaint_terms(docs, ops.token_rows(balanced(docs), "review_body", keep, table(spark, tables, "lemmas")), "product_category")
+
+
 def suggest_missing_lemmas(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     """Suggested lemmas for review words that the dictionary lacks.
 
