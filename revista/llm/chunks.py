@@ -22,14 +22,14 @@ LEAST_BUCKETS = 64
 PACKET = "bucket long, chunk long, keys binary, notes binary"
 
 
-def chunked(documents: DataFrame) -> tuple[DataFrame, int, int]:
-    """``chunk``, ``doc_id`` and ``text`` of all documents, dealt by chunk, and the numbers of buckets and of tasks."""
+def chunked(documents: DataFrame, columns: list[str] | None = None, rows: int | None = None) -> tuple[DataFrame, int, int]:
+    """``chunk``, ``doc_id`` and ``text`` (or other ``columns``) of all documents, dealt by chunk, and the numbers of buckets and of tasks."""
     share_module_path(documents.sparkSession)
-    rows = documents.count()
+    rows = documents.count() if rows is None else rows
     chunks = rows // CHUNK_ROWS + 1
     chunk = F.pmod(F.xxhash64("doc_id", F.lit("chunk")), F.lit(chunks)).alias("chunk")
     tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), chunks // 8)
-    return documents.select(chunk, "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(tasks, "chunk"), rows // BUCKET_ROWS + LEAST_BUCKETS, tasks
+    return documents.select(chunk, "doc_id", *(columns or [F.coalesce("text", F.lit("")).alias("text")])).repartition(tasks, "chunk"), rows // BUCKET_ROWS + LEAST_BUCKETS, tasks
 
 
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -27,6 +27,36 @@ BACKOFF = 0.4
 ORDER = 5  # words of the longest n-grams
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, which Spark compresses better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def numbers(data: bytes, kind) -> np.ndarray:
+    """The numbers that ``planes`` has laid out."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def squeezed(packets: pa.Table, note_type) -> pa.Table:
+    """Packets for the shuffle: sorted keys as steps from one to the next."""
+    keys = [planes(np.diff(np.frombuffer(k, np.uint32), prepend=np.uint32(0))) for k in packets["keys"].to_pylist()]
+    notes = [planes(np.frombuffer(n, note_type)) for n in packets["notes"].to_pylist()]
+    return pa.table({"bucket": packets["bucket"], "chunk": packets["chunk"], "keys": pa.array(keys, pa.binary()), "notes": pa.array(notes, pa.binary())})
+
+
+def restored(packets: pa.Table, note_type) -> pa.Table:
+    """Packets as they were before ``squeezed``."""
+    keys = [np.cumsum(numbers(k, np.uint32), dtype=np.uint32).tobytes() for k in packets["keys"].to_pylist()]
+    notes = [numbers(n, note_type).tobytes() for n in packets["notes"].to_pylist()]
+    return pa.table({"bucket": packets["bucket"], "chunk": packets["chunk"], "keys": pa.array(keys, pa.binary()), "notes": pa.array(notes, pa.binary())})
+
+
+def compressed_texts(texts: pa.Array) -> dict:
+    """Each text compressed, and its size in bytes."""
+    values = texts.cast(pa.large_binary()).to_pylist()
+    return {"packed": [pa.compress(value, "zstd", asbytes=True) for value in values], "n_bytes": list(map(len, values))}
+
+
 def keys_of(words: Words, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all runs of ``n`` words, and which of them lie in one text."""
     grams = gram_hashes(words.hashes(), n)
@@ -34,13 +64,14 @@ def keys_of(words: Words, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def chunk_words(table: pa.Table) -> Words:
-    return Words(table["text"].combine_chunks().cast(pa.large_string()), lower=True)
+    rows = zip(table["packed"].to_pylist(), table["n_bytes"].to_pylist(), strict=True)
+    return Words(pa.array([pa.decompress(packed, size, "zstd", asbytes=True) for packed, size in rows], pa.large_binary()), lower=True)
 
 
 def counted(chunk: int, keys: list[np.ndarray], buckets: int) -> pa.Table:
     """Packets of how often a chunk has each n-gram."""
     found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return packed(chunk, found, counts.astype(np.uint32), buckets, short=True)
+    return squeezed(packed(chunk, found, counts.astype(np.uint32), buckets, short=True), np.uint32)
 
 
 def count(table: pa.Table, buckets: int) -> pa.Table:
@@ -55,7 +86,7 @@ def count_longer(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
         return packet_table([])
     words = chunk_words(table)
     pairs, inside = keys_of(words, 2, buckets)
-    known = find(answers(replies, np.uint32, np.int64, short=True)[0], pairs)[1] & inside
+    known = find(answers(restored(replies, np.int64), np.uint32, np.int64, short=True)[0], pairs)[1] & inside
     every, found = known, [np.zeros(0, np.uint64)]
     for n in range(3, ORDER + 1):
         every = every[:-1] & known[n - 2 :]
@@ -65,7 +96,7 @@ def count_longer(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
 
 def total(table: pa.Table) -> pa.Table:
     """For each chunk, the counts elsewhere of those of its n-grams that other chunks have."""
-    packets = list(unpacked(table, np.uint32, np.uint32))
+    packets = list(unpacked(restored(table, np.uint32), np.uint32, np.uint32))
     keys, place = np.unique(np.concatenate([p[2] for p in packets]), return_inverse=True)
     counts = np.bincount(place, np.concatenate([p[3] for p in packets])).astype(np.int64)
     rows = []
@@ -73,7 +104,7 @@ def total(table: pa.Table) -> pa.Table:
         others = counts[np.searchsorted(keys, own)] - here
         if (known := others > 0).any():
             rows.append((bucket, chunk, own[known], others[known]))
-    return packet_table(rows)
+    return squeezed(packet_table(rows), np.int64)
 
 
 def other_counts(keys: np.ndarray, owner: np.ndarray, elsewhere: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -91,7 +122,7 @@ def score(table: pa.Table, replies: pa.Table, buckets: int, words_total: int) ->
     if not len(table):
         return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
     words = chunk_words(table)
-    elsewhere = answers(replies, np.uint32, np.int64, short=True)
+    elsewhere = answers(restored(replies, np.int64), np.uint32, np.int64, short=True)
     owner = np.repeat(np.arange(len(table)), words.counts)
     follows = other_counts(keys_of(words, 1, buckets)[0], owner, elsewhere)
     # A word that no other document has counts as half an occurrence.
@@ -119,7 +150,8 @@ def with_fluency(documents: DataFrame) -> DataFrame:
     ASCII letters count as lower case. Null and empty texts have no words and score 0;
     repeated rows are documents of their own.
     """
-    texts, buckets, tasks = chunked(documents)
+    small = map_column(documents, "text", "packed binary, n_bytes long", compressed_texts, ["doc_id"])
+    texts, buckets, tasks = chunked(small, ["packed", "n_bytes"], documents.count())
     counts = texts.groupBy("chunk").applyInArrow(lambda t: count(t, buckets), PACKET)
     # Dealt like the texts, so that both uses below share one shuffle.
     totals = counts.groupBy("bucket").applyInArrow(total, PACKET).repartition(tasks, "chunk")
