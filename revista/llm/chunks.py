@@ -22,10 +22,14 @@ LEAST_BUCKETS = 64
 PACKET = "bucket long, chunk long, keys binary, notes binary"
 
 
-def chunked(documents: DataFrame, columns: list[str] | None = None, rows: int | None = None) -> tuple[DataFrame, int, int]:
-    """``chunk``, ``doc_id`` and ``text`` (or other ``columns``) of all documents, dealt by chunk, and the numbers of buckets and of tasks."""
+def chunked(documents: DataFrame, columns: list[str] | None = None, rows: int | None = None, scale: float = 1) -> tuple[DataFrame, int, int]:
+    """``chunk``, ``doc_id`` and ``text`` (or other ``columns``) of all documents, dealt by chunk, and the numbers of buckets and of tasks.
+
+    ``scale`` makes chunks and buckets larger.
+    """
     share_module_path(documents.sparkSession)
     rows = documents.count() if rows is None else rows
+    rows = int(rows / scale)
     chunks = rows // CHUNK_ROWS + 1
     chunk = F.pmod(F.xxhash64("doc_id", F.lit("chunk")), F.lit(chunks)).alias("chunk")
     tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), chunks // 8)

@@ -25,15 +25,18 @@ from revista.session import table_path
 
 BACKOFF = 0.4
 ORDER = 5  # words of the longest n-grams
+CHUNK_SCALE = 1.5  # larger chunks send fewer n-grams twice
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second ones, which Spark compresses better."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers compressed with their first bytes together, then their second ones; their size stands in front."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def numbers(data: bytes, kind) -> np.ndarray:
     """The numbers that ``planes`` has laid out."""
+    data = pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True)
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
@@ -151,7 +154,7 @@ def with_fluency(documents: DataFrame) -> DataFrame:
     repeated rows are documents of their own.
     """
     small = map_column(documents, "text", "packed binary, n_bytes long", compressed_texts, ["doc_id"])
-    texts, buckets, tasks = chunked(small, ["packed", "n_bytes"], documents.count())
+    texts, buckets, tasks = chunked(small, ["packed", "n_bytes"], documents.count(), CHUNK_SCALE)
     counts = texts.groupBy("chunk").applyInArrow(lambda t: count(t, buckets), PACKET)
     # Dealt like the texts, so that both uses below share one shuffle.
     totals = counts.groupBy("bucket").applyInArrow(total, PACKET).repartition(tasks, "chunk")
