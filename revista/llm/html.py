@@ -14,7 +14,6 @@ from bisect import bisect_left
 from collections import defaultdict
 from html.parser import HTMLParser
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from revista.llm.columns import map_column
