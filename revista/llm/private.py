@@ -36,8 +36,11 @@ NUMBER = r"(?<![A-Za-z0-9.])\(?[0-9](?:[ ().-]{0,2}[0-9]){7,18}(?![0-9])"
 KEY = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"
 KEY_WORDS = r"(?i)(?:token|secret|key|password|passwd|pwd)[^A-Za-z0-9]{0,5}$"
 GENERATORS = ("spelled", "number", "key")
+FAR = (1 << 31) - 1  # beyond any place in a text
 
-SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
+SPAN = "array<struct<kind:string,start:int,end:int,value:string,front:string,after:string>>"
+CONTEXT = 24  # characters in front of a span, back to the last match of its pattern at most
+BLOCK = 128  # spans that are worked on together in long texts
 SAMPLE_TEXTS = 20_000  # texts, at most about twice as many, that the trees learn from
 PRECISION = 0.95
 FEW_SPANS = 20  # with fewer, a generator without a precise threshold gets FALLBACK
@@ -48,23 +51,63 @@ def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array combined with all before it, from 0, as in running sums.
+
+    A step of an aggregation copies the array that it has made so far, so long arrays go
+    block by block, and what comes before each block is combined in the same way.
+    """
+
+    def steps(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(F.lit(0)), lambda made, x: F.concat(made, F.array(combine(F.element_at(made, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        totals = steps(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return held(totals, lambda before: F.flatten(F.transform(blocks, lambda block, b: F.transform(F.slice(block, 2, BLOCK), lambda x: combine(before[b], x)))))
+
+    return held(values, lambda numbers: held(F.transform(block_starts(numbers), lambda at: steps(F.slice(numbers, at + 1, BLOCK))), joined))
+
+
+def block_starts(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(BLOCK))
+
+
+def add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
 def located(text: Column, kind: str, pattern: str, check: Callable[[Column], Column], when: Column) -> Column:
     """Places of a pattern's matches that pass the check, in code points from 0.
 
-    The text between the matches gives their places. ``when`` is a cheap test that
-    every text with a match passes.
+    The text between the matches gives their places and what stands next to them.
+    ``when`` is a cheap test that every text with a match passes.
     """
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        found = F.when(check(part["value"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(F.coalesce(end, start).alias("at"), found.alias("found"))
+    def spans(gaps: Column, values: Column, ends: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            front = F.right(F.concat(F.coalesce(F.get(values, i - 1), F.lit("")), gaps[i]), F.lit(CONTEXT))
+            start = ends[i] - F.length(value)
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), ends[i].alias("end"), value.alias("value"), front.alias("front"), F.left(gaps[i + 1], F.lit(1)).alias("after"))
+
+        return F.filter(F.transform(values, span), lambda s: check(s["value"]))
 
+    def placed(gaps: Column, values: Column) -> Column:
+        sizes = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        return held(running(sizes, add), lambda ends: spans(gaps, values, ends))
+
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = held(matches, lambda values: F.when(F.size(values) > 0, held(F.split(text, pattern, -1), lambda gaps: placed(gaps, values))))
     none = F.array().cast(SPAN)
-    return F.when(when, F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])).otherwise(none)
+    return F.when(when, F.coalesce(found, none)).otherwise(none)
 
 
 def strict_spans(text: Column) -> Column:
@@ -90,16 +133,9 @@ def proposed_spans(text: Column) -> Column:
     )
 
 
-def before(text: Column, span: Column) -> Column:
-    """The 24 characters in front of a span."""
-    start = F.greatest(span["start"] - 24, F.lit(0))
-    return F.substring(text, start + 1, span["start"] - start)
-
-
-def features(text: Column, span: Column) -> list[Column]:
+def features(span: Column) -> list[Column]:
     """Format and context of a proposed span, as numbers."""
-    value, front = span["value"], before(text, span)
-    after = F.substring(text, span["end"] + 1, F.lit(1))
+    value, front, after = span["value"], span["front"], span["after"]
     size = F.length(value)
     share = lambda kept: F.length(F.regexp_replace(value, f"[^{kept}]", "")) / size
     made = [size, share("0-9"), share("A-Fa-f0-9"), share("A-Z"), share(" ()."), share("-")]
@@ -129,23 +165,40 @@ class SpanModel:
         margin = sum((w * tree_expression(t.splitlines()[1:], values) for t, w in zip(self.trees, self.weights, strict=True)), F.lit(0.0))
         return 1 / (1 + F.exp(-2 * margin))
 
-    def selects(self, text: Column, span: Column) -> Column:
+    def selects(self, span: Column) -> Column:
         limit = F.lit(2.0)
         for kind, threshold in self.thresholds.items():
             limit = F.when(span["kind"] == kind, threshold).otherwise(limit)
-        return self.score(features(text, span)) >= limit
+        return self.score(features(span)) >= limit
+
 
+def beside_strict(spans: Column, strict: Column) -> Column:
+    """Structs of each proposed ``span`` and whether it is ``known``: overlaps a strict one.
 
-def overlaps(span: Column, spans: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+    In order of their starts, a span overlaps an earlier one if any of those ends after its
+    start, and a later one if the next starts before its end.
+    """
+    row = lambda s, own: F.struct(s["start"].alias("start"), F.when(own, 0).otherwise(s["end"]).alias("end"), F.when(own, 0).otherwise(FAR - s["start"]).alias("back"), F.when(own, s).alias("span"))
+    rows = F.array_sort(F.concat(F.transform(strict, lambda s: row(s, F.lit(False))), F.transform(spans, lambda s: row(s, F.lit(True)))))
+
+    def compared(rows: Column, ends: Column, starts: Column) -> Column:
+        known = lambda r, i: (ends[i] > r["start"]) | (FAR - starts[F.size(rows) - 1 - i] < r["span"]["end"])
+        return F.filter(F.transform(rows, lambda r, i: F.struct(r["span"].alias("span"), known(r, i).alias("known"))), lambda r: r["span"].isNotNull())
+
+    ends = lambda rows: running(F.transform(rows, lambda r: r["end"]), F.greatest)
+    starts = lambda rows: running(F.reverse(F.transform(rows, lambda r: r["back"])), F.greatest)
+    marked = held(rows, lambda rows: held(ends(rows), lambda e: held(starts(rows), lambda s: compared(rows, e, s))))
+    apart = F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(False).alias("known")))
+    return F.when((F.size(spans) > 0) & (F.size(strict) > 0), marked).otherwise(apart)
 
 
 def labelled_spans(texts: DataFrame) -> DataFrame:
     """``kind``, ``label`` (1 if known to be personal) and features of every proposed span."""
-    text, span = F.col("text"), F.col("span")
-    spans = texts.select("text").withColumn("strict", strict_spans(text)).withColumn("span", F.explode(proposed_spans(text)))
-    known = (span["kind"] == "spelled") | overlaps(span, F.col("strict")) | ((span["kind"] == "key") & before(text, span).rlike(KEY_WORDS))
-    return spans.select(span["kind"].alias("kind"), known.cast("double").alias("label"), *[value.alias(f"f{k}") for k, value in enumerate(features(text, span))])
+    found = texts.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+    rows = found.select(F.explode(beside_strict(F.col("proposed"), F.col("strict"))).alias("row")).select("row.span", "row.known")
+    span = F.col("span")
+    known = (span["kind"] == "spelled") | F.col("known") | ((span["kind"] == "key") & span["front"].rlike(KEY_WORDS))
+    return rows.select(span["kind"].alias("kind"), known.cast("double").alias("label"), *[value.alias(f"f{k}") for k, value in enumerate(features(span))])
 
 
 def precise_thresholds(model: SpanModel, spans: DataFrame) -> dict[str, float]:
@@ -185,22 +238,37 @@ def with_spans(df: DataFrame, model: SpanModel) -> DataFrame:
     names are replaced."""
     text = F.coalesce("text", F.lit(""))
     df = df.withColumn("strict", strict_spans(text))
-    more = F.filter(proposed_spans(text), lambda s: ~overlaps(s, F.col("strict")) & model.selects(text, s))
-    return df.withColumn("spans", F.concat("strict", more))
+    more = held(proposed_spans(text), lambda spans: F.filter(beside_strict(spans, F.col("strict")), lambda r: ~r["known"] & model.selects(r["span"])))
+    by_kind = held(more, lambda rows: F.concat(*[F.filter(F.transform(rows, lambda r: r["span"]), of_kind(kind)) for kind in GENERATORS]))
+    return df.withColumn("spans", F.concat("strict", by_kind))
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping ones by the first."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    """The text with every span replaced by its kind in brackets.
 
-    def cut(state: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        new = F.struct(s["end"].alias("at"), F.concat(state["done"], F.array(piece)).alias("done"))
-        return F.when(s["start"] >= state["at"], new).otherwise(state)
+    Spans that overlap are replaced together, by the kind of the first.
+    """
+
+    def pieces(ordered: Column, ends: Column) -> Column:
+        """What is left in front of each span, with its kind; long texts are cut in stretches."""
+
+        def stretch(at: Column) -> Column:
+            first = F.coalesce(F.get(ends, at - 1), F.lit(0))
+            last = ends[F.least(at + BLOCK, F.size(ends)) - 1]
+            return held(F.substring(text, first + 1, last - first), lambda part: F.transform(F.slice(ordered, at + 1, BLOCK), lambda s, i: piece(part, first, s, F.coalesce(F.get(ends, at + i - 1), F.lit(0)))))
+
+        return F.flatten(F.transform(block_starts(ordered), stretch))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
-    end = lambda s: F.concat(F.array_join(s["done"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, cut, end)).otherwise(text)
+    def piece(part: Column, first: Column, s: Column, done: Column) -> Column:
+        kept = F.substring(part, done - first + 1, s["start"] - done)
+        return F.when(s["start"] >= done, F.concat(kept, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+    def whole(ordered: Column, ends: Column) -> Column:
+        return F.concat(F.array_join(pieces(ordered, ends), ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ends = lambda ordered: running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, held(ordered, lambda o: held(ends(o), lambda e: whole(o, e)))).otherwise(text)
 
 
 def listed(spans: Column) -> Column:

@@ -226,6 +226,40 @@ def test_strict_spans_equal_plain_patterns(spark):
         assert row.spans == strict(row.text or "")
 
 
+def test_spans_in_long_texts(spark, monkeypatch):
+    # Made-up fragments that look like addresses, numbers and keys.
+    parts = ["ann", "@", "b.com", "10.0.0.1", " ", " ", "+49 30 1234567", "555 0100 200", "x [at] y", "k3y_" * 6, "é", "token=", "4111111111111111"]
+    draw = random.Random(5)
+    rows = [(k, "".join(draw.choice(parts) for _ in range(draw.randint(0, 80)))) for k in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(private, "BLOCK", 4)
+    found = df.select("text", private.strict_spans(F.col("text")).alias("strict"), private.proposed_spans(F.col("text")).alias("proposed"))
+    found = found.withColumn("compared", private.beside_strict(F.col("proposed"), F.col("strict")))
+    known = 0
+    for row in found.withColumn("clean", private.redacted(F.col("text"), F.concat("strict", "proposed"))).collect():
+        assert all(row.text[s.start : s.end] == s.value and row.text[: s.start].endswith(s.front) for s in row.strict + row.proposed)
+        want = [(s, any(t.start < s.end and s.start < t.end for t in row.strict)) for s in row.proposed]
+        assert sorted(want) == sorted((r.span, r.known) for r in row.compared)
+        known += sum(overlapping for _, overlapping in want)
+        clean, done = "", 0
+        for start, end, kind in sorted((s.start, s.end, s.kind) for s in row.strict + row.proposed):
+            clean += row.text[done:start] + f"[{kind.upper()}]" if start >= done else ""
+            done = max(done, end)
+        assert row.clean == clean + row.text[done:]
+    assert known > 100
+
+
+def test_time_grows_with_the_text(spark):
+    # Made-up addresses: 100,000 spans in one text.
+    text = "from 10.0.0.1 by ann@example.com, \n" * 50_000
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    begun = time.monotonic()
+    found = private.with_spans(df, private.SpanModel())
+    row = found.select(F.size("spans").alias("n"), private.redacted(F.col("text"), F.col("spans")).alias("clean")).first()
+    assert row.n == 100_000 and row.clean == "from [IP] by [EMAIL], \n" * 50_000
+    assert time.monotonic() - begun < 60
+
+
 def test_redaction_replaces_spans(spark):
     # A made-up address and number.
     df = spark.createDataFrame([("é ann@example.com, 10.0.0.1!",), (None,)], "text string")
