@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revista.operators import cleaning, sampling
 from revista.operators import lemmas as lemma_ops
+from revista.operators import sentences as sentence_ops
 from revista.operators import text as ops
 from revista.operators.sentiment import TextFeaturizer
 from revista.plans.common import SQL_WORD_COUNT, lake_window, table
@@ -52,6 +53,13 @@ def split_sentences(spark: SparkSession, tables: str, start=TRAIN_START, end=TRA
     return ops.sentences(sentiment_input(spark, tables, start, end)).select("review_id", "sentences")
 
 
+def sentence_ends_after_abbreviations(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
+    """Sentences that go on after abbreviations, which are learnt from the same reviews."""
+    docs = balanced(_numbered_input(spark, tables, start, end))
+    found = sentence_ops.whole_sentences(docs, *sentence_ops.learn_abbreviations(docs))
+    return found.select("review_id", "sentences")
+
+
 def tokenize_reviews(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     return ops.tokens(sentiment_input(spark, tables, start, end)).select("review_id", "tokens")
 
