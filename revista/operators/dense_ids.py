@@ -19,14 +19,18 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 def dense_ids(df: DataFrame, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
     """Distinct non-null keys of ``df`` with their dense rank as ``id_col`` (INT)."""
-    spark = df.sparkSession
+    return numbered(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], id_col, partitions)
+
+
+def numbered(rows: DataFrame, order: list, id_col: str, partitions: int | None = None) -> DataFrame:
+    """``rows`` with their number (INT, from 1) in an order without ties as ``id_col``."""
+    spark = rows.sparkSession
     checkpoint_root(spark)
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(n, key).sortWithinPartitions(key)
+    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mono = F.monotonically_increasing_id()
     placed = ranged.select(
-        key,
+        *rows.columns,
         F.spark_partition_id().alias("_part"),
         mono.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     ).checkpoint(eager=True)
@@ -36,5 +40,5 @@ def dense_ids(df: DataFrame, key: str, id_col: str, partitions: int | None = Non
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    numbered = placed.join(F.broadcast(offsets), "_part")
-    return numbered.select(key, (F.col("_offset") + F.col("_local") + 1).cast("int").alias(id_col))
+    found = placed.join(F.broadcast(offsets), "_part")
+    return found.select(*rows.columns, (F.col("_offset") + F.col("_local") + 1).cast("int").alias(id_col))

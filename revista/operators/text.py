@@ -13,15 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from revista.functions.text import split_sentences, tokenize_text
+from revista.operators.dense_ids import numbered
 
 VECTOR_SIZE = 100
-# Lookup tables up to this many rows are broadcast to every task: lemma
-# pairs are small rows; a word vector is 100 doubles (800 bytes), so the
-# vector table's limit keeps its broadcast near 80 MB.
+# Lookup tables of small rows, such as lemma pairs, are broadcast up to this many
+# rows; vector tables up to this many bytes, which is 500,000 vectors of 100 floats.
 BROADCAST_ROWS = 500_000
-VECTOR_BROADCAST_ROWS = 100_000
+VECTOR_BROADCAST_BYTES = 200_000_000
 # Terms kept in a learnt vocabulary.
 VOCABULARY_SIZE = 262_144
 
@@ -110,19 +111,22 @@ def normalized(rows: DataFrame, keep: list[str]) -> DataFrame:
     return _drop_id(rows.groupBy(*_ids(keep)).agg(_ordered(item).alias("normalized")), keep)
 
 
-def vector_table(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("token").alias("word"), F.col("vector").cast("array<double>").alias("_vec"))
+def vector_table(vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """Vectors by ``word``, in the precision they are stored in, ready to join."""
+    width = 4 if vectors.schema["vector"].dataType.elementType == FloatType() else 8
+    table = vectors.select(F.col("token").alias("word"), F.col("vector").alias("_vec"))
+    return broadcast_if_small(table, VECTOR_BROADCAST_BYTES // (width * size))
 
 
-def embedded(rows: DataFrame, vectors: DataFrame, limit: int = VECTOR_BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
+def embedded(rows: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Token rows with a non-empty word, each with its vector (zeros if unknown)."""
     words = rows.where(F.col("word") != "")
-    joined = words.join(broadcast_if_small(vector_table(vectors), limit), "word", "left")
+    joined = words.join(vector_table(vectors, size), "word", "left")
     zeros = F.array_repeat(F.lit(0.0), size)
-    return joined.withColumn("vector", F.coalesce(F.col("_vec"), zeros)).drop("_vec")
+    return joined.withColumn("vector", F.coalesce(F.col("_vec").cast("array<double>"), zeros)).drop("_vec")
 
 
-def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = VECTOR_BROADCAST_ROWS, size: int = VECTOR_SIZE) -> DataFrame:
+def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], size: int = VECTOR_SIZE) -> DataFrame:
     """Per document with at least one word: ``normalized``, ``tokens`` (its word
     count) and ``avg_wordvec``, the mean of its word vectors with unknown words
     as zeros.
@@ -132,9 +136,9 @@ def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], limit: int = VE
     nothing to the sums and still count in the divisor.
     """
     words = rows.where(F.col("word") != "")
-    joined = words.join(broadcast_if_small(vector_table(vectors), limit), "word", "left")
+    joined = words.join(vector_table(vectors, size), "word", "left")
     item = F.struct(F.col("pos"), F.col("word").alias("x"))
-    sums = [F.sum(F.try_element_at(F.col("_vec"), F.lit(i + 1))).alias(f"_s{i}") for i in range(size)]
+    sums = [F.sum(F.try_element_at(F.col("_vec"), F.lit(i + 1)).cast("double")).alias(f"_s{i}") for i in range(size)]
     agg = joined.groupBy(*_ids(keep)).agg(
         _ordered(item).alias("normalized"),
         F.count(F.lit(1)).cast("int").alias("tokens"),
@@ -154,17 +158,14 @@ def vocabulary(train_tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
     ``train_tf`` holds one row per (document, term) with its ``tf``. term_index
     orders terms by total count descending, then term; only the first
-    ``size`` terms are kept. ``orderBy().limit()`` runs as a distributed top-k,
-    so the numbering window sees at most ``size`` rows.
+    ``size`` terms are kept. Ranges of the order are numbered in parallel.
     """
     counts = train_tf.groupBy("term").agg(
         F.sum("tf").alias("total_count"),
         F.count(F.lit(1)).alias("doc_freq"),
     )
-    order = [F.col("total_count").desc(), F.col("term")]
-    top = counts.orderBy(*order).limit(size)
-    index = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
-    return top.select("term", index.alias("term_index"), "total_count", "doc_freq")
+    found = numbered(counts, [F.col("total_count").desc(), F.col("term")], "_place").where(F.col("_place") <= size)
+    return found.select("term", (F.col("_place") - 1).alias("term_index"), "total_count", "doc_freq")
 
 
 def term_counts(word_rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -81,10 +81,10 @@ def embed_tokens(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_
     """One row per normalised word position with its vector (zeros if unknown)."""
     norm = normalize_tokens(spark, tables, start, end)
     words = norm.select("review_id", F.posexplode("normalized").alias("position", "token"))
-    vectors = ops.broadcast_if_small(ops.vector_table(table(spark, tables, "word_vectors")), ops.VECTOR_BROADCAST_ROWS)
+    vectors = ops.vector_table(table(spark, tables, "word_vectors"))
     joined = words.join(vectors, words["token"] == vectors["word"], "left")
     zeros = F.array_repeat(F.lit(0.0), ops.VECTOR_SIZE)
-    return joined.select("review_id", F.col("position").cast("int"), "token", F.coalesce("_vec", zeros).alias("vector"))
+    return joined.select("review_id", F.col("position").cast("int"), "token", F.coalesce(F.col("_vec").cast("array<double>"), zeros).alias("vector"))
 
 
 def category_complaint_terms(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:

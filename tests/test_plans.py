@@ -4,7 +4,9 @@ evaluates Python code per row."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from revista.operators import text as text_ops
 from revista.plans import deliveries, loads, profiles, recommend, reports, text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -53,3 +55,20 @@ def test_dense_ids_do_not_rank_rows_in_one_window(spark, sf001):
     df = recommend.dense_product_ids(spark, sf001, "1998-07-15", "2015-12-31")
     plan = _plan(df)
     assert "dense_rank" not in plan and "DenseRank" not in plan
+
+
+def test_large_vector_tables_join_without_a_shuffle_by_word(spark):
+    # Made-up vectors, as many as common published tables hold.
+    vectors = spark.range(400_000).select(F.col("id").cast("string").alias("token"), F.array_repeat(F.lit(0.5).cast("float"), 100).alias("vector"))
+    rows = spark.createDataFrame([(1, 0, "7"), (1, 1, "none")], "_doc long, pos int, word string")
+    assert "BroadcastHashJoin" in _plan(text_ops.pooled(rows, vectors, []))
+    assert text_ops.pooled(rows, vectors, []).first().avg_wordvec == [0.25] * 100
+
+
+def test_vocabulary_is_not_ranked_in_one_task(spark):
+    counts = spark.range(1000).select(F.lit(1).alias("_doc"), F.col("id").cast("string").alias("term"), (F.col("id") % 7).alias("tf"))
+    vocabulary = text_ops.vocabulary(counts, size=500)
+    plan = _plan(vocabulary)
+    assert "TakeOrderedAndProject" not in plan and "row_number" not in plan
+    got = [(r.term_index, r.term) for r in vocabulary.orderBy("term_index").collect()]
+    assert got == list(enumerate(sorted(map(str, range(1000)), key=lambda t: (-(int(t) % 7), t))[:500]))
