@@ -34,6 +34,11 @@ PENDING_SUFFIX = "_pending"
 REPORT = "arrival_date date, delivered long, inserted long, updated long, unchanged long, days_changed long"
 
 
+def of_days(lake: DataFrame, days: DataFrame) -> DataFrame:
+    """Lake rows of these days; no other day's files are read. A calendar bounds their number."""
+    return lake.where(F.col("review_date").isin([r.review_date for r in days.collect()]))
+
+
 def changed_reviews(held: DataFrame, newest: DataFrame) -> DataFrame:
     """The newest version of each delivered review, with the day it had in the lake
     (``old_date``) and its ``change``: inserted, updated or unchanged."""
@@ -46,8 +51,7 @@ def changed_reviews(held: DataFrame, newest: DataFrame) -> DataFrame:
 def stage_days(lake: DataFrame, changed: DataFrame, days: DataFrame, path: str) -> None:
     """Write the new contents of the changed days. A row without a review id stands for
     each day, so that a day left without reviews is replaced too."""
-    kept = lake.join(F.broadcast(days), "review_date", "left_semi")
-    kept = kept.join(broadcast_if_small(changed.select("review_id"), MAX_BROADCAST_IDS), "review_id", "left_anti")
+    kept = of_days(lake, days).join(broadcast_if_small(changed.select("review_id"), MAX_BROADCAST_IDS), "review_id", "left_anti")
     rows = kept.unionByName(changed.select(*LAKE_COLUMNS, *VERSION_COLUMNS))
     rows.unionByName(days, allowMissingColumns=True).write.mode("overwrite").parquet(path)
 
@@ -77,7 +81,9 @@ def merge_delivery(spark: SparkSession, deliveries: DataFrame, lake: str, table_
     try:
         current = read_lake(spark, lake, table_name, versions=True)
         ids = broadcast_if_small(delivered.select("review_id").distinct(), MAX_BROADCAST_IDS)
-        held = current.join(ids, "review_id", "left_semi").checkpoint()
+        # Two columns tell which days hold delivered reviews; only those are read in full.
+        touched = current.select("review_id", "review_date").join(ids, "review_id", "left_semi").select("review_date").distinct()
+        held = of_days(current, touched).join(ids, "review_id", "left_semi").checkpoint()
         compared = changed_reviews(held, newest_versions(held, delivered)).checkpoint()
         changed = compared.where("change <> 'unchanged'")
         days = changed.select(F.explode(F.array("review_date", "old_date")).alias("review_date")).where("review_date is not null").distinct().checkpoint()

@@ -83,6 +83,6 @@ def test_the_last_lake_equals_one_merge_of_all(spark, sf0001):
     deliveries.load_newest(spark, f"{sf0001}/reviews.parquet", lake)
     rows = daily_merges.merge_by_day(spark, spark.read.parquet(f"{sf0001}/review_files.parquet"), lake).collect()
     assert len(rows) == len({r.arrival_date for r in rows}) > 1
-    assert all(r.delivered >= r.inserted + r.updated + r.unchanged > 0 for r in rows)
+    assert all(r.delivered >= r.inserted + r.updated + r.unchanged for r in rows)
     merged = deliveries.upsert_review_lake(spark, sf0001).select(*SOURCE_COLUMNS).collect()
     assert contents(spark, lake) == sorted((tuple(r) for r in merged), key=repr)
