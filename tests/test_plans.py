@@ -72,3 +72,12 @@ def test_vocabulary_is_not_ranked_in_one_task(spark):
     assert "TakeOrderedAndProject" not in plan and "row_number" not in plan
     got = [(r.term_index, r.term) for r in vocabulary.orderBy("term_index").collect()]
     assert got == list(enumerate(sorted(map(str, range(1000)), key=lambda t: (-(int(t) % 7), t))[:500]))
+
+
+@pytest.mark.parametrize("query", [text.lemmatize_tokens, text.text_features], ids=lambda q: q.__name__)
+def test_tokens_are_regrouped_where_they_were_cut(spark, sf001, query):
+    lines = _plan(query(spark, sf001)).split("\n")
+    deepest = max(i for i, line in enumerate(lines) if "Generate " in line)
+    assert not any("Exchange hashpartitioning" in line for line in lines[:deepest] if "_doc" in line and "REPARTITION" not in line)
+    # Collecting words sorts rows, so these must not carry vectors.
+    assert not any("ObjectHashAggregate" in line and "sum(" in line for line in lines)
