@@ -64,13 +64,16 @@ def ingest_stream(lines: DataFrame, lake: str, checkpoint: str, start, end, avai
     They go to the table's folder for streamed rows; ``read_lake`` returns them with the loaded ones.
 
     The Parquet file sink commits each micro-batch in its log, so a restarted
-    job never writes a batch twice; ``updated_ts`` is the batch time.
+    job never writes a batch twice; ``updated_ts`` is the batch time. A batch writes one
+    file for each of its days, however many tasks parse it.
     """
     rows = counted_lines(lines).where(in_window(start, end))
     rows = rows.withColumn("int_star_rating", int_star_rating("star_rating"))
     rows = rows.withColumn("updated_ts", F.current_timestamp()).select(*LAKE_COLUMNS, *VERSION_COLUMNS)
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
     writer = (
-        rows.writeStream.format("parquet")
+        rows.repartition(tasks, PARTITION_COLUMN)
+        .writeStream.format("parquet")
         .partitionBy(PARTITION_COLUMN)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

@@ -76,3 +76,12 @@ def test_stream_volume_and_daily_totals(spark):
     assert daily[dt.date(2016, 1, 12)].star_rating == 7.0
     assert daily[dt.date(2016, 1, 2)].total_votes == 2
     assert sum(r.row_count for r in daily.values()) == 6
+
+
+def test_a_batch_writes_one_file_for_each_day(spark, tmp_path):
+    _stage(spark, str(tmp_path / "landing"), [(i, FILES[0]) for i in range(12)])
+    lines = stream.delivery_stream(spark, str(tmp_path / "landing"))
+    stream.ingest_stream(lines, str(tmp_path / "lake"), str(tmp_path / "checkpoint"), "1998-07-15", "2016-12-31")
+    written = tmp_path / "lake_streamed"
+    assert [len(list(day.glob("*.parquet"))) for day in written.glob("review_date=*")] == [1, 1]
+    assert spark.read.parquet(str(written)).count() == 24
