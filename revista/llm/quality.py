@@ -50,7 +50,9 @@ class ByteFilters:
         sizes = (lengths + WIDTH + STRIDE - 1) // STRIDE * STRIDE
         begins = np.concatenate([[0], np.cumsum(sizes)])
         padded = np.zeros(begins[-1] + WIDTH, np.uint8)
-        padded[np.arange(len(data)) + np.repeat(begins[:-1] - offsets[:-1], lengths)] = data
+        # One flag for each byte takes an eighth of the memory of its position.
+        filled = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([lengths, sizes - lengths]).ravel())
+        padded[: begins[-1]][filled] = data
         best = np.full((len(lengths), FILTERS), -np.inf, np.float32)
         where = np.zeros((len(lengths), FILTERS), np.int64)
         # A text's chunks start at its bytes' multiples of STRIDE; the last one reaches its end.

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 4 << 20  # texts hashed at a time; a longer text is hashed on its own
+SLICE_BYTES = 1 << 20  # texts hashed at a time; a longer text is hashed on its own
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True

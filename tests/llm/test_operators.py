@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import distinct_documents
-from revista.llm import chunks, fingerprints, fluency, html, mixing, private, quality, repeats, similar, tokens, vectors
+from revista.llm import chunks, fingerprints, fluency, html, mixing, private, quality, repeats, similar, tokens, vectors, words
 from revista.session import table_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +126,19 @@ def test_fluency_equals_plain_counts_of_up_to_five_words(documents, texts, monke
         assert row.log_score == pytest.approx(want)
 
 
+def test_hashing_a_large_batch_takes_memory_for_a_slice():
+    texts = pa.array(["some words of a text " * 50] * 6000)
+    for part in (part for _, part in words.slices(texts)):
+        words.Words(part).hashes()  # tables of powers are made once
+        break
+    tracemalloc.start()
+    for _, part in words.slices(texts):
+        words.Words(part).hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
 def test_mix_meets_targets_and_reruns_agree(documents):
     mixed = mixing.mix_sources(documents)
     rows = mixed.select("doc_id", "source", "size", "source_size", "target", "copies").collect()
