@@ -8,8 +8,9 @@ taken out of the counts, else every text would predict itself.
 Counts of n-grams are partitioned by hash and cover all texts; every chunk of documents
 joins its distinct n-grams with them and sums up the scores of each document. Words and
 word pairs are counted first. A longer n-gram can only occur in another chunk if all its
-pairs do, so the others are not sent. N-grams are told apart by short hashes, so about one
-in ten thousand gets another's counts added.
+pairs do, so the others are not sent. Replies hold counts only, in the order of the n-grams
+that the chunk sent, which it derives again from its texts. N-grams are told apart by short
+hashes, so about one in ten thousand gets another's counts added.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from revista.llm.chunks import PACKET, answers, chunked, find, packed, packet_table, short_keys, unpacked
+from revista.llm.chunks import PACKET, chunked, find, packed, packet_table, short_keys
 from revista.llm.columns import map_column
 from revista.llm.words import Words, gram_hashes, gram_starts
 from revista.session import table_path
@@ -40,17 +41,10 @@ def numbers(data: bytes, kind) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def squeezed(packets: pa.Table, note_type) -> pa.Table:
+def squeezed(packets: pa.Table) -> pa.Table:
     """Packets for the shuffle: sorted keys as steps from one to the next."""
     keys = [planes(np.diff(np.frombuffer(k, np.uint32), prepend=np.uint32(0))) for k in packets["keys"].to_pylist()]
-    notes = [planes(np.frombuffer(n, note_type)) for n in packets["notes"].to_pylist()]
-    return pa.table({"bucket": packets["bucket"], "chunk": packets["chunk"], "keys": pa.array(keys, pa.binary()), "notes": pa.array(notes, pa.binary())})
-
-
-def restored(packets: pa.Table, note_type) -> pa.Table:
-    """Packets as they were before ``squeezed``."""
-    keys = [np.cumsum(numbers(k, np.uint32), dtype=np.uint32).tobytes() for k in packets["keys"].to_pylist()]
-    notes = [numbers(n, note_type).tobytes() for n in packets["notes"].to_pylist()]
+    notes = [planes(np.frombuffer(n, np.uint32)) for n in packets["notes"].to_pylist()]
     return pa.table({"bucket": packets["bucket"], "chunk": packets["chunk"], "keys": pa.array(keys, pa.binary()), "notes": pa.array(notes, pa.binary())})
 
 
@@ -60,10 +54,10 @@ def compressed_texts(texts: pa.Array) -> dict:
     return {"packed": [pa.compress(value, "zstd", asbytes=True) for value in values], "n_bytes": list(map(len, values))}
 
 
-def keys_of(words: Words, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def keys_of(hashes: np.ndarray, first: np.ndarray, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all runs of ``n`` words, and which of them lie in one text."""
-    grams = gram_hashes(words.hashes(), n)
-    return short_keys(grams, buckets), gram_starts(words.first, n, len(grams))
+    grams = gram_hashes(hashes, n)
+    return short_keys(grams, buckets), gram_starts(first, n, len(grams))
 
 
 def chunk_words(table: pa.Table) -> Words:
@@ -71,16 +65,40 @@ def chunk_words(table: pa.Table) -> Words:
     return Words(pa.array([pa.decompress(packed, size, "zstd", asbytes=True) for packed, size in rows], pa.large_binary()), lower=True)
 
 
-def counted(chunk: int, keys: list[np.ndarray], buckets: int) -> pa.Table:
-    """Packets of how often a chunk has each n-gram."""
-    found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return squeezed(packed(chunk, found, counts.astype(np.uint32), buckets, short=True), np.uint32)
+def short_grams(hashes: np.ndarray, first: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys of a chunk's words and word pairs."""
+    return np.concatenate([keys[inside] for keys, inside in (keys_of(hashes, first, n, buckets) for n in (1, 2))])
+
+
+def long_grams(hashes: np.ndarray, first: np.ndarray, elsewhere: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys of a chunk's longer n-grams whose pairs are all among the sorted keys of ``elsewhere``."""
+    pairs, inside = keys_of(hashes, first, 2, buckets)
+    known = find(elsewhere, pairs)[1] & inside
+    every, found = known, [np.zeros(0, np.uint64)]
+    for n in range(3, ORDER + 1):
+        every = every[:-1] & known[n - 2 :]
+        found.append(short_keys(gram_hashes(hashes, n), buckets)[every])
+    return np.concatenate(found)
+
+
+def counted(chunk: int, keys: np.ndarray, buckets: int, after: int = 0) -> pa.Table:
+    """Packets of how often a chunk has each n-gram; their buckets are numbered from ``after``."""
+    found, counts = np.unique(keys, return_counts=True)
+    packets = squeezed(packed(chunk, found, counts.astype(np.uint32), buckets, short=True))
+    return packets.set_column(0, "bucket", pa.array(packets["bucket"].to_numpy() + after, pa.int64()))
+
+
+def replied(replies: pa.Table) -> np.ndarray:
+    """Counts in other chunks of all n-grams that a chunk sent, in the order of their keys."""
+    order = np.argsort(replies["bucket"].to_numpy())
+    notes = replies["notes"].to_pylist()
+    return np.concatenate([np.zeros(0, np.int64), *(numbers(notes[k], np.int64) for k in order)])
 
 
 def count(table: pa.Table, buckets: int) -> pa.Table:
     """How often a chunk has each word and word pair."""
     words = chunk_words(table)
-    return counted(table["chunk"][0].as_py(), [keys[inside] for keys, inside in (keys_of(words, n, buckets) for n in (1, 2))], buckets)
+    return counted(table["chunk"][0].as_py(), short_grams(words.hashes(), words.first, buckets), buckets)
 
 
 def count_longer(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
@@ -88,26 +106,18 @@ def count_longer(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
     if not len(table):
         return packet_table([])
     words = chunk_words(table)
-    pairs, inside = keys_of(words, 2, buckets)
-    known = find(answers(restored(replies, np.int64), np.uint32, np.int64, short=True)[0], pairs)[1] & inside
-    every, found = known, [np.zeros(0, np.uint64)]
-    for n in range(3, ORDER + 1):
-        every = every[:-1] & known[n - 2 :]
-        found.append(keys_of(words, n, buckets)[0][every])
-    return counted(table["chunk"][0].as_py(), found, buckets)
+    hashes = words.hashes()
+    elsewhere = np.unique(short_grams(hashes, words.first, buckets))[replied(replies) > 0]
+    return counted(table["chunk"][0].as_py(), long_grams(hashes, words.first, elsewhere, buckets), buckets, buckets)
 
 
 def total(table: pa.Table) -> pa.Table:
-    """For each chunk, the counts elsewhere of those of its n-grams that other chunks have."""
-    packets = list(unpacked(restored(table, np.uint32), np.uint32, np.uint32))
-    keys, place = np.unique(np.concatenate([p[2] for p in packets]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([p[3] for p in packets])).astype(np.int64)
-    rows = []
-    for bucket, chunk, own, here in packets:
-        others = counts[np.searchsorted(keys, own)] - here
-        if (known := others > 0).any():
-            rows.append((bucket, chunk, own[known], others[known]))
-    return squeezed(packet_table(rows), np.int64)
+    """For each chunk, the counts elsewhere of its n-grams, in the order it sent them."""
+    packets = [(np.cumsum(numbers(k, np.uint32), dtype=np.uint32), numbers(n, np.uint32)) for k, n in zip(table["keys"].to_pylist(), table["notes"].to_pylist(), strict=True)]
+    keys, place = np.unique(np.concatenate([p[0] for p in packets]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([p[1] for p in packets])).astype(np.int64)
+    others = [counts[np.searchsorted(keys, own)] - here for own, here in packets]
+    return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "keys": pa.array([b""] * len(table), pa.binary()), "notes": pa.array(list(map(planes, others)), pa.binary())})
 
 
 def other_counts(keys: np.ndarray, owner: np.ndarray, elsewhere: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -125,14 +135,20 @@ def score(table: pa.Table, replies: pa.Table, buckets: int, words_total: int) ->
     if not len(table):
         return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
     words = chunk_words(table)
-    elsewhere = answers(restored(replies, np.int64), np.uint32, np.int64, short=True)
+    hashes, counts = words.hashes(), replied(replies)
+    sent = np.unique(short_grams(hashes, words.first, buckets))
+    longer = np.unique(long_grams(hashes, words.first, sent[counts[: len(sent)] > 0], buckets))
+    known = counts > 0
+    sent, counts = np.concatenate([sent, longer])[known], counts[known]
+    order = np.argsort(sent)
+    elsewhere = sent[order], counts[order]
     owner = np.repeat(np.arange(len(table)), words.counts)
-    follows = other_counts(keys_of(words, 1, buckets)[0], owner, elsewhere)
+    follows = other_counts(keys_of(hashes, words.first, 1, buckets)[0], owner, elsewhere)
     # A word that no other document has counts as half an occurrence.
     scores = np.log(np.maximum(follows, 0.5) / max(words_total, 1))
     used = np.ones(len(scores), np.int64)
     for n in range(2, ORDER + 1):
-        keys, inside = keys_of(words, n, buckets)
+        keys, inside = keys_of(hashes, words.first, n, buckets)
         before = follows[: len(keys)]
         # An n-gram of another document has both its shorter ones there.
         at = np.flatnonzero(inside & (before > 0) & (follows[1:][: len(keys)] > 0))

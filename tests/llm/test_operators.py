@@ -126,6 +126,15 @@ def test_fluency_equals_plain_counts_of_up_to_five_words(documents, texts, monke
         assert row.log_score == pytest.approx(want)
 
 
+def test_fluency_replies_hold_counts_without_ngrams():
+    keys = np.array([5, 9, 9, 70], np.uint64)
+    packets = pa.concat_tables([fluency.counted(0, keys, 4), fluency.counted(1, keys[:2], 4)])
+    replies = fluency.total(packets)
+    assert set(replies["keys"].to_pylist()) == {b""}
+    own = replies.filter(pa.compute.equal(replies["chunk"], 0))
+    assert fluency.replied(own).tolist() == [1, 1, 0]
+
+
 def test_hashing_a_large_batch_takes_memory_for_a_slice():
     texts = pa.array(["some words of a text " * 50] * 6000)
     for part in (part for _, part in words.slices(texts)):
