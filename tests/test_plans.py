@@ -65,6 +65,16 @@ def test_large_vector_tables_join_without_a_shuffle_by_word(spark):
     assert text_ops.pooled(rows, vectors, []).first().avg_wordvec == [0.25] * 100
 
 
+def test_mean_vectors_are_summed_by_compiled_aggregates(spark):
+    # Made-up words and vectors.
+    vectors = spark.createDataFrame([("a", [float(i) for i in range(100)])], "token string, vector array<float>")
+    rows = spark.createDataFrame([(1, 0, "a"), (1, 1, "b")], "_doc long, pos int, word string")
+    pooled = text_ops.pooled(rows, vectors, [])
+    # Spark runs aggregates of more than 100 columns without compiling them.
+    assert max(line.count("partial_sum(") for line in _plan(pooled).splitlines()) < 100
+    assert pooled.first().avg_wordvec == [i / 2 for i in range(100)]
+
+
 def test_vocabulary_is_not_ranked_in_one_task(spark):
     counts = spark.range(1000).select(F.lit(1).alias("_doc"), F.col("id").cast("string").alias("term"), (F.col("id") % 7).alias("tf"))
     vocabulary = text_ops.vocabulary(counts, size=500)
