@@ -17,7 +17,7 @@ from pyspark.sql.types import FloatType
 
 from revista.functions.text import split_sentences, tokenize_text
 from revista.operators.dense_ids import numbered
-from revista.sources.lake import write_partitions
+from revista.sources.lake import MAX_WRITE_TASKS, write_partitions
 
 VECTOR_SIZE = 100
 # Positions of a vector that one aggregate sums: Spark compiles none of more than 100 columns.
@@ -33,6 +33,9 @@ TASK_BYTES = 2 * 1024 * 1024
 VOCABULARY_SIZE = 262_144
 
 ROW_ID = "_doc"
+BUCKET = "_bucket"
+# Buckets for each task: with more than one, tasks get about equally many documents.
+TASK_BUCKETS = 4
 
 
 def sentences(df: DataFrame, text: str = "review_body", out: str = "sentences") -> DataFrame:
@@ -91,6 +94,16 @@ def by_document(docs: DataFrame) -> DataFrame:
     return docs.repartition(tasks, ROW_ID) if tasks else docs.repartition(ROW_ID)
 
 
+def by_bucket(docs: DataFrame) -> DataFrame:
+    """Deal numbered documents out in buckets (column ``_bucket``), a few to a task.
+
+    What is cut from the documents of a bucket can be grouped without a shuffle.
+    """
+    tasks = write_partitions(docs, TASK_BYTES)
+    docs = docs.withColumn(BUCKET, F.pmod(F.hash(ROW_ID), F.lit(TASK_BUCKETS * (tasks or MAX_WRITE_TASKS))))
+    return docs.repartition(tasks, BUCKET) if tasks else docs.repartition(BUCKET)
+
+
 def token_rows(docs: DataFrame, text: str, keep: list[str], lemmas: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """One row per token position: ``keep`` columns, ``_doc``, ``pos``, ``token``,
     ``lemma`` and ``word`` (the normalised lemma, empty if nothing is left).
@@ -142,11 +155,18 @@ def vector_table(vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     return broadcast_if_small(table, VECTOR_BROADCAST_BYTES // (width * size))
 
 
-def embedded(rows: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
-    """Token rows with a non-empty word, each with its vector (zeros if unknown)."""
-    joined = only_words(rows).join(vector_table(vectors, size), "word", "left")
+def embedded(words: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """``words`` (one row per word, in ``token``) with the ``vector`` of each, zeros if unknown.
+
+    The words of a bucket of documents (column ``_bucket``) are looked up once each, and their
+    rows stay side by side, so equal vectors follow each other and files of them compress well.
+    """
+    columns = [c for c in words.columns if c not in (BUCKET, "token")]
+    places = words.groupBy(BUCKET, "token").agg(F.collect_list(F.struct(*columns)).alias("_places"))
+    joined = places.join(vector_table(vectors, size).withColumnRenamed("word", "token"), "token", "left")
     zeros = F.array_repeat(F.lit(0.0), size)
-    return joined.withColumn("vector", F.coalesce(F.col("_vec").cast("array<double>"), zeros)).drop("_vec")
+    found = joined.select("token", "_places", F.coalesce(F.col("_vec").cast("array<double>"), zeros).alias("vector"))
+    return found.select(F.explode("_places").alias("_place"), "token", "vector").select("_place.*", "token", "vector")
 
 
 def pooled(rows: DataFrame, vectors: DataFrame, keep: list[str], size: int = VECTOR_SIZE, stable_ids: bool = False) -> DataFrame:

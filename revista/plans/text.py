@@ -79,12 +79,11 @@ def normalize_tokens(spark: SparkSession, tables: str, start=TRAIN_START, end=TR
 
 def embed_tokens(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
     """One row per normalised word position with its vector (zeros if unknown)."""
-    norm = normalize_tokens(spark, tables, start, end)
-    words = norm.select("review_id", F.posexplode("normalized").alias("position", "token"))
-    vectors = ops.vector_table(table(spark, tables, "word_vectors"))
-    joined = words.join(vectors, words["token"] == vectors["word"], "left")
-    zeros = F.array_repeat(F.lit(0.0), ops.VECTOR_SIZE)
-    return joined.select("review_id", F.col("position").cast("int"), "token", F.coalesce(F.col("_vec").cast("array<double>"), zeros).alias("vector"))
+    keep = ["review_id", ops.BUCKET]
+    rows = ops.token_rows(ops.by_bucket(_numbered_input(spark, tables, start, end)), "review_body", keep, table(spark, tables, "lemmas"))
+    words = ops.normalized(rows, keep).select(*keep, F.posexplode("normalized").alias("position", "token"))
+    embedded = ops.embedded(words, table(spark, tables, "word_vectors"))
+    return embedded.select("review_id", F.col("position").cast("int"), "token", "vector")
 
 
 def category_complaint_terms(spark: SparkSession, tables: str, start=TRAIN_START, end=TRAIN_END) -> DataFrame:

@@ -65,6 +65,24 @@ def test_large_vector_tables_join_without_a_shuffle_by_word(spark):
     assert text_ops.pooled(rows, vectors, []).first().avg_wordvec == [0.25] * 100
 
 
+def test_equal_word_vectors_are_written_side_by_side(spark, tmp_path):
+    # Made-up reviews of 50 words each, out of 2,000 words with vectors of their own.
+    word = F.concat(F.lit("w"), F.translate(F.pmod(F.xxhash64("id", "n"), F.lit(2000)).cast("string"), "0123456789", "abcdefghij"))
+    words = spark.range(4000).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))).withColumn("word", word)
+    reviews = words.groupBy("id").agg(F.concat_ws(" ", F.collect_list("word")).alias("review_body"))
+    columns = [F.lit(None).cast(kind).alias(name) for name, kind in (("product_id", "string"), ("product_title", "string"))]
+    reviews = reviews.select(F.concat(F.lit("R"), "id").alias("review_id"), "review_body", F.lit("5").alias("star_rating"), F.lit("2015-01-01").cast("date").alias("review_date"), *columns)
+    reviews.write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.createDataFrame([("q", "q")], "form string, lemma string").write.parquet(f"{tmp_path}/lemmas.parquet")
+    vector = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: (F.xxhash64("token", i) / 2.0**63).cast("float"))
+    vectors = words.select(F.col("word").alias("token")).distinct().withColumn("vector", vector)
+    vectors.write.parquet(f"{tmp_path}/word_vectors.parquet")
+    text.embed_tokens(spark, str(tmp_path)).write.parquet(f"{tmp_path}/embedded")
+    assert spark.read.parquet(f"{tmp_path}/embedded").count() == 200_000
+    written = sum(file.stat().st_size for file in (tmp_path / "embedded").glob("*.parquet"))
+    assert written < 200_000 * 800 / 4
+
+
 def test_mean_vectors_are_summed_by_compiled_aggregates(spark):
     # Made-up words and vectors.
     vectors = spark.createDataFrame([("a", [float(i) for i in range(100)])], "token string, vector array<float>")
