@@ -3,7 +3,7 @@ of delivered versions into the archive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revista.functions.dates import utc_date
@@ -47,6 +47,25 @@ def file_audit(classified: DataFrame) -> DataFrame:
 ARCHIVE_PRECEDENCE = ["total_votes", "helpful_votes", "star_rating", "review_headline", "review_body"]
 
 
+def _versions(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``review_id`` and the version ``v`` of each row; a newer version is a greater struct."""
+    rest = [c for c in SOURCE_COLUMNS if c not in ARCHIVE_PRECEDENCE and c != "review_id"]
+    keyed = rows.where(F.col("review_id").isNotNull() & F.col("review_date").isNotNull())
+    order = [(F.col(n) if n in rows.columns else F.lit(None)).cast(t).alias(n) for n, t in VERSION_FIELDS]
+    delivered_row = F.greatest(*[c.isNotNull() for c in order]).alias("delivered")
+    payload = [F.col(c) for c in ARCHIVE_PRECEDENCE + rest]
+    return keyed.select(*keys, "review_id", F.struct(delivered_row, *order, *payload).alias("v"))
+
+
+def version_rows(best: DataFrame, at=None) -> DataFrame:
+    """Lake rows of the versions ``v``, stamped with the merge time."""
+    cols = {c: F.col(f"v.{c}") for c in [*SOURCE_COLUMNS, *VERSION_COLUMNS] if c != "review_id"}
+    out = best.select("review_id", *[cols[c].alias(c) for c in cols])
+    out = out.withColumn("int_star_rating", int_star_rating("star_rating"))
+    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return out.withColumn("updated_ts", stamp).select(*LAKE_COLUMNS, *VERSION_COLUMNS)
+
+
 def newest_versions(archive: DataFrame, delivered: DataFrame | None = None, at=None) -> DataFrame:
     """One row per review_id: its newest version, stamped with the merge time.
 
@@ -58,21 +77,25 @@ def newest_versions(archive: DataFrame, delivered: DataFrame | None = None, at=N
     the precedence keys; partial aggregation collapses repeated copies before
     the shuffle, and each review id is one small group, so there is no skew.
     """
-    rest = [c for c in SOURCE_COLUMNS if c not in ARCHIVE_PRECEDENCE and c != "review_id"]
+    allv = _versions(archive)
+    if delivered is not None:
+        allv = allv.unionByName(_versions(delivered))
+    return version_rows(allv.groupBy("review_id").agg(F.max("v").alias("v")), at)
 
-    def versions(df: DataFrame) -> DataFrame:
-        keyed = df.where(F.col("review_id").isNotNull() & F.col("review_date").isNotNull())
-        order = [(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in VERSION_FIELDS]
-        delivered_row = F.greatest(*[c.isNotNull() for c in order]).alias("delivered")
-        payload = [F.col(c) for c in ARCHIVE_PRECEDENCE + rest]
-        return keyed.select("review_id", F.struct(delivered_row, *order, *payload).alias("v"))
 
-    allv = versions(archive)
-    if delivered is not None:
-        allv = allv.unionByName(versions(delivered))
-    best = allv.groupBy("review_id").agg(F.max("v").alias("v"))
-    cols = {c: F.col(f"v.{c}") for c in [*SOURCE_COLUMNS, *VERSION_COLUMNS] if c != "review_id"}
-    out = best.select("review_id", *[cols[c].alias(c) for c in cols])
-    out = out.withColumn("int_star_rating", int_star_rating("star_rating"))
-    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return out.withColumn("updated_ts", stamp).select(*LAKE_COLUMNS, *VERSION_COLUMNS)
+def successive_merges(held: DataFrame, delivered: DataFrame, merge: str) -> DataFrame:
+    """What merges in the order of the column ``merge`` do to the delivered reviews.
+
+    ``held`` are their rows before the first merge. A row for each merge and review that it
+    delivers: the version ``v`` after it, the date before it (``old_date``) and its
+    ``change``: inserted, updated or unchanged.
+    """
+    first = _versions(held).withColumn(merge, F.lit(None).cast(delivered.schema[merge].dataType))
+    best = first.unionByName(_versions(delivered, merge)).groupBy("review_id", merge).agg(F.max("v").alias("v"))
+    order = Window.partitionBy("review_id").orderBy(F.col(merge).asc_nulls_first())
+    before = F.max("v").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max("v").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = best.select("review_id", merge, before.alias("old"), after.alias("v")).where(F.col(merge).isNotNull())
+    old, new = (F.struct(*[F.col(f"{v}.{c}") for c in SOURCE_COLUMNS if c != "review_id"]) for v in ("old", "v"))
+    change = F.when(F.col("old").isNull(), "inserted").when(old.eqNullSafe(new), "unchanged").otherwise("updated")
+    return merged.select(merge, "review_id", "v", F.col("old.review_date").alias("old_date"), change.alias("change"))

@@ -61,6 +61,21 @@ def test_each_merge_reports_what_it_changed(spark, lake, files):
     assert all(r[0] == r[1] == r[3] == 0 for r in again) and contents(spark, lake) == AFTER
 
 
+def test_many_days_are_merged_with_one_rewrite(spark, lake, monkeypatch):
+    # B gets a new text and its old one back, D moves twice, F arrives and changes.
+    steps = [[review("B", "new", 1), review("D", "d", 5)], [review("B", "b", 1), review("F", "f", 7)], [review("D", "d", 6), review("F", "F", 7)]]
+    rows = [line for day, step in enumerate(steps, start=1) for line in delivered(f"{day}.tsv", dt.datetime(2016, 2, day, 12), step)]
+    files = spark.createDataFrame(rows, FILES)
+    written, write = [], daily_merges.write_lake
+    monkeypatch.setattr(daily_merges, "write_lake", lambda *args: (written.append(args), write(*args)))
+    got = [tuple(r)[1:] for r in daily_merges.merge_by_day(spark, files, lake).collect()]
+    assert got == [(2, 0, 2, 0, 3), (2, 1, 1, 0, 2), (2, 0, 2, 0, 3)]
+    assert len(written) == 1
+    assert contents(spark, lake) == sorted([review("A", "a", 1), review("B", "b", 1), review("C", None, 2), review("D", "d", 6), review("F", "F", 7)], key=repr)
+    again = [tuple(r)[1:] for r in daily_merges.merge_by_day(spark, files, lake).collect()]
+    assert again == [(2, 0, 0, 2, 0)] * 3 and len(written) == 1
+
+
 @pytest.mark.parametrize("written", [False, True])
 def test_a_stopped_merge_is_finished_by_the_next(spark, lake, files, monkeypatch, written):
     write = daily_merges.write_lake
