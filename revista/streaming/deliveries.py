@@ -21,6 +21,8 @@ from revista.schema import LAKE_COLUMNS, PARTITION_COLUMN, VERSION_COLUMNS
 from revista.sources import deliveries as parse
 from revista.sources.lake import STREAMED
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 DELIVERY_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -51,8 +53,19 @@ def counted_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("review_id").isNotNull() & F.col("review_date").isNotNull())
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _run(writer, available_now: bool, state_of: SparkSession | None = None) -> StreamingQuery:
+    """Start the stream. With ``state_of``, its session, the state is a few rows for each batch
+    and is kept in as many parts as there are cores: every part costs a task and files in each batch."""
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    if state_of is None:
+        query = writer.start()
+    else:
+        tasks = state_of.conf.get(SHUFFLE_TASKS)
+        state_of.conf.set(SHUFFLE_TASKS, min(int(tasks), state_of.sparkContext.defaultParallelism))
+        try:
+            query = writer.start()  # takes the settings of this moment
+        finally:
+            state_of.conf.set(SHUFFLE_TASKS, tasks)
     if available_now:
         query.awaitTermination()
     return query
@@ -102,7 +115,7 @@ def _complete_rollup(state: DataFrame, checkpoint: str, output: str, rollup, ava
         rollup(batch).write.mode("overwrite").parquet(output)
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, available_now)
+    return _run(writer, available_now, state_of=state.sparkSession)
 
 
 def review_volume_stream(lines: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:

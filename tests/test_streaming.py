@@ -85,3 +85,16 @@ def test_a_batch_writes_one_file_for_each_day(spark, tmp_path):
     written = tmp_path / "lake_streamed"
     assert [len(list(day.glob("*.parquet"))) for day in written.glob("review_date=*")] == [1, 1]
     assert spark.read.parquet(str(written)).count() == 24
+
+
+def test_running_counts_keep_their_state_in_few_parts(spark, tmp_path):
+    # A made-up delivery of one review.
+    line = "\t".join(["US", "1", "R1", "P1", "1", "T", "PC", "5", "0", "0", "N", "Y", "H", "text", "2015-01-02"])
+    rows = [("a.tsv", 1, "header", dt.datetime(2016, 1, 1)), ("a.tsv", 2, line, dt.datetime(2016, 1, 1))]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string, arrived_at timestamp").write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream.review_volume_stream(stream.delivery_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/checkpoint", f"{tmp_path}/volume")
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/volume").collect()] == [(2015, "PC", 1)]
+    parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
