@@ -22,6 +22,9 @@ from revista.sources import deliveries as parse
 from revista.sources.lake import STREAMED
 
 SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+# Waiting files that a batch takes. Each batch has fixed costs, such as a lake file for each
+# of its days, so many small deliveries are read together.
+BATCH_BYTES = 1 << 30
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -33,8 +36,11 @@ DELIVERY_SCHEMA = T.StructType(
 )
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of the delivery files landing in ``landing``, oldest file first."""
+def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Lines of the delivery files landing in ``landing``, oldest file first.
+
+    A batch takes the waiting files up to ``bytes_per_batch``, or ``files_per_batch`` of them.
+    """
     reader = (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("recursiveFileLookup", "true")
@@ -44,6 +50,8 @@ def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | No
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(landing)
 
 

@@ -87,6 +87,14 @@ def test_a_batch_writes_one_file_for_each_day(spark, tmp_path):
     assert spark.read.parquet(str(written)).count() == 24
 
 
+def test_batches_are_bounded_by_the_size_of_their_files(spark, tmp_path):
+    _stage(spark, str(tmp_path / "landing"), [(i, FILES[0]) for i in range(3)])
+    lines = stream.delivery_stream(spark, str(tmp_path / "landing"), bytes_per_batch=1)
+    stream.ingest_stream(lines, str(tmp_path / "lake"), str(tmp_path / "checkpoint"), "1998-07-15", "2016-12-31")
+    written = tmp_path / "lake_streamed"
+    assert [len(list(day.glob("*.parquet"))) for day in written.glob("review_date=*")] == [3, 3]
+
+
 def test_running_counts_keep_their_state_in_few_parts(spark, tmp_path):
     # A made-up delivery of one review.
     line = "\t".join(["US", "1", "R1", "P1", "1", "T", "PC", "5", "0", "0", "N", "Y", "H", "text", "2015-01-02"])
