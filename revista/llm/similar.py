@@ -48,6 +48,18 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def repeated_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several of the texts have, sorted, and how many have each.
+
+    All shingles are held at once, so they are sorted in place and only repeated ones copied.
+    """
+    found = np.concatenate([np.zeros(0, np.uint64), *(np.concatenate(shingle_sets(part)) for _, part in slices(texts))])
+    found.sort()
+    same = np.concatenate([[False], found[1:] == found[:-1], [False]])
+    edges = np.flatnonzero(same[1:] != same[:-1])  # of each run of equal shingles: the first and the last
+    return found[edges[::2]], edges[1::2] - edges[::2] + 1
+
+
 def least_matches(size):
     """Shared prefix shingles that a set of this size asks for at least."""
     return 1 + size // 16
@@ -66,11 +78,8 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.concatenate(shingle_sets(texts)) for _, texts in slices(batch.column(0))]
-            if sets:
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts > 1
-                yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+            shingles, counts = repeated_shingles(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
     share_module_path(documents.sparkSession)
     counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
