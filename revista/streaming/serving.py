@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revista.plans import recommend, sentiment
+from revista.streaming.deliveries import BATCH_BYTES
 
 TEXT_SCHEMA = T.StructType(
     [
@@ -34,10 +35,16 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Rows of the files landing in ``landing``.
+
+    A batch takes the waiting files up to ``bytes_per_batch``, or ``files_per_batch`` of them.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(landing)
 
 
