@@ -11,7 +11,7 @@ from revista.operators import sentences as sentence_ops
 from revista.operators import text as ops
 from revista.operators.sentiment import TextFeaturizer
 from revista.plans.common import SQL_WORD_COUNT, lake_window, table
-from revista.session import balanced, checkpoint_root
+from revista.session import balanced, checkpoint_root, scratch_path
 
 TRAIN_START = "2010-01-01"
 TRAIN_END = "2015-12-31"
@@ -152,12 +152,13 @@ def _vocab_and_tf(spark, tables, start, end):
     """Term counts of both splits and the training vocabulary.
 
     The counts feed the vocabulary, the document count and the output, so they
-    are written once to the checkpoint folder instead of tokenising every text
-    three times.
+    are written once below the checkpoint folder instead of tokenising every text
+    three times. The rows of a document follow each other, which Parquet compresses well.
     """
-    checkpoint_root(spark)
+    path = scratch_path(spark, "term_counts")
     rows = _split_word_rows(spark, tables, start, end)
-    tf = ops.term_counts(rows, ["split", "review_id"]).checkpoint(eager=True)
+    ops.term_counts(rows, ["split", "review_id"]).write.parquet(path)
+    tf = spark.read.parquet(path)
     vocab = ops.vocabulary(tf.where(F.col("split") == "train"))
     return vocab, tf
 

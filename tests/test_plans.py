@@ -3,11 +3,14 @@ evaluates Python code per row."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from revista.operators import text as text_ops
 from revista.plans import deliveries, loads, profiles, recommend, reports, text
+from revista.session import checkpoint_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -109,3 +112,16 @@ def test_tokens_are_regrouped_where_they_were_cut(spark, sf001, query):
     assert not any("Exchange hashpartitioning" in line for line in lines[:deepest] if "_doc" in line and "REPARTITION" not in line)
     # Collecting words sorts rows, so these must not carry vectors.
     assert not any("ObjectHashAggregate" in line and "sum(" in line for line in lines)
+
+
+def test_term_counts_take_little_disk(spark, tmp_path):
+    # Made-up reviews of 40 different words each, out of 1,000.
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(40)), lambda n: F.translate(((F.col("id") * 7 + n * 13) % 1000).cast("string"), "0123456789", "abcdefghij")))
+    columns = [F.lit(None).cast("string").alias(name) for name in ("product_id", "product_title")]
+    reviews = spark.range(5000).select(F.concat(F.lit("R"), "id").alias("review_id"), words.alias("review_body"), F.lit("5").alias("star_rating"), F.lit("2015-01-01").cast("date").alias("review_date"), *columns)
+    reviews.write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.createDataFrame([("q", "q")], "form string, lemma string").write.parquet(f"{tmp_path}/lemmas.parquet")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*"))
+    assert text.term_frequencies(spark, str(tmp_path)).count() == 200_000
+    assert sum(f.stat().st_size for f in set(root.rglob("*")) - before if f.is_file()) < 5 * 200_000
